@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp")
+
+def epoch() -> Column:
+    """The fallback time for missing or unparseable input."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp")
+
 
 # ISO-8601 date-time with a zone designator: 'Z' or +hh:mm / -hh:mm (also +hhmm).
 ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
@@ -32,10 +36,10 @@ def lenient_timestamp(text: Column) -> Column:
         .when(s.rlike(EPOCH_SECONDS), F.timestamp_seconds(s.cast("bigint")))
         .when(s.rlike(DAY_MONTH_YEAR), F.try_to_timestamp(s, F.lit("dd/MM/yyyy")))
     )
-    return truncate_ms(F.coalesce(parsed, EPOCH))
+    return truncate_ms(F.coalesce(parsed, epoch()))
 
 
 def millis_to_timestamp(ms: Column, default_epoch: bool = False) -> Column:
     """Epoch milliseconds to a timestamp; optionally null becomes the epoch."""
     ts = F.timestamp_millis(ms)
-    return F.coalesce(ts, EPOCH) if default_epoch else ts
+    return F.coalesce(ts, epoch()) if default_epoch else ts

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.timeparse import EPOCH
+from tidewater.functions.timeparse import epoch
 
 # Relative standard deviation of the distinct-count sketch. 1% keeps the
 # estimate within 5% of the exact count with probability far above 0.99.
@@ -65,7 +65,7 @@ def approx_daily_distinct_users(silver: DataFrame, rsd: float = APPROX_DISTINCT_
 
 def _with_delay(silver: DataFrame) -> DataFrame:
     """Rows with a real event time, with capture delay in milliseconds."""
-    return (silver.where(F.col("event_timestamp") != EPOCH)
+    return (silver.where(F.col("event_timestamp") != epoch())
             .withColumn("delay_ms", F.unix_millis("cdc_timestamp") - F.unix_millis("event_timestamp")))
 
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.timeparse import EPOCH
+from tidewater.functions.timeparse import epoch
 from tidewater.schemas import EVENT_TYPES
 
 MAX_TEXT_LENGTH = 255
@@ -57,7 +57,7 @@ def check_event_constraints(silver: DataFrame) -> DataFrame:
     row_rules = silver.agg(
         F.count_if(F.col("user_id").isNull()).alias("not_null_user_id"),
         F.count_if(~F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False))).alias("known_event_type"),
-        F.count_if(F.col("event_timestamp") == EPOCH).alias("event_time_present"),
+        F.count_if(F.col("event_timestamp") == epoch()).alias("event_time_present"),
     )
     unique_id = _rules(_copies_of_repeated(silver, "event_id").withColumnRenamed("v", "unique_event_id"),
                        ["unique_event_id"])
