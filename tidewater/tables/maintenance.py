@@ -81,6 +81,7 @@ def compact_partitions(spark: SparkSession, root: str, name: str, partition: str
     layer = LAYERS[name]
     run = uuid.uuid4().hex[:12]
     base = table_path(root, name)
+    moved: list[tuple[str, str]] = []
     try:
         top = layer.partitions[0] if layer.partitions and layer.partitions[0] != "batch_id" else None
         if top is None and "batch_id" not in layer.partitions:
@@ -115,13 +116,19 @@ def compact_partitions(spark: SparkSession, root: str, name: str, partition: str
         for target, chosen in plan:
             prefix = f"{target}/" if target else ""
             for i in chosen:
-                _set_aside(spark, root, name, f"{prefix}batch_id={i}", run)
+                src = f"{base}/{prefix}batch_id={i}"
+                dst = f"{base}/_replaced/{run}/{prefix}batch_id={i}"
+                fs.move(spark, src, dst)
+                moved.append((src, dst))
             src = f"{staged}/{prefix}batch_id={COMPACTED_BATCH}"
             if fs.exists(spark, src):
                 fs.move(spark, src, f"{base}/{prefix}batch_id={COMPACTED_BATCH}")
+                moved.append((src, f"{base}/{prefix}batch_id={COMPACTED_BATCH}"))
         return True
     except Exception:
-        log.exception("compaction of %s failed; the table is unchanged", name)
+        log.exception("compaction of %s failed; restoring the table", name)
+        for src, dst in reversed(moved):
+            fs.move(spark, dst, src)
         return False
 
 
