@@ -164,9 +164,9 @@ def test_table_sizes(spark, root):
 def test_export_json_round_trip(spark, tmp_path):
     from tidewater.operators.gold import gold_user_activity
     from tidewater.operators.latest import users_all
-    from tidewater.operators.bronze import bronze_events, bronze_users, distinct_positions
+    from tidewater.operators.bronze import bronze_events, bronze_users
     from tidewater.operators.silver import silver_events, user_versions
-    s = silver_events(bronze_events(distinct_positions(events_df(spark, seed_event_messages())), NOW))
+    s = silver_events(bronze_events(events_df(spark, seed_event_messages()), NOW))
     u = users_all(user_versions(bronze_users(users_df(spark, seed_user_messages()), NOW)))
     g = gold_user_activity(s, u, NOW)
     back = daily.export_json(g, str(tmp_path / "export"))

@@ -4,18 +4,18 @@ from pyspark.sql import functions as F
 
 from builders import event_msg, events_df, seed_event_messages, seed_user_messages, users_df
 from tidewater.operators import gold, latest, monitoring, quality
-from tidewater.operators.bronze import bronze_events, bronze_users, distinct_positions
+from tidewater.operators.bronze import bronze_events, bronze_users
 from tidewater.operators.silver import silver_events, user_versions
 
 NOW = "2024-05-01 00:00:00"
 
 
 def silver(spark, rows):
-    return silver_events(bronze_events(distinct_positions(events_df(spark, rows)), NOW))
+    return silver_events(bronze_events(events_df(spark, rows), NOW))
 
 
 def seed_users(spark):
-    return latest.users_all(user_versions(bronze_users(distinct_positions(users_df(spark, seed_user_messages())), NOW)))
+    return latest.users_all(user_versions(bronze_users(users_df(spark, seed_user_messages()), NOW)))
 
 
 def test_seed_gold_user_activity(spark):

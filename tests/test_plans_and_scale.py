@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from builders import event_msg, events_df, seed_event_messages, seed_user_messages, users_df
-from tidewater.operators.bronze import bronze_events, bronze_users, distinct_positions
+from tidewater.operators.bronze import bronze_events, bronze_users
 from tidewater.operators.gold import gold_user_activity
 from tidewater.operators.latest import users_all
 from tidewater.operators.listing import user_event_timeline
@@ -31,8 +31,8 @@ def test_day_filter_prunes_partitions(spark, root):
 
 
 def test_no_python_in_gold_plan_and_trimmed_window(spark):
-    s = silver_events(bronze_events(distinct_positions(events_df(spark, seed_event_messages())), NOW))
-    u = users_all(user_versions(bronze_users(distinct_positions(users_df(spark, seed_user_messages())), NOW)))
+    s = silver_events(bronze_events(events_df(spark, seed_event_messages()), NOW))
+    u = users_all(user_versions(bronze_users(users_df(spark, seed_user_messages()), NOW)))
     text = plan_text(gold_user_activity(s, u, NOW))
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     latest_plan = users_all(user_versions(bronze_users(users_df(spark, seed_user_messages()), NOW)))

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql.utils import StreamingQueryException
 
 from builders import event_msg, events_df, seed_event_messages, seed_user_messages, user_msg, users_df
-from tidewater.operators.bronze import bronze_events, bronze_users, distinct_positions
+from tidewater.operators.bronze import bronze_events, bronze_users
 from tidewater.operators.gold import gold_user_activity
 from tidewater.operators.latest import users_all, users_current
 from tidewater.operators.silver import silver_events, user_versions
@@ -46,7 +46,7 @@ def test_user_stream_equals_batch_after_restart(spark, tmp_path):
     writer = stop_once(ingest.user_batch_writer(root, NOW), 1)
     run_twice(lambda: ingest.stream_users(spark, source, root, str(tmp_path / "ck"), NOW, 1, writer))
     got = read_layer(spark, root, "silver_users")
-    expected = user_versions(bronze_users(distinct_positions(users_df(spark, rows)), NOW))
+    expected = user_versions(bronze_users(users_df(spark, rows), NOW))
     cols = ["user_id", "full_name", "is_deleted", "_version", "_kafka_offset"]
     assert key_set(got, cols) == key_set(expected, cols)
     assert users_all(got).count() == 14
@@ -59,7 +59,7 @@ def test_event_stream_equals_batch_after_restart(spark, tmp_path):
     writer = stop_once(ingest.event_batch_writer(root, NOW), 0)
     run_twice(lambda: ingest.stream_events(spark, source, root, str(tmp_path / "ck"), NOW, 1, writer))
     got = read_layer(spark, root, "silver_events")
-    expected = silver_events(bronze_events(distinct_positions(events_df(spark, rows)), NOW))
+    expected = silver_events(bronze_events(events_df(spark, rows), NOW))
     cols = ["event_id", "_kafka_offset", "event_type", "metadata"]
     assert key_set(got, cols) == key_set(expected, cols)
     assert read_layer(spark, root, "bronze_events").count() == 31
@@ -87,7 +87,7 @@ def test_activity_stream_equals_batch(spark, tmp_path):
     writer = stop_once(state.activity_event_writer(root, NOW), 1)
     run_twice(lambda: ingest.stream_events(spark, esrc, root, str(tmp_path / "cke"), NOW, 1, writer))
     got = state.read_activity(spark, root)
-    s = silver_events(bronze_events(distinct_positions(events_df(spark, events)), NOW))
+    s = silver_events(bronze_events(events_df(spark, events), NOW))
     u = users_all(user_versions(bronze_users(users_df(spark, users), NOW)))
     expected = gold_user_activity(s, u, NOW)
     cols = ["activity_date", "user_id", "event_count", "click_count", "user_full_name", "user_is_active"]

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from builders import seed_user_messages, user_msg, users_df
-from tidewater.operators.bronze import bronze_users, distinct_positions
+from tidewater.operators.bronze import bronze_users
 from tidewater.operators.history import superseded_user_changes, user_version_history
 from tidewater.operators.latest import user_state_as_of, users_all, users_current
 from tidewater.operators.silver import user_versions
@@ -12,7 +12,7 @@ NOW = "2024-05-01 00:00:00"
 
 
 def versions(spark, rows):
-    return user_versions(bronze_users(distinct_positions(users_df(spark, rows)), NOW))
+    return user_versions(bronze_users(users_df(spark, rows), NOW))
 
 
 def as_set(df, cols):

@@ -7,7 +7,7 @@ messages and are dropped before any projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import (
@@ -28,22 +28,28 @@ POSITION = ["kafka_partition", "kafka_offset"]
 def distinct_positions(messages: DataFrame, keys=POSITION) -> DataFrame:
     """One row per topic position: identical re-reads of a record count once.
 
-    A redelivery at a later offset is a separate message and is kept.
+    A redelivery at a later offset is a separate message and is kept. Rows
+    at one position are copies, so any of them may stay; ``row_number`` is
+    trimmed to one row per position in every map task before the shuffle,
+    which is cheaper than ``dropDuplicates`` (an aggregate of ``first()``
+    over every wide column).
     """
-    return messages.dropDuplicates(list(keys))
+    w = Window.partitionBy(*keys).orderBy(*[F.col(k) for k in keys])
+    return messages.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
-def bronze_users(messages: DataFrame, now=None) -> DataFrame:
-    """Typed user changes.
+def bronze_users(messages: DataFrame, now=None, dedup: bool = True) -> DataFrame:
+    """Typed user changes, one per distinct topic position with a user.
 
     ``_version`` is the source commit time in epoch milliseconds (falling
     back to the capture time), so a replayed old change never beats a newer
     one; ties are broken later by the Kafka offset.
     """
     source_ts = millis_to_timestamp(F.coalesce(F.col("__source_ts_ms"), F.col("__ts_ms")))
+    kept = messages.where(F.col("user_id").isNotNull())
+    kept = distinct_positions(kept) if dedup else kept
     projected = (
-        messages.where(F.col("user_id").isNotNull())
-        .select(
+        kept.select(
             F.col("user_id").cast("bigint").alias("user_id"),
             F.coalesce("full_name", F.lit("")).alias("full_name"),
             F.coalesce("email", F.lit("")).alias("email"),
@@ -66,21 +72,25 @@ def metadata_columns(df: DataFrame) -> dict[str, Column]:
     return {k: F.col(f"metadata_{k}") for k in METADATA_KEYS}
 
 
-def bronze_events(messages: DataFrame, now=None) -> DataFrame:
+def bronze_events(messages: DataFrame, now=None, dedup: bool = True) -> DataFrame:
     """Typed event changes with metadata packed as a 17-key JSON object.
 
+    One row per distinct topic position with a user; copies at one position
+    share every column, so dropping rows without a user first is safe.
+
     Deletes stay in bronze (flagged); silver filters them. Session length
     and first-visit flags are kept as their own nullable columns.
     """
     cdc_ts = millis_to_timestamp(F.col("__ts_ms"))
+    kept = messages.where(F.col("user_id").isNotNull())
+    kept = distinct_positions(kept) if dedup else kept
     return (
-        messages.where(F.col("user_id").isNotNull())
-        .select(
+        kept.select(
             event_id_or_fallback(F.col("event_id"), F.col("_id")).alias("event_id"),
             F.col("user_id").cast("bigint").alias("user_id"),
             F.coalesce("event_type", F.lit("unknown")).alias("event_type"),
             millis_to_timestamp(F.col("event_timestamp"), default_epoch=True).alias("event_timestamp"),
-            metadata_json(metadata_columns(messages)).alias("metadata"),
+            metadata_json(metadata_columns(kept)).alias("metadata"),
             operation_name(F.col("__op")).alias("cdc_operation"),
             cdc_ts.alias("cdc_timestamp"),
             deleted_flag(F.col("__deleted"), F.col("__op")).alias("is_deleted"),

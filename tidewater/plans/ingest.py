@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators.bronze import bronze_events, bronze_users, distinct_positions
+from tidewater.operators.bronze import bronze_events, bronze_users
 from tidewater.operators.silver import silver_events, user_versions
 from tidewater.plans import defaults
 from tidewater.plans.inputs import event_messages, user_messages
@@ -22,7 +22,7 @@ def write_user_batch(messages: DataFrame, root: str, batch_id: int, now=None) ->
     The batch is persisted once because it feeds two sinks; a retry with the
     same ``batch_id`` overwrites exactly the partitions it wrote before.
     """
-    bronze = bronze_users(distinct_positions(messages), now).persist()
+    bronze = bronze_users(messages, now).persist()
     try:
         write_layer(bronze, root, "bronze_users", batch_id)
         write_layer(user_versions(bronze), root, "silver_users", batch_id)
@@ -32,7 +32,7 @@ def write_user_batch(messages: DataFrame, root: str, batch_id: int, now=None) ->
 
 def write_event_batch(messages: DataFrame, root: str, batch_id: int, now=None) -> None:
     """Write one batch of flat event messages to bronze_events and silver_events."""
-    bronze = bronze_events(distinct_positions(messages), now).persist()
+    bronze = bronze_events(messages, now).persist()
     try:
         write_layer(bronze, root, "bronze_events", batch_id)
         write_layer(silver_events(bronze), root, "silver_events", batch_id)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators.bronze import bronze_events, bronze_users, distinct_positions
+from tidewater.operators.bronze import bronze_events, bronze_users
 from tidewater.operators.latest import users_all
 from tidewater.operators.silver import silver_events, user_versions
 from tidewater.plans import defaults
@@ -43,11 +43,11 @@ def event_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_users_of(spark: SparkSession, folder: str, now=defaults.NOW) -> DataFrame:
-    return bronze_users(distinct_positions(user_messages(spark, folder)), now)
+    return bronze_users(user_messages(spark, folder), now)
 
 
 def bronze_events_of(spark: SparkSession, folder: str, now=defaults.NOW) -> DataFrame:
-    return bronze_events(distinct_positions(event_messages(spark, folder)), now)
+    return bronze_events(event_messages(spark, folder), now)
 
 
 def versions_of(spark: SparkSession, folder: str, now=defaults.NOW) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import clock_column, to_millis
-from tidewater.operators.bronze import bronze_users, distinct_positions
+from tidewater.operators.bronze import bronze_users
 from tidewater.operators.gold import activity_counts, with_user_context
 from tidewater.operators.latest import latest_by_key, users_all
 from tidewater.operators.silver import user_versions
@@ -58,7 +58,7 @@ def upsert_users(spark: SparkSession, batch_versions: DataFrame, root: str) -> N
 def current_users_writer(root: str, now=None) -> BatchFn:
     """``foreachBatch`` function applying user changes to the current-users state."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        versions = user_versions(bronze_users(distinct_positions(batch), now))
+        versions = user_versions(bronze_users(batch, now))
         upsert_users(batch.sparkSession, versions, root)
     return write
 
