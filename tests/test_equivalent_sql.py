@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from tidewater.plans import activity, equivalent_sql, events, ingest, inputs, users
+from tidewater.plans import activity, daily, equivalent_sql, events, ingest, inputs, maintenance, users
 
 TABLES = ("user_messages", "event_messages", "raw_messages", "event_documents")
 
@@ -25,6 +25,36 @@ CASES = [
     ("daily_distinct_users", events.daily_distinct_users, equivalent_sql.DAILY_DISTINCT_USERS_SQL),
     ("ingest_user_changes", inputs.versions_of, equivalent_sql.INGEST_USER_CHANGES_SQL),
     ("ingest_event_changes", inputs.silver_of, equivalent_sql.INGEST_EVENT_CHANGES_SQL),
+    ("activity_names_as_of_day", activity.activity_names_as_of_day, equivalent_sql.ACTIVITY_NAMES_AS_OF_DAY_SQL),
+    ("enrich_events_with_users", activity.enrich_events_with_users, equivalent_sql.ENRICH_EVENTS_WITH_USERS_SQL),
+    ("user_state_as_of", users.user_state_as_of, equivalent_sql.USER_STATE_AS_OF_SQL),
+    ("user_version_history", users.user_version_history, equivalent_sql.USER_VERSION_HISTORY_SQL),
+    ("superseded_user_changes", users.superseded_user_changes, equivalent_sql.SUPERSEDED_USER_CHANGES_SQL),
+    ("check_user_constraints", users.check_user_constraints, equivalent_sql.CHECK_USER_CONSTRAINTS_SQL),
+    ("list_current_users", users.list_current_users, equivalent_sql.LIST_CURRENT_USERS_SQL),
+    ("most_recent_user_changes", users.most_recent_user_changes, equivalent_sql.MOST_RECENT_USER_CHANGES_SQL),
+    ("events_latest_per_id", events.events_latest_per_id, equivalent_sql.EVENTS_LATEST_PER_ID_SQL),
+    ("capture_delay_by_day", events.capture_delay_by_day, equivalent_sql.CAPTURE_DELAY_BY_DAY_SQL),
+    ("duplicate_event_deliveries", events.duplicate_event_deliveries, equivalent_sql.DUPLICATE_EVENT_DELIVERIES_SQL),
+    ("late_arriving_days", events.late_arriving_days, equivalent_sql.LATE_ARRIVING_DAYS_SQL),
+    ("orphan_user_events", events.orphan_user_events, equivalent_sql.ORPHAN_USER_EVENTS_SQL),
+    ("check_event_constraints", events.check_event_constraints, equivalent_sql.CHECK_EVENT_CONSTRAINTS_SQL),
+    ("most_recent_events", events.most_recent_events, equivalent_sql.MOST_RECENT_EVENTS_SQL),
+    ("product_event_lookup", events.product_event_lookup, equivalent_sql.PRODUCT_EVENT_LOOKUP_SQL),
+    ("user_event_timeline", events.user_event_timeline, equivalent_sql.USER_EVENT_TIMELINE_SQL),
+    ("change_operation_counts", events.change_operation_counts, equivalent_sql.CHANGE_OPERATION_COUNTS_SQL),
+    ("bronze_freshness", events.bronze_freshness, equivalent_sql.BRONZE_FRESHNESS_SQL),
+    ("topic_partition_coverage", events.topic_partition_coverage, equivalent_sql.TOPIC_PARTITION_COVERAGE_SQL),
+    ("profile_source_day", daily.profile_source_day, equivalent_sql.PROFILE_SOURCE_DAY_SQL),
+    ("latest_activity_rows", daily.latest_activity_rows, equivalent_sql.LATEST_ACTIVITY_ROWS_SQL),
+    ("refresh_activity_day", daily.refresh_activity_day, equivalent_sql.GOLD_DAY_ROWS_SQL),
+    ("backfill_activity_range", daily.backfill_activity_range, equivalent_sql.BACKFILL_RANGE_ROWS_SQL),
+    ("reconcile_day", daily.reconcile_day, equivalent_sql.RECONCILE_DAY_SQL),
+    ("gold_activity_latest", daily.gold_activity_latest, equivalent_sql.GOLD_USER_ACTIVITY_SQL),
+    ("expire_old_rows", maintenance.expire_old_rows, equivalent_sql.EXPIRE_OLD_ROWS_SQL),
+    ("layer_counts", maintenance.layer_counts, equivalent_sql.LAYER_COUNTS_SQL),
+    ("register_layers", maintenance.register_layers_job, equivalent_sql.REGISTER_LAYERS_SQL),
+    ("compact_user_versions", maintenance.compact_user_versions, equivalent_sql.USERS_ALL_SQL),
 ]
 
 

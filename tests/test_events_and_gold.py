@@ -107,3 +107,18 @@ def test_summaries_and_approximations(spark):
     assert approx.total_events == 30 and abs(approx.unique_users - 9) <= 2 and abs(approx.event_types - 9) <= 2
     q = monitoring.approx_capture_delay_quantiles(s).collect()
     assert all(r.p50_delay_ms <= r.p95_delay_ms <= r.p99_delay_ms for r in q)
+
+
+def test_names_as_of_day(spark):
+    from builders import user_msg
+    rows = seed_user_messages() + [user_msg(30, 3, "u", "Carol Renamed", source_ms=1705550000000 + 86400000 * 30)]
+    versions = user_versions(bronze_users(users_df(spark, rows), NOW))
+    s = silver(spark, seed_event_messages() + [event_msg(70, "evt_z", 3, "click", 1709251200000)])
+    got = {(r.activity_date, r.user_id): r for r in gold.activity_names_as_of_day(s, versions, NOW).collect()}
+    # The seed users are snapshotted on 2024-02-01, after their January activity.
+    assert got[(dt.date(2024, 1, 15), 1)].user_full_name == "" and got[(dt.date(2024, 1, 15), 1)].user_is_active == 1
+    assert got[(dt.date(2024, 3, 1), 3)].user_full_name == "Carol Renamed"
+    today = {(r.activity_date, r.user_id): r for r in
+             gold.gold_user_activity(s, latest.users_all(versions), NOW).collect()}
+    assert got[(dt.date(2024, 3, 1), 3)].user_email == today[(dt.date(2024, 3, 1), 3)].user_email
+    assert {k: v.event_count for k, v in got.items()} == {k: v.event_count for k, v in today.items()}

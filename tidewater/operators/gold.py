@@ -149,3 +149,42 @@ def gold_user_lifetime(silver: DataFrame, users: DataFrame, now=None) -> DataFra
         F.coalesce("is_active", F.lit(1)).cast("int").alias("is_active"),
     )
     return stamp(out, now)
+
+
+def activity_names_as_of_day(silver: DataFrame, versions: DataFrame, now=None) -> DataFrame:
+    """Daily activity stamped with each user's state at the end of that day.
+
+    Instead of today's attributes, each (day, user) row takes the user's
+    latest version with ``source_timestamp`` at or before 23:59:59.999 of
+    the day (greatest ``_version``, then offset); users without a version by
+    then get '', '' and active = 1. This is an as-of join: day rows and
+    versions are merged into one order per user, and each day row carries
+    the greatest version seen before it, computed without sending a hot
+    user's rows to a single task.
+    """
+    from tidewater.operators.ordered import running_max_before
+
+    counts = activity_counts(silver)
+    day_end = F.timestamp_millis(F.unix_millis(F.date_add("activity_date", 1).cast("timestamp")) - F.lit(1))
+    day_rows = counts.select(
+        "user_id", day_end.alias("_at"), F.lit(1).alias("_kind"),
+        F.lit(None).cast("struct<v:bigint,o:bigint>").alias("_key"), "activity_date")
+    version_rows = versions.select(
+        "user_id", F.col("source_timestamp").alias("_at"), F.lit(0).alias("_kind"),
+        F.struct(F.col("_version").alias("v"), F.col("_kafka_offset").alias("o")).alias("_key"),
+        F.lit(None).cast("date").alias("activity_date"))
+    merged = running_max_before(day_rows.unionByName(version_rows), "user_id", ["_at", "_kind"], "_key", "_best")
+    chosen = merged.where(F.col("_kind") == 1).select(
+        "activity_date", "user_id", F.col("_best.v").alias("_version"), F.col("_best.o").alias("_kafka_offset"))
+    attrs = versions.select(
+        "user_id", "_version", "_kafka_offset", F.col("full_name").alias("user_full_name"),
+        F.col("email").alias("user_email"),
+        F.when(F.col("is_deleted") == 1, 0).otherwise(1).alias("user_is_active"))
+    stamped_users = chosen.join(attrs, ["user_id", "_version", "_kafka_offset"], "left").drop("_version", "_kafka_offset")
+    out = counts.join(stamped_users, ["activity_date", "user_id"], "left").select(
+        *counts.columns,
+        F.coalesce("user_full_name", F.lit("")).alias("user_full_name"),
+        F.coalesce("user_email", F.lit("")).alias("user_email"),
+        F.coalesce("user_is_active", F.lit(1)).cast("int").alias("user_is_active"),
+    )
+    return stamp(out, now).select(*GOLD_ACTIVITY_COLUMNS)

@@ -40,3 +40,9 @@ def enrich_events_with_users(spark: SparkSession, folder: str) -> DataFrame:
         "_kafka_partition", "_kafka_offset", "event_id", "user_id", "event_type",
         "event_timestamp", "event_date", "user_full_name", "user_email", "user_is_active",
     )
+
+
+def activity_names_as_of_day(spark: SparkSession, folder: str, now=defaults.NOW) -> DataFrame:
+    """Daily activity with each user's name, email and active flag as of that day."""
+    from tidewater.plans.inputs import versions_of
+    return gold.activity_names_as_of_day(silver_of(spark, folder, now), versions_of(spark, folder, now), now)

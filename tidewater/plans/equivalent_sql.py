@@ -75,7 +75,7 @@ SILVER_EVENTS_CTE = f"""
 event_positions AS (
   SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM event_messages WHERE user_id IS NOT NULL
 ),
-silver_events AS (
+bronze_events AS (
   SELECT coalesce(event_id, _id) AS event_id, user_id, coalesce(event_type, 'unknown') AS event_type,
          coalesce({_ms('event_timestamp')}, {_EPOCH}) AS event_timestamp,
          CAST(coalesce({_ms('event_timestamp')}, {_EPOCH}) AS DATE) AS event_date,
@@ -86,9 +86,12 @@ silver_events AS (
          {_op_name('__op')} AS cdc_operation, {_ms('__ts_ms')} AS cdc_timestamp, {_NOW} AS _ingested_at,
          metadata_session_duration_minutes AS session_duration_minutes, metadata_first_visit AS first_visit,
          kafka_partition AS _kafka_partition, kafka_offset AS _kafka_offset,
-         CAST(coalesce(metadata_total, 0) AS DECIMAL(38,10)) AS _total
+         CAST(coalesce(metadata_total, 0) AS DECIMAL(38,10)) AS _total,
+         {_DELETED} AS is_deleted
   FROM event_positions
-  WHERE {_DELETED} = 0
+),
+silver_events AS (
+  SELECT * EXCLUDE (is_deleted) FROM bronze_events WHERE is_deleted = 0
 )"""
 
 _COUNTERS = ",\n         ".join(f"count(*) FILTER (WHERE event_type = '{t}') AS {t}_count" for t in GOLD_COUNTED_TYPES)
@@ -169,3 +172,245 @@ SELECT metric_date, coalesce(total_active_users, 0) AS total_active_users, coale
        coalesce(avg_session, 0.0) AS avg_session_duration_minutes,
        {_NOW} AS _computed_at, epoch_ms({_NOW}) AS _version
 FROM per_day FULL OUTER JOIN created USING (metric_date)"""
+
+_USERS = USER_VERSIONS_CTE.strip()
+_EVENTS = SILVER_EVENTS_CTE.strip()
+_BOTH = f"{_USERS},\n{_EVENTS}"
+_SILVER_COLUMNS = ("event_id, user_id, event_type, event_timestamp, event_date, metadata, device, os, browser, page, "
+                   "product_id, order_id, cdc_operation, cdc_timestamp, _ingested_at, session_duration_minutes, "
+                   "first_visit, _kafka_partition, _kafka_offset")
+_DAY = f"DATE '{defaults.DAY}'"
+
+ENRICH_EVENTS_WITH_USERS_SQL = f"""WITH {_BOTH}
+SELECT s._kafka_partition, s._kafka_offset, s.event_id, s.user_id, s.event_type, s.event_timestamp, s.event_date,
+       coalesce(u.full_name, '') AS user_full_name, coalesce(u.email, '') AS user_email,
+       CASE WHEN u.is_deleted = 1 THEN 0 ELSE 1 END AS user_is_active
+FROM silver_events s LEFT JOIN users_all u USING (user_id)"""
+
+EVENTS_LATEST_PER_ID_SQL = f"""WITH {_EVENTS}
+SELECT {_SILVER_COLUMNS} FROM silver_events
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY cdc_timestamp DESC, _kafka_offset DESC) = 1"""
+
+ORPHAN_USER_EVENTS_SQL = f"""WITH {_BOTH}
+SELECT event_date, user_id, count(*) AS events, min(event_timestamp) AS first_event, max(event_timestamp) AS last_event
+FROM silver_events WHERE user_id NOT IN (SELECT user_id FROM users_all) GROUP BY ALL"""
+
+DUPLICATE_EVENT_DELIVERIES_SQL = f"""WITH {_EVENTS}
+SELECT event_id, count(*) AS copies, count(DISTINCT cdc_timestamp) AS versions,
+       count(*) - count(DISTINCT cdc_timestamp) AS redeliveries,
+       min(_kafka_offset) AS first_position, max(_kafka_offset) AS last_position
+FROM silver_events GROUP BY event_id HAVING count(*) > 1"""
+
+CAPTURE_DELAY_BY_DAY_SQL = f"""WITH {_EVENTS},
+d AS (SELECT *, epoch_ms(cdc_timestamp) - epoch_ms(event_timestamp) AS delay_ms FROM silver_events
+      WHERE event_timestamp <> {_EPOCH})
+SELECT event_date, count(*) AS events, count(*) FILTER (WHERE delay_ms > 3600000) AS late_events,
+       max(delay_ms) AS max_delay_ms,
+       count(*) FILTER (WHERE CAST(cdc_timestamp AS DATE) > event_date) AS next_day_arrivals
+FROM d GROUP BY event_date"""
+
+LATE_ARRIVING_DAYS_SQL = f"""WITH {_EVENTS}
+SELECT event_date, count(*) AS late_events, count(DISTINCT user_id) AS late_users, max(cdc_timestamp) AS last_arrival
+FROM silver_events
+WHERE cdc_timestamp >= CAST(event_date AS TIMESTAMP) + INTERVAL 1 DAY + INTERVAL {defaults.RUN_DELAY_HOURS} HOUR
+GROUP BY event_date"""
+
+_ENUM = ", ".join(f"'{t}'" for t in ("page_view", "click", "purchase", "add_to_cart", "remove_from_cart", "search",
+                                     "login", "logout", "signup"))
+
+CHECK_EVENT_CONSTRAINTS_SQL = f"""WITH {_EVENTS},
+rules AS (
+  SELECT 'unique_event_id' AS rule,
+         (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM silver_events GROUP BY event_id HAVING count(*) > 1)) AS violations
+  UNION ALL SELECT 'not_null_user_id', count(*) FILTER (WHERE user_id IS NULL) FROM silver_events
+  UNION ALL SELECT 'known_event_type', count(*) FILTER (WHERE event_type NOT IN ({_ENUM})) FROM silver_events
+  UNION ALL SELECT 'event_time_present', count(*) FILTER (WHERE event_timestamp = {_EPOCH}) FROM silver_events
+)
+SELECT rule, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM rules"""
+
+CHECK_USER_CONSTRAINTS_SQL = f"""WITH {_USERS},
+rules AS (
+  SELECT 'unique_user_id' AS rule,
+         (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM users_all GROUP BY user_id HAVING count(*) > 1)) AS violations
+  UNION ALL SELECT 'unique_email',
+         (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM users_all GROUP BY email HAVING count(*) > 1))
+  UNION ALL SELECT 'not_null_full_name', count(*) FILTER (WHERE coalesce(full_name, '') = '') FROM users_all
+  UNION ALL SELECT 'not_null_email', count(*) FILTER (WHERE coalesce(email, '') = '') FROM users_all
+  UNION ALL SELECT 'max_length_full_name', count(*) FILTER (WHERE length(full_name) > 255) FROM users_all
+  UNION ALL SELECT 'max_length_email', count(*) FILTER (WHERE length(email) > 255) FROM users_all
+)
+SELECT rule, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM rules"""
+
+MOST_RECENT_EVENTS_SQL = f"""WITH {_EVENTS}
+SELECT _kafka_partition, _kafka_offset, event_id, user_id, event_type, event_timestamp FROM silver_events
+ORDER BY event_timestamp DESC, _kafka_partition DESC, _kafka_offset DESC LIMIT {defaults.TOP_N}"""
+
+MOST_RECENT_USER_CHANGES_SQL = f"""WITH {_USERS}
+SELECT _kafka_partition, _kafka_offset, user_id, full_name, email, last_cdc_operation, last_cdc_timestamp, is_deleted
+FROM user_versions ORDER BY last_cdc_timestamp DESC, _kafka_partition DESC, _kafka_offset DESC LIMIT {defaults.TOP_N}"""
+
+LIST_CURRENT_USERS_SQL = f"""WITH {_USERS}
+SELECT user_id, full_name, email, created_at, last_cdc_operation FROM users_all WHERE is_deleted = 0 ORDER BY user_id"""
+
+USER_STATE_AS_OF_SQL = f"""WITH {_USERS}
+SELECT * FROM user_versions WHERE source_timestamp <= TIMESTAMP '{defaults.AT}'
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY _version DESC, _kafka_offset DESC) = 1"""
+
+USER_VERSION_HISTORY_SQL = f"""WITH {_USERS}
+SELECT user_id, _kafka_offset, full_name, email, is_deleted, last_cdc_operation, _version,
+       source_timestamp AS valid_from,
+       lead(source_timestamp) OVER (PARTITION BY user_id ORDER BY _version, _kafka_offset) AS valid_to,
+       lead(_kafka_offset) OVER (PARTITION BY user_id ORDER BY _version, _kafka_offset) IS NULL AS is_current
+FROM user_versions"""
+
+SUPERSEDED_USER_CHANGES_SQL = f"""WITH {_USERS},
+prior AS (
+  SELECT user_id, _kafka_offset, _version, last_cdc_operation,
+         max(_version) OVER (PARTITION BY user_id ORDER BY _kafka_offset
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newer_version
+  FROM user_versions
+)
+SELECT user_id, _kafka_offset, _version, last_cdc_operation, newer_version, newer_version - _version AS lag_ms
+FROM prior WHERE newer_version > _version"""
+
+USER_EVENT_TIMELINE_SQL = f"""WITH {_EVENTS},
+mine AS (
+  SELECT *, row_number() OVER (ORDER BY event_timestamp, _kafka_partition, _kafka_offset) AS seq,
+         epoch_ms(event_timestamp) - epoch_ms(lag(event_timestamp) OVER (ORDER BY event_timestamp, _kafka_partition,
+                                                                           _kafka_offset)) AS gap_ms
+  FROM silver_events WHERE user_id = {defaults.USER}
+)
+SELECT seq, _kafka_partition, _kafka_offset, event_id, event_type, event_timestamp, page, product_id, gap_ms
+FROM mine ORDER BY seq"""
+
+PRODUCT_EVENT_LOOKUP_SQL = f"""WITH {_EVENTS}
+SELECT _kafka_partition, _kafka_offset, event_id, user_id, event_type, event_timestamp, event_date, order_id
+FROM silver_events WHERE product_id = '{defaults.PRODUCT}'
+ORDER BY event_timestamp DESC, _kafka_partition, _kafka_offset"""
+
+CHANGE_OPERATION_COUNTS_SQL = f"""WITH {_BOTH}
+SELECT 'users' AS source, CAST(last_cdc_timestamp AS DATE) AS change_date, last_cdc_operation AS cdc_operation,
+       count(*) AS messages, count(*) FILTER (WHERE is_deleted = 1) AS deleted
+FROM user_versions GROUP BY ALL
+UNION ALL
+SELECT 'events', CAST(cdc_timestamp AS DATE), cdc_operation, count(*), count(*) FILTER (WHERE is_deleted = 1)
+FROM bronze_events GROUP BY ALL"""
+
+BRONZE_FRESHNESS_SQL = f"""WITH {_BOTH}
+SELECT 'bronze_users' AS table_name, count(*) AS row_count, max(source_timestamp) AS latest FROM user_versions
+UNION ALL SELECT 'bronze_events', count(*), max(event_timestamp) FROM bronze_events"""
+
+TOPIC_PARTITION_COVERAGE_SQL = """WITH per_offset AS (
+  SELECT topic, kafka_partition, kafka_offset, count(*) AS n, max(CASE WHEN msg_value IS NULL THEN 1 ELSE 0 END) AS tomb,
+         max(kafka_timestamp) AS ts
+  FROM raw_messages GROUP BY ALL
+)
+SELECT topic, kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       count(*) AS records, max(kafka_offset) - min(kafka_offset) + 1 - count(*) AS missing,
+       CAST(sum(n - 1) AS BIGINT) AS repeated, CAST(sum(tomb) AS BIGINT) AS tombstones, max(ts) AS last_timestamp
+FROM per_offset GROUP BY topic, kafka_partition"""
+
+PROFILE_SOURCE_DAY_SQL = f"""WITH {_BOTH}
+SELECT {_DAY} AS target_date, count(*) AS event_count, count(DISTINCT user_id) AS unique_users,
+       min(event_timestamp) AS first_event, max(event_timestamp) AS last_event,
+       (SELECT count(*) FROM users_all) AS total_users, count(*) > 0 AS has_data
+FROM silver_events WHERE event_date = {_DAY}"""
+
+_GOLD_BODY = GOLD_USER_ACTIVITY_SQL.strip()
+
+GOLD_DAY_ROWS_SQL = f"SELECT * FROM ({_GOLD_BODY}) g WHERE activity_date = {_DAY}"
+
+BACKFILL_RANGE_ROWS_SQL = (f"SELECT * FROM ({_GOLD_BODY}) g "
+                           f"WHERE activity_date BETWEEN DATE '{defaults.RANGE_START}' AND DATE '{defaults.RANGE_END}'")
+
+LATEST_ACTIVITY_ROWS_SQL = (f"SELECT activity_date, user_id, event_count, last_event_timestamp, user_full_name, "
+                            f"user_is_active FROM ({_GOLD_BODY}) g ORDER BY activity_date DESC, user_id "
+                            f"LIMIT {defaults.TOP_N}")
+
+GOLD_COVERAGE_SQL = (f"SELECT count(*) AS gold_rows, CAST(coalesce(sum(event_count), 0) AS BIGINT) AS total_events, "
+                     f"min(activity_date) AS min_date, max(activity_date) AS max_date FROM ({_GOLD_BODY}) g")
+
+GOLD_DAY_SUMMARY_SQL = (f"SELECT {_DAY} AS target_date, count(*) AS rows_inserted, "
+                        f"CAST(coalesce(sum(event_count), 0) AS BIGINT) AS total_events, "
+                        f"count(DISTINCT user_id) AS unique_users FROM ({GOLD_DAY_ROWS_SQL}) d")
+
+RECONCILE_DAY_SQL = f"""WITH {_EVENTS},
+src AS (SELECT count(*) AS source_events, count(DISTINCT user_id) AS source_users FROM silver_events
+        WHERE event_date = {_DAY}),
+dst AS (SELECT count(*) AS gold_rows, CAST(coalesce(sum(event_count), 0) AS BIGINT) AS gold_events
+        FROM ({GOLD_DAY_ROWS_SQL}) d)
+SELECT {_DAY} AS target_date, source_events, source_users, gold_rows, gold_events,
+       (source_users > 0) = (gold_rows > 0) AS validation_passed,
+       gold_rows = source_users AND gold_events = source_events AS counts_match
+FROM src, dst"""
+
+REPLACE_ACTIVITY_DAY_SQL = (f"SELECT {_DAY} AS target_date, count(*) AS rows_replaced, count(*) AS rows_written "
+                            f"FROM ({GOLD_DAY_ROWS_SQL}) d")
+
+STAGE_AND_PUBLISH_DAY_SQL = (f"SELECT {_DAY} AS target_date, count(*) AS staged_rows, true AS published "
+                             f"FROM ({GOLD_DAY_ROWS_SQL}) d")
+
+_AS_OF = f"DATE '{defaults.AS_OF_DATE}'"
+
+EXPIRE_OLD_ROWS_SQL = f"""WITH {_BOTH},
+counts AS (
+  SELECT 'bronze_users' AS table_name, count(*) AS rows_before,
+         count(*) FILTER (WHERE CAST(source_timestamp AS DATE) + 90 > {_AS_OF}) AS rows_after FROM user_versions
+  UNION ALL SELECT 'bronze_events', count(*),
+         count(*) FILTER (WHERE CAST(event_timestamp AS DATE) + 365 > {_AS_OF}) FROM bronze_events
+  UNION ALL SELECT 'silver_events', count(*),
+         count(*) FILTER (WHERE CAST(CAST(event_timestamp AS DATE) + INTERVAL 2 YEAR AS DATE) > {_AS_OF}) FROM silver_events
+)
+SELECT table_name, rows_before, rows_after, rows_before - rows_after AS rows_removed FROM counts"""
+
+LAYER_COUNTS_SQL = f"""WITH {_BOTH},
+counts AS (
+  SELECT 'bronze_users' AS layer, (SELECT count(*) FROM user_versions) AS row_count
+  UNION ALL SELECT 'bronze_events', (SELECT count(*) FROM bronze_events)
+  UNION ALL SELECT 'silver_users', (SELECT count(*) FROM users_all)
+  UNION ALL SELECT 'silver_events', (SELECT count(*) FROM silver_events)
+  UNION ALL SELECT 'gold_user_activity', (SELECT count(*) FROM (SELECT DISTINCT event_date, user_id FROM silver_events))
+)
+SELECT layer, row_count, row_count > 0 AS non_empty FROM counts"""
+
+TABLE_FRESHNESS_SQL = f"""WITH {_BOTH},
+latest AS (
+  SELECT 'bronze_users' AS table_name, max(source_timestamp) AS latest FROM user_versions
+  UNION ALL SELECT 'bronze_events', max(event_timestamp) FROM bronze_events
+  UNION ALL SELECT 'silver_users', max(last_cdc_timestamp) FROM user_versions
+  UNION ALL SELECT 'silver_events', max(event_timestamp) FROM silver_events
+  UNION ALL SELECT 'gold_user_activity', CAST(max(event_date) AS TIMESTAMP) FROM silver_events
+)
+SELECT table_name, latest,
+       CAST(floor((epoch_us(TIMESTAMP '{defaults.AS_OF_TIME}') - epoch_us(latest)) / 1000000) AS BIGINT) AS lag_seconds
+FROM latest"""
+
+REGISTER_LAYERS_SQL = f"""WITH {_BOTH}
+SELECT 'bronze_users' AS name, 'table' AS kind, (SELECT count(*) FROM user_versions) AS row_count
+UNION ALL SELECT 'bronze_events', 'table', (SELECT count(*) FROM bronze_events)
+UNION ALL SELECT 'silver_users', 'table', (SELECT count(*) FROM user_versions)
+UNION ALL SELECT 'silver_events', 'table', (SELECT count(*) FROM silver_events)
+UNION ALL SELECT 'gold_user_activity', 'table', (SELECT count(*) FROM (SELECT DISTINCT event_date, user_id FROM silver_events))
+UNION ALL SELECT 'users_all', 'view', (SELECT count(*) FROM users_all)
+UNION ALL SELECT 'users_current', 'view', (SELECT count(*) FROM users_all WHERE is_deleted = 0)
+UNION ALL SELECT 'gold_activity_latest', 'view', (SELECT count(*) FROM (SELECT DISTINCT event_date, user_id FROM silver_events))"""
+
+ACTIVITY_NAMES_AS_OF_DAY_SQL = f"""WITH {_BOTH},
+counts AS (
+  SELECT event_date AS activity_date, user_id, count(*) AS event_count, max(event_timestamp) AS last_event_timestamp,
+         {_COUNTERS}
+  FROM silver_events GROUP BY ALL
+),
+stamped AS (
+  SELECT c.activity_date, c.user_id, v.full_name, v.email, v.is_deleted
+  FROM counts c JOIN user_versions v
+    ON v.user_id = c.user_id
+   AND v.source_timestamp <= CAST(c.activity_date AS TIMESTAMP) + INTERVAL 1 DAY - INTERVAL 1 MILLISECOND
+  QUALIFY row_number() OVER (PARTITION BY c.activity_date, c.user_id ORDER BY v._version DESC, v._kafka_offset DESC) = 1
+)
+SELECT c.*, coalesce(s.full_name, '') AS user_full_name, coalesce(s.email, '') AS user_email,
+       CASE WHEN s.is_deleted = 1 THEN 0 ELSE 1 END AS user_is_active,
+       {_NOW} AS _computed_at, epoch_ms({_NOW}) AS _version
+FROM counts c LEFT JOIN stamped s USING (activity_date, user_id)"""
+
+SILVER_EVENT_ROWS_SQL = f"WITH {_EVENTS}\nSELECT {_SILVER_COLUMNS} FROM silver_events"
