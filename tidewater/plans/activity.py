@@ -30,7 +30,8 @@ def build_user_lifetime(spark: SparkSession, folder: str, now=defaults.NOW) -> D
 
 def activity_metrics_day(spark: SparkSession, folder: str, day=defaults.DAY) -> DataFrame:
     """For one day, each active user's total events and distinct event types."""
-    return gold.activity_metrics(silver_of(spark, folder), day)
+    from tidewater.plans.inputs import message_day
+    return gold.activity_metrics(silver_of(spark, folder, where=message_day(day)), day)
 
 
 def enrich_events_with_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -181,8 +181,9 @@ def _gold_root(spark: SparkSession, folder: str, label: str, now=defaults.NOW) -
 
 def profile_source_day(spark: SparkSession, folder: str, day=defaults.DAY) -> DataFrame:
     """Profile one day of source data before a rebuild."""
-    from tidewater.plans.inputs import silver_of, users_all_of
-    return quality.profile_source_day(silver_of(spark, folder), users_all_of(spark, folder), day)
+    from tidewater.plans.inputs import message_day, silver_of, users_all_of
+    return quality.profile_source_day(silver_of(spark, folder, where=message_day(day)),
+                                      users_all_of(spark, folder), day)
 
 
 def gold_day_summary(spark: SparkSession, folder: str, day=defaults.DAY, now=defaults.NOW) -> DataFrame:
@@ -246,10 +247,10 @@ def latest_activity_rows(spark: SparkSession, folder: str, n: int = defaults.TOP
 def export_activity_json(spark: SparkSession, folder: str, day=defaults.DAY, target: str | None = None,
                          now=defaults.NOW) -> DataFrame:
     """Export one day of gold activity as JSON lines and read the files back."""
-    from tidewater.plans.inputs import silver_of, users_all_of
+    from tidewater.plans.inputs import message_day, silver_of, users_all_of
     from tidewater.schemas import GOLD_ACTIVITY
     target = target or fresh_root(spark, "export")
-    g = gold.gold_user_activity(events_for_day(silver_of(spark, folder, now), day),
+    g = gold.gold_user_activity(events_for_day(silver_of(spark, folder, now, where=message_day(day)), day),
                                 users_all_of(spark, folder, now), now)
     out = export_json(g, target)
     return out.select(*[F.col(f.name).cast(f.dataType) for f in GOLD_ACTIVITY.fields])

@@ -13,8 +13,8 @@ from tidewater.plans.inputs import bronze_events_of, bronze_users_of, raw_messag
 
 
 def events_latest_per_id(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest version of every event id."""
-    return latest.events_latest_per_id(silver_of(spark, folder))
+    """The newest version of every event id (copies tie, so no separate deduplication)."""
+    return latest.events_latest_per_id(silver_of(spark, folder, dedup=False))
 
 
 def event_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,12 +81,13 @@ def most_recent_events(spark: SparkSession, folder: str, n: int = defaults.TOP_N
 
 def product_event_lookup(spark: SparkSession, folder: str, product: str = defaults.PRODUCT) -> DataFrame:
     """All silver events of one product, newest first."""
-    return listing.product_event_lookup(silver_of(spark, folder), product)
+    where = F.col("metadata_product_id") == F.lit(product) if product else None
+    return listing.product_event_lookup(silver_of(spark, folder, where=where), product)
 
 
 def user_event_timeline(spark: SparkSession, folder: str, user: int = defaults.USER) -> DataFrame:
     """One user's complete event history with gaps between events."""
-    return listing.user_event_timeline(silver_of(spark, folder), user)
+    return listing.user_event_timeline(silver_of(spark, folder, where=F.col("user_id") == F.lit(user)), user)
 
 
 def change_operation_counts(spark: SparkSession, folder: str) -> DataFrame:

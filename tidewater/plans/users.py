@@ -12,17 +12,17 @@ from tidewater.plans.inputs import users_all_of, versions_of
 
 def users_all(spark: SparkSession, folder: str) -> DataFrame:
     """Latest state of every user, soft-deleted users included."""
-    return latest.users_all(versions_of(spark, folder))
+    return users_all_of(spark, folder)
 
 
 def users_current(spark: SparkSession, folder: str) -> DataFrame:
     """Latest state of every live user."""
-    return latest.users_current(versions_of(spark, folder))
+    return latest.users_current(versions_of(spark, folder, dedup=False))
 
 
 def user_state_as_of(spark: SparkSession, folder: str, at=defaults.AT) -> DataFrame:
     """Every user's state as it stood at instant ``at``."""
-    return latest.user_state_as_of(versions_of(spark, folder), at)
+    return latest.user_state_as_of(versions_of(spark, folder, dedup=False), at)
 
 
 def user_version_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def check_user_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_current_users(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
     """Live users ordered by id, or the first ``n`` of them."""
-    return listing.list_rows(latest.users_current(versions_of(spark, folder)),
+    return listing.list_rows(latest.users_current(versions_of(spark, folder, dedup=False)),
                              ["user_id", "full_name", "email", "created_at", "last_cdc_operation"],
                              [F.col("user_id")], n)
 
