@@ -105,3 +105,22 @@ def test_stored_ingest_matches_sql(spark, duck):
     got = ingest.ingest_event_changes(spark, folder).toPandas()
     want = con.sql(equivalent_sql.INGEST_EVENT_CHANGES_SQL).df()[list(got.columns)]
     assert canonical(got) == canonical(want)
+
+
+ODD_CASES = ["gold_user_activity", "users_all", "ingest_event_changes", "user_version_history",
+             "orphan_user_events", "check_user_constraints", "duplicate_event_deliveries"]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_odd_tables_match_sql(spark, data_dir, name):
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    job, sql = {c[0]: (c[1], c[2]) for c in CASES}[name]
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    got = job(spark, folder).toPandas()
+    want = con.sql(sql).df()[list(got.columns)]
+    assert canonical(got) == canonical(want)

@@ -126,14 +126,17 @@ def late_arriving_days(silver: DataFrame, run_delay: dt.timedelta = dt.timedelta
 def orphan_user_events(silver: DataFrame, users: DataFrame) -> DataFrame:
     """Per day and user: events whose user has no row in the user state.
 
-    A left anti-join keeps only unknown users; deleted users are known.
+    Events are aggregated per (day, user) first, so a hot account is
+    reduced map-side, and only then does a left anti-join keep the users
+    without a state row; deleted users are known, not orphans.
     """
-    orphans = silver.join(users.select("user_id"), "user_id", "left_anti")
-    return orphans.groupBy("event_date", "user_id").agg(
+    per_user_day = silver.groupBy("event_date", "user_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("event_timestamp").alias("first_event"),
         F.max("event_timestamp").alias("last_event"),
     )
+    return per_user_day.join(users.select("user_id"), "user_id", "left_anti").select(
+        "event_date", "user_id", "events", "first_event", "last_event")
 
 
 def change_operation_counts(bronze_users: DataFrame, bronze_events: DataFrame) -> DataFrame:
