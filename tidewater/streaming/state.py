@@ -28,6 +28,8 @@ from tidewater.streaming.ingest import BatchFn, event_batch_writer
 from tidewater.tables import fs
 from tidewater.tables.store import layer_schema
 
+# Buckets of the current-users state; a batch rewrites only the buckets it
+# touches, so more buckets mean smaller rewrites for small batches.
 USER_BUCKETS = 64
 STATE_TABLE = "current_users_state"
 COUNTS_TABLE = "gold_activity_counts"

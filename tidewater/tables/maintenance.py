@@ -195,12 +195,18 @@ def apply_retention(spark: SparkSession, root: str, name: str, as_of) -> tuple[i
     return before, after
 
 
+# Target size of one laid-out file.
+LAYOUT_FILE_BYTES = 128 * 1024 * 1024
+
+
 def cluster_for_lookup(spark: SparkSession, root: str, name: str = "silver_events",
-                       bloom_columns=("product_id",), bloom_fpp: float = 0.01) -> None:
+                       bloom_columns=("product_id",), bloom_fpp: float = 0.01,
+                       file_bytes: int = LAYOUT_FILE_BYTES) -> None:
     """Rewrite a table for point lookups without changing its rows.
 
     Rows are range-partitioned on (event_date, user_id, event_timestamp,
-    event_id) and sorted within files, so each file covers a narrow key
+    event_id) into about one partition per ``file_bytes`` of stored data and
+    sorted within files, so each file covers a narrow key
     range and its min/max statistics skip most files for a user or type
     lookup; ``product_id`` gets a Parquet bloom filter. The rewrite goes to a
     staging folder and is swapped in partition by partition.
@@ -209,7 +215,10 @@ def cluster_for_lookup(spark: SparkSession, root: str, name: str = "silver_event
     base = table_path(root, name)
     df = read_layer(spark, root, name)
     order = ["event_date", "user_id", "event_timestamp", "event_id"]
-    files = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    # One range partition per target file, from the bytes the table holds now,
+    # so each task's share stays bounded however large the table grows.
+    visible = sum(fs.total_bytes(spark, f"{base}/{d}") for d in fs.list_dirs(spark, base))
+    files = max(1, -(-visible // file_bytes))
     laid_out = df.repartitionByRange(files, *order).sortWithinPartitions(*order)
     options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in bloom_columns}
     options.update({f"parquet.bloom.filter.fpp#{c}": str(bloom_fpp) for c in bloom_columns})
