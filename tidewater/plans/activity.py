@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.operators import gold
 from tidewater.plans import defaults
 from tidewater.plans.inputs import silver_of, users_all_of
+from tidewater.session import fresh_root
+from tidewater.tables.store import read_layer, write_layer
 
 
 def gold_user_activity(spark: SparkSession, folder: str, now=defaults.NOW) -> DataFrame:
@@ -18,14 +20,27 @@ def gold_user_activity(spark: SparkSession, folder: str, now=defaults.NOW) -> Da
     return gold.gold_user_activity(silver_of(spark, folder, now), users_all_of(spark, folder, now), now)
 
 
-def build_daily_metrics(spark: SparkSession, folder: str, now=defaults.NOW) -> DataFrame:
-    """Per day: active and new users, events, page views, purchases, revenue and averages."""
-    return gold.gold_daily_metrics(silver_of(spark, folder, now), users_all_of(spark, folder, now), now)
+def build_daily_metrics(spark: SparkSession, folder: str, now=defaults.NOW, root: str | None = None) -> DataFrame:
+    """Per day: active and new users, events, page views, purchases, revenue and averages.
 
+    The rows are written to ``gold_daily_metrics`` (replacing the dates they
+    cover) and read back.
+    """
+    root = root or fresh_root(spark, "daily-metrics")
+    rows = gold.gold_daily_metrics(silver_of(spark, folder, now), users_all_of(spark, folder, now), now)
+    write_layer(rows, root, "gold_daily_metrics")
+    return read_layer(spark, root, "gold_daily_metrics")
 
-def build_user_lifetime(spark: SparkSession, folder: str, now=defaults.NOW) -> DataFrame:
-    """Per user: first and last day, lifetime totals, active days and current state."""
-    return gold.gold_user_lifetime(silver_of(spark, folder, now), users_all_of(spark, folder, now), now)
+
+def build_user_lifetime(spark: SparkSession, folder: str, now=defaults.NOW, root: str | None = None) -> DataFrame:
+    """Per user: first and last day, lifetime totals, active days and current state.
+
+    The rows replace the whole ``gold_user_lifetime`` table and are read back.
+    """
+    root = root or fresh_root(spark, "user-lifetime")
+    rows = gold.gold_user_lifetime(silver_of(spark, folder, now), users_all_of(spark, folder, now), now)
+    write_layer(rows, root, "gold_user_lifetime")
+    return read_layer(spark, root, "gold_user_lifetime")
 
 
 def activity_metrics_day(spark: SparkSession, folder: str, day=defaults.DAY) -> DataFrame:

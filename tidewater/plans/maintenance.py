@@ -20,7 +20,6 @@ from tidewater.plans.ingest import build_layers, write_event_batch, write_user_b
 from tidewater.plans.inputs import event_messages, user_messages
 from tidewater.session import fresh_root
 from tidewater.tables.maintenance import (
-    RETENTION,
     apply_retention,
     cluster_for_lookup,
     compact_partitions,
@@ -76,10 +75,24 @@ def compact_user_versions(spark: SparkSession, folder: str) -> DataFrame:
 def expire_old_rows(spark: SparkSession, folder: str, as_of=defaults.AS_OF_DATE) -> DataFrame:
     """Apply retention to bronze and silver as of a date; report rows per table."""
     root = build_layers(spark, folder, fresh_root(spark, "retention"))
+    return retention_report(spark, root, as_of)
+
+
+def retention_report(spark: SparkSession, root: str, as_of) -> DataFrame:
+    """Expire bronze users, bronze events, silver events and staged gold as of a date.
+
+    Silver users and gold never expire, and expiring bronze leaves silver
+    alone. Returns rows before and after per expiring layer table.
+    """
+    from tidewater.tables import fs
+    from tidewater.tables.store import table_path
+
     results = []
     for name in ("bronze_users", "bronze_events", "silver_events"):
         before, after = apply_retention(spark, root, name, as_of)
         results.append((name, before, after, before - after))
+    if fs.exists(spark, table_path(root, "gold_user_activity_staging")):
+        apply_retention(spark, root, "gold_user_activity_staging", as_of)
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows_before", T.LongType()),
                            T.StructField("rows_after", T.LongType()), T.StructField("rows_removed", T.LongType())])
     return spark.createDataFrame(results, schema)
@@ -152,5 +165,3 @@ def register_layers_job(spark: SparkSession, folder: str) -> DataFrame:
         out = row if out is None else out.unionByName(row)
     return out
 
-
-__all__ = ["RETENTION"]
