@@ -55,6 +55,7 @@ CASES = [
     ("layer_counts", maintenance.layer_counts, equivalent_sql.LAYER_COUNTS_SQL),
     ("register_layers", maintenance.register_layers_job, equivalent_sql.REGISTER_LAYERS_SQL),
     ("compact_user_versions", maintenance.compact_user_versions, equivalent_sql.USERS_ALL_SQL),
+    ("product_daily_interest", events.product_daily_interest, equivalent_sql.PRODUCT_DAILY_INTEREST_SQL),
 ]
 
 

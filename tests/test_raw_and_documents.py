@@ -119,3 +119,33 @@ def test_snapshot_changes(spark):
     r = rows[0]
     assert r.cdc_operation == "SNAPSHOT" and r._kafka_offset is None and r.is_deleted == 0
     assert r.cdc_timestamp.isoformat() == "2024-01-01T00:00:00"
+
+
+def test_raw_stream_and_key_fallback(spark, tmp_path):
+    from tidewater.sources.messages import read_raw_messages
+    from tidewater.streaming.ingest import stream_raw_topics
+
+    key = json.dumps({"id": json.dumps({"$oid": "65aa000000000000000000ff"})})
+    no_id = json.dumps({"event_id": "evt_k", "user_id": 3, "event_type": "login",
+                        "event_timestamp": {"$date": 1706000000000}})
+    rows = [
+        (USERS_TOPIC, 0, 1, None, '{"user_id": 1}', user_env("r", after=person(1))),
+        (EVENTS_TOPIC, 0, 1, None, key, event_env(no_id)),
+        (EVENTS_TOPIC, 0, 2, None, key, event_env(doc())),
+        (USERS_TOPIC, 0, 2, None, '{"user_id": 2}', "junk"),
+    ]
+    src = str(tmp_path / "raw")
+    raw_df(spark, rows).repartition(2).write.parquet(src)
+    root = str(tmp_path / "root")
+    stream = read_raw_messages(spark, src, streaming=True, max_files_per_trigger=1)
+    stream_raw_topics(stream, root, str(tmp_path / "ck"), NOW).awaitTermination()
+    assert read_layer(spark, root, "silver_users").count() == 1
+    events = {r._kafka_offset: r for r in read_layer(spark, root, "silver_events").collect()}
+    assert sorted(events) == [1, 2] and events[1].event_id == "evt_k"
+    assert read_layer(spark, root, "dead_letters").count() == 1
+    assert rawsrc.extract_key is not None
+    bronze = read_layer(spark, root, "bronze_events").where("_kafka_offset = 1").first()
+    assert bronze.event_id == "evt_k"
+    from pyspark.sql import functions as F
+    k = spark.createDataFrame([(key,), ('{"user_id": 42}',)], "k string")
+    assert [r[0] for r in k.select(rawsrc.extract_key(F.col("k"), "id")).collect()] == ["65aa000000000000000000ff", None]

@@ -170,3 +170,20 @@ def topic_partition_coverage(raw: DataFrame) -> DataFrame:
         F.col("tombstones").cast("bigint").alias("tombstones"),
         "last_timestamp",
     )
+
+
+# Event types counted per product, in output order.
+PRODUCT_INTEREST_TYPES = ("page_view", "click", "add_to_cart", "purchase")
+
+
+def product_daily_interest(silver: DataFrame) -> DataFrame:
+    """Per product and day: events, distinct users and counts of four event types.
+
+    Only rows with a product id take part; types are compared exactly.
+    """
+    rows = silver.where(F.col("product_id") != "")
+    return rows.groupBy("event_date", "product_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("user_id").alias("users"),
+        *[F.count_if(F.col("event_type") == t).alias(f"{t}_count") for t in PRODUCT_INTEREST_TYPES],
+    )

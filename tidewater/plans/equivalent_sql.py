@@ -414,3 +414,11 @@ SELECT c.*, coalesce(s.full_name, '') AS user_full_name, coalesce(s.email, '') A
 FROM counts c LEFT JOIN stamped s USING (activity_date, user_id)"""
 
 SILVER_EVENT_ROWS_SQL = f"WITH {_EVENTS}\nSELECT {_SILVER_COLUMNS} FROM silver_events"
+
+PRODUCT_DAILY_INTEREST_SQL = f"""WITH {_EVENTS}
+SELECT event_date, product_id, count(*) AS events, count(DISTINCT user_id) AS users,
+       count(*) FILTER (WHERE event_type = 'page_view') AS page_view_count,
+       count(*) FILTER (WHERE event_type = 'click') AS click_count,
+       count(*) FILTER (WHERE event_type = 'add_to_cart') AS add_to_cart_count,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchase_count
+FROM silver_events WHERE product_id <> '' GROUP BY ALL"""

@@ -103,3 +103,8 @@ def bronze_freshness(spark: SparkSession, folder: str) -> DataFrame:
 def topic_partition_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: offsets read, gaps, repeats and tombstones."""
     return monitoring.topic_partition_coverage(raw_messages(spark, folder))
+
+
+def product_daily_interest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and day: events, distinct users, views, clicks, carts and purchases."""
+    return monitoring.product_daily_interest(silver_of(spark, folder))

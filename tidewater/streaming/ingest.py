@@ -86,3 +86,27 @@ def stream_events(spark: SparkSession, source: str, root: str, checkpoint: str,
     """Move every block of flat event messages to bronze and on to silver."""
     stream = read_event_messages(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
     return start_stream(stream, batch_fn or event_batch_writer(root, now), checkpoint, available_now)
+
+
+def raw_batch_writer(root: str, now=None, max_rejects: int = 100) -> BatchFn:
+    """``foreachBatch`` function for raw topic records of both data topics.
+
+    Rejects are stored in ``dead_letters`` before a batch over its budget
+    fails; accepted records go to bronze and silver of their source.
+    """
+    from tidewater.plans.topics import ingest_raw_events, ingest_raw_users
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            ingest_raw_users(batch, root, batch_id, now, max_rejects)
+            ingest_raw_events(batch, root, batch_id, now, max_rejects)
+        finally:
+            batch.unpersist()
+    return write
+
+
+def stream_raw_topics(stream: DataFrame, root: str, checkpoint: str, now=None,
+                      available_now: bool = True) -> StreamingQuery:
+    """Ingest a stream of raw topic records (from ``read_changes`` or files) into the layers."""
+    return start_stream(stream, raw_batch_writer(root, now), checkpoint, available_now)
