@@ -14,7 +14,7 @@ RANGE_START = "2024-02-01"
 RANGE_END = "2024-02-07"
 # Instant of a point-in-time user state.
 AT = "2024-02-15 00:00:00"
-# Retention and freshness reference points.
+# Dates and instants that retention and freshness are measured against.
 AS_OF_DATE = "2024-04-15"
 AS_OF_TIME = "2024-04-15 00:00:00"
 # Snapshot time given to exported documents.

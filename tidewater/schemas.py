@@ -1,7 +1,7 @@
 """Declared schemas and fixed vocabularies.
 
 Messages carry no schema of their own, so the consumer's column list is the
-contract: unknown fields are ignored and missing ones read as null. Every
+rule: unknown fields are ignored and missing ones read as null. Every
 reader in this package applies one of these schemas instead of inferring.
 """
 
