@@ -7,6 +7,7 @@ and for every micro-batch of a stream (see :mod:`tidewater.streaming`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators.bronze import bronze_events, bronze_users
 from tidewater.operators.silver import silver_events, user_versions
@@ -31,11 +32,19 @@ def write_user_batch(messages: DataFrame, root: str, batch_id: int, now=None) ->
 
 
 def write_event_batch(messages: DataFrame, root: str, batch_id: int, now=None) -> None:
-    """Write one batch of flat event messages to bronze_events and silver_events."""
-    bronze = bronze_events(messages, now).persist()
+    """Write one batch of flat event messages to bronze_events and silver_events.
+
+    Both tables are partitioned by the event's day, so the persisted batch is
+    rebalanced on that day once (adaptive execution splits hot days) and
+    both writes reuse that partitioning instead of shuffling again.
+    """
+    bronze = (bronze_events(messages, now)
+              .withColumn("_day", F.to_date("event_timestamp"))
+              .hint("rebalance", "_day")
+              .persist())
     try:
-        write_layer(bronze, root, "bronze_events", batch_id)
-        write_layer(silver_events(bronze), root, "silver_events", batch_id)
+        write_layer(bronze, root, "bronze_events", batch_id, rebalance=False)
+        write_layer(silver_events(bronze), root, "silver_events", batch_id, rebalance=False)
     finally:
         bronze.unpersist()
 
