@@ -122,3 +122,15 @@ def test_names_as_of_day(spark):
              gold.gold_user_activity(s, latest.users_all(versions), NOW).collect()}
     assert got[(dt.date(2024, 3, 1), 3)].user_email == today[(dt.date(2024, 3, 1), 3)].user_email
     assert {k: v.event_count for k, v in got.items()} == {k: v.event_count for k, v in today.items()}
+
+
+def test_latest_attributes_and_distinct_counts(spark):
+    v = user_versions(bronze_users(users_df(spark, seed_user_messages()), NOW))
+    picked = {r.user_id: (r.full_name, r.is_deleted) for r in
+              latest.latest_attributes(v, ["user_id"], ["full_name", "is_deleted"], ["_version", "_kafka_offset"]).collect()}
+    expected = {r.user_id: (r.full_name, r.is_deleted) for r in latest.users_all(v).collect()}
+    assert picked == expected
+    s = silver(spark, seed_event_messages())
+    exact = monitoring.distinct_counts(s, ["event_date"], ["user_id", "event_type"]).collect()
+    approx = monitoring.distinct_counts(s, ["event_date"], ["user_id", "event_type"], approx=True).collect()
+    assert sorted(map(tuple, exact)) == sorted(map(tuple, approx))

@@ -149,3 +149,38 @@ def test_raw_stream_and_key_fallback(spark, tmp_path):
     from pyspark.sql import functions as F
     k = spark.createDataFrame([(key,), ('{"user_id": 42}',)], "k string")
     assert [r[0] for r in k.select(rawsrc.extract_key(F.col("k"), "id")).collect()] == ["65aa000000000000000000ff", None]
+
+
+def test_decode_flat_messages_with_quoted_numbers(spark):
+    from tidewater.schemas import USER_MESSAGE
+
+    values = [
+        json.dumps({"user_id": "7", "full_name": "Cy Example", "__op": "c", "__ts_ms": 5, "extra": 1}),
+        json.dumps({"user_id": "x7", "__op": "c"}),
+        "not json",
+    ]
+    raw = spark.createDataFrame([(USERS_TOPIC, 0, i, None, None, v) for i, v in enumerate(values)], RAW_MESSAGE)
+    wanted = [f for f in USER_MESSAGE.fields if not f.name.startswith("kafka_")]
+    from pyspark.sql import types as T
+    out = {r.kafka_offset: r for r in rawsrc.decode_messages(raw, T.StructType(wanted)).collect()}
+    assert out[0].reason is None and out[0].user_id == 7 and out[0]["__ts_ms"] == 5 and out[0].email is None
+    assert out[1].reason == "user_id is not a bigint"
+    assert out[2].reason == "value is not a JSON object"
+
+
+def test_snapshot_of_a_users_export_loses_to_live_changes(spark):
+    from builders import user_msg, users_df
+    from tidewater.operators.bronze import bronze_users
+    from tidewater.operators.latest import users_all
+    from tidewater.operators.silver import user_versions
+    from tidewater.sources.documents import snapshot_user_rows
+
+    export = spark.createDataFrame([(1, "Old Name", "a@example.com", "2023-01-01T00:00:00Z", None),
+                                    (2, "Only Snapshot", "b@example.com", None, None)],
+                                   "user_id int, full_name string, email string, created_at string, updated_at string")
+    snap = snapshot_user_rows(export, "2024-01-01 00:00:00")
+    live = users_df(spark, [user_msg(5, 1, "u", "New Name", source_ms=1706745600000)])
+    versions = user_versions(bronze_users(snap, "2024-05-01 00:00:00", dedup=False).unionByName(
+        bronze_users(live, "2024-05-01 00:00:00")))
+    got = {r.user_id: r.full_name for r in users_all(versions).collect()}
+    assert got == {1: "New Name", 2: "Only Snapshot"}

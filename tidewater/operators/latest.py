@@ -60,3 +60,17 @@ def gold_activity_latest(gold: DataFrame) -> DataFrame:
 def events_latest_per_id(silver: DataFrame) -> DataFrame:
     """Newest version of each event: greatest cdc_timestamp, then greatest offset."""
     return latest_by_key(silver, ["event_id"], ["cdc_timestamp", "_kafka_offset"]).select(*silver.columns)
+
+
+def latest_attributes(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                      order: Sequence[str]) -> DataFrame:
+    """Per key, ``columns`` taken together from the row that is greatest by ``order``.
+
+    ``max_by`` over a struct keeps all values from one row (never a mix of
+    rows) and is an aggregate, so it combines partially in every map task
+    before the shuffle.
+    """
+    values = F.struct(*[F.col(c) for c in columns])
+    rank = F.struct(*[F.col(c) for c in order])
+    picked = df.groupBy(*keys).agg(F.max_by(values, rank).alias("_picked"))
+    return picked.select(*keys, *[F.col(f"_picked.{c}").alias(c) for c in columns])

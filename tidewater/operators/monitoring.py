@@ -187,3 +187,10 @@ def product_daily_interest(silver: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
         *[F.count_if(F.col("event_type") == t).alias(f"{t}_count") for t in PRODUCT_INTEREST_TYPES],
     )
+
+
+def distinct_counts(df: DataFrame, keys, columns, approx: bool = False,
+                    rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
+    """Distinct values of each column per key: exact, or sketch-estimated on request."""
+    count = (lambda c: F.approx_count_distinct(c, rsd)) if approx else F.count_distinct
+    return df.groupBy(*keys).agg(*[count(c).alias(f"distinct_{c}") for c in columns])
