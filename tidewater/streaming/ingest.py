@@ -9,8 +9,9 @@ delivery come from three rules:
 * every table is partitioned by ``batch_id`` and written with dynamic
   partition overwrite, so a replayed batch replaces exactly its own output;
 * records already stored by an earlier batch (a re-read of the same topic
-  position) are dropped by an anti-join against the stored positions of the
-  batch's offset range, which Parquet statistics keep to a narrow scan.
+  position) are dropped by an anti-join against a position index that is
+  partitioned by topic partition and offset block, so each batch reads only
+  the blocks its own offsets fall in.
 
 One checkpoint belongs to one table root: a new checkpoint restarts batch
 numbering, so it must not be pointed at a root written by another one.
@@ -32,36 +33,85 @@ from tidewater.tables.store import read_layer, table_path
 BatchFn = Callable[[DataFrame, int], None]
 
 
-def drop_stored_positions(batch: DataFrame, root: str, layer: str, batch_id: int) -> DataFrame:
-    """Remove records whose topic position an earlier batch already stored."""
+# Offsets per block of the position index; a batch reads only the blocks
+# its offsets fall in.
+POSITION_BLOCK = 1_000_000
+POSITIONS_TABLE = "topic_positions"
+
+
+def _positions_path(root: str) -> str:
+    return f"{root.rstrip('/')}/{POSITIONS_TABLE}"
+
+
+def index_positions(stored: DataFrame, root: str, source: str, batch_id: int) -> None:
+    """Record the topic positions a batch stored, partitioned by source, topic partition and block.
+
+    Written with dynamic partition overwrite under the batch's id, so a
+    replayed batch replaces its own index entries.
+    """
+    positions = stored.where(F.col("_kafka_offset").isNotNull()).select(
+        F.lit(source).alias("source"),
+        F.col("_kafka_partition").alias("kafka_partition"),
+        F.floor(F.col("_kafka_offset") / POSITION_BLOCK).cast("bigint").alias("block"),
+        F.lit(batch_id).cast("int").alias("batch_id"),
+        F.col("_kafka_offset").alias("kafka_offset"),
+    )
+    (positions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source", "kafka_partition", "block", "batch_id").parquet(_positions_path(root)))
+
+
+def drop_stored_positions(batch: DataFrame, root: str, source: str, batch_id: int) -> DataFrame:
+    """Remove records whose topic position an earlier batch already stored.
+
+    Only the index blocks covering the batch's offset range in each topic
+    partition are read (partition pruning), so the lookup stays small however
+    long the stream has run.
+    """
     spark = batch.sparkSession
-    if not fs.exists(spark, table_path(root, layer)):
+    path = _positions_path(root)
+    if not fs.exists(spark, path):
         return batch
-    bounds = batch.agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi")).first()
-    if bounds["lo"] is None:
+    # One row per topic partition in the batch.
+    ranges = batch.groupBy("kafka_partition").agg(
+        F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi")).collect()
+    cond = None
+    for r in ranges:
+        if r["lo"] is None:
+            continue
+        c = ((F.col("kafka_partition") == r["kafka_partition"])
+             & F.col("block").between(r["lo"] // POSITION_BLOCK, r["hi"] // POSITION_BLOCK)
+             & F.col("kafka_offset").between(r["lo"], r["hi"]))
+        cond = c if cond is None else cond | c
+    if cond is None:
         return batch
-    stored = (read_layer(spark, root, layer, with_partitions=True)
-              .where((F.col("batch_id") != batch_id)
-                     & F.col("_kafka_offset").between(bounds["lo"], bounds["hi"]))
-              .select(F.col("_kafka_partition").alias("kafka_partition"),
-                      F.col("_kafka_offset").alias("kafka_offset")))
+    stored = (spark.read.option("basePath", path).parquet(path)
+              .where((F.col("source") == source) & (F.col("batch_id") != batch_id) & cond)
+              .select("kafka_partition", "kafka_offset"))
     return batch.join(stored, ["kafka_partition", "kafka_offset"], "left_anti")
 
 
 def user_batch_writer(root: str, now=None) -> BatchFn:
     """``foreachBatch`` function writing user messages to bronze and silver."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_user_batch(drop_stored_positions(batch, root, "bronze_users", batch_id), root, batch_id, now)
+        write_user_batch(drop_stored_positions(batch, root, "users", batch_id), root, batch_id, now)
+        index_positions(_stored(batch.sparkSession, root, "bronze_users", batch_id), root, "users", batch_id)
     return write
 
 
 def event_batch_writer(root: str, now=None) -> BatchFn:
     """``foreachBatch`` function writing event messages to bronze and silver."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_event_batch(drop_stored_positions(batch, root, "bronze_events", batch_id), root, batch_id, now)
+        write_event_batch(drop_stored_positions(batch, root, "events", batch_id), root, batch_id, now)
+        index_positions(_stored(batch.sparkSession, root, "bronze_events", batch_id), root, "events", batch_id)
     return write
 
 
+def _stored(spark: SparkSession, root: str, layer: str, batch_id: int) -> DataFrame:
+    """Positions one batch stored in a bronze layer (its batch partitions only)."""
+    return (read_layer(spark, root, layer, with_partitions=True)
+            .where(F.col("batch_id") == batch_id).select("_kafka_partition", "_kafka_offset"))
+
+
 def start_stream(stream: DataFrame, batch_fn: BatchFn, checkpoint: str, available_now: bool = True,
                  name: str | None = None) -> StreamingQuery:
     """Run ``batch_fn`` on every micro-batch of ``stream`` with a checkpoint."""
