@@ -194,3 +194,18 @@ def test_refresh_fails_when_gold_disagrees(spark, root, monkeypatch):
     monkeypatch.setattr(gold, "gold_user_activity", lambda s, u, now=None: original(s, u, now).limit(0))
     with pytest.raises(daily.ValidationError):
         daily.refresh_day(spark, root, "2024-01-15", NOW)
+
+
+def test_daily_metrics_replace_only_their_dates(spark, root):
+    from tidewater.operators.gold import gold_daily_metrics
+    from tidewater.tables.store import replace_rows
+    build(spark, root)
+    silver, users = daily.stored_inputs(spark, root)
+    replace_rows(gold_daily_metrics(silver, users, NOW), root, "gold_daily_metrics", ["metric_date"])
+    assert read_layer(spark, root, "gold_daily_metrics").count() == 11
+    one_day = gold_daily_metrics(silver.where("event_date = '2024-01-15'"), users.limit(0), "2024-06-01 00:00:00")
+    replace_rows(one_day, root, "gold_daily_metrics", ["metric_date"])
+    stored = {r.metric_date: r for r in read_layer(spark, root, "gold_daily_metrics").collect()}
+    assert len(stored) == 11
+    assert stored[dt.date(2024, 1, 15)]._computed_at == dt.datetime(2024, 6, 1)
+    assert stored[dt.date(2024, 1, 16)]._computed_at == dt.datetime(2024, 5, 1)

@@ -12,7 +12,7 @@ from tidewater.operators import gold
 from tidewater.plans import defaults
 from tidewater.plans.inputs import silver_of, users_all_of
 from tidewater.session import fresh_root
-from tidewater.tables.store import read_layer, write_layer
+from tidewater.tables.store import read_layer, replace_rows, write_layer
 
 
 def gold_user_activity(spark: SparkSession, folder: str, now=defaults.NOW) -> DataFrame:
@@ -23,12 +23,12 @@ def gold_user_activity(spark: SparkSession, folder: str, now=defaults.NOW) -> Da
 def build_daily_metrics(spark: SparkSession, folder: str, now=defaults.NOW, root: str | None = None) -> DataFrame:
     """Per day: active and new users, events, page views, purchases, revenue and averages.
 
-    The rows are written to ``gold_daily_metrics`` (replacing the dates they
-    cover) and read back.
+    The rows replace the dates they cover in ``gold_daily_metrics`` (a table
+    of one row per day, stored unpartitioned) and are read back.
     """
     root = root or fresh_root(spark, "daily-metrics")
     rows = gold.gold_daily_metrics(silver_of(spark, folder, now), users_all_of(spark, folder, now), now)
-    write_layer(rows, root, "gold_daily_metrics")
+    replace_rows(rows, root, "gold_daily_metrics", ["metric_date"])
     return read_layer(spark, root, "gold_daily_metrics")
 
 

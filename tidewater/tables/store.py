@@ -82,7 +82,7 @@ LAYERS: dict[str, Layer] = {
         "metric_date date, total_active_users bigint, new_users bigint, total_events bigint, "
         "total_page_views bigint, total_purchases bigint, total_revenue double, avg_events_per_user double, "
         "avg_session_duration_minutes double, _computed_at timestamp, _version bigint",
-        ("metric_date",),
+        (), ("metric_date",),
     ),
     "gold_user_lifetime": Layer(
         ("user_id", "first_seen_date", "last_seen_date", "total_lifetime_events", "total_purchases",
@@ -180,3 +180,23 @@ def read_layer(spark: SparkSession, root: str, name: str, with_partitions: bool
         df = spark.createDataFrame([], schema)
     cols = list(LAYERS[name].columns) + ([f.name for f in _partition_types(name)] if with_partitions else [])
     return df.select(*cols)
+
+
+def replace_rows(df: DataFrame, root: str, name: str, keys: list[str]) -> None:
+    """Replace the rows of a small, unpartitioned layer whose keys ``df`` holds.
+
+    Stored rows with other keys are kept. The merged rows are checkpointed
+    before the overwrite, as a Parquet path cannot be overwritten while it is
+    being read. Meant for tables with one row per day or similar, which stay
+    small at any input size.
+    """
+    from tidewater.session import checkpoint_root
+
+    spark = df.sparkSession
+    new_rows = df.select(*LAYERS[name].columns)
+    if fs.exists(spark, table_path(root, name)):
+        kept = read_layer(spark, root, name).join(new_rows.select(*keys), keys, "left_anti")
+        new_rows = kept.unionByName(new_rows)
+    checkpoint_root(spark)
+    merged = new_rows.checkpoint(eager=True)
+    write_layer(merged.coalesce(1), root, name)
