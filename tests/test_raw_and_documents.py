@@ -184,3 +184,21 @@ def test_snapshot_of_a_users_export_loses_to_live_changes(spark):
         bronze_users(live, "2024-05-01 00:00:00")))
     got = {r.user_id: r.full_name for r in users_all(versions).collect()}
     assert got == {1: "New Name", 2: "Only Snapshot"}
+
+
+def test_raw_stream_skips_records_taken_by_earlier_batches(spark, tmp_path):
+    from tidewater.sources.messages import read_raw_messages
+    from tidewater.streaming.ingest import stream_raw_topics
+
+    first = [(USERS_TOPIC, 0, 1, None, '{"user_id": 1}', user_env("r", after=person(1))),
+             (EVENTS_TOPIC, 0, 1, None, "k", event_env(doc())),
+             (EVENTS_TOPIC, 0, 2, None, "k", "junk")]
+    src = str(tmp_path / "raw")
+    raw_df(spark, first).coalesce(1).write.parquet(src + "/a")
+    raw_df(spark, first).coalesce(1).write.parquet(src + "/b")   # the same records read again later
+    root = str(tmp_path / "root")
+    stream = read_raw_messages(spark, src + "/*", streaming=True, max_files_per_trigger=1)
+    stream_raw_topics(stream, root, str(tmp_path / "ck"), NOW).awaitTermination()
+    assert read_layer(spark, root, "silver_users").count() == 1
+    assert read_layer(spark, root, "silver_events").count() == 1
+    assert read_layer(spark, root, "dead_letters").count() == 1

@@ -142,15 +142,23 @@ def raw_batch_writer(root: str, now=None, max_rejects: int = 100) -> BatchFn:
     """``foreachBatch`` function for raw topic records of both data topics.
 
     Rejects are stored in ``dead_letters`` before a batch over its budget
-    fails; accepted records go to bronze and silver of their source.
+    fails; accepted records go to bronze and silver of their source. Records
+    an earlier batch already took (same topic position) are skipped through
+    the position index, rejects included.
     """
     from tidewater.plans.topics import ingest_raw_events, ingest_raw_users
+    from tidewater.schemas import EVENTS_TOPIC, USERS_TOPIC
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            ingest_raw_users(batch, root, batch_id, now, max_rejects)
-            ingest_raw_events(batch, root, batch_id, now, max_rejects)
+            for topic, ingest in ((USERS_TOPIC, ingest_raw_users), (EVENTS_TOPIC, ingest_raw_events)):
+                records = batch.where((F.col("topic") == topic) & F.col("msg_value").isNotNull())
+                fresh = drop_stored_positions(records, root, topic, batch_id)
+                ingest(fresh, root, batch_id, now, max_rejects)
+                index_positions(fresh.select(F.col("kafka_partition").alias("_kafka_partition"),
+                                             F.col("kafka_offset").alias("_kafka_offset")),
+                                root, topic, batch_id)
         finally:
             batch.unpersist()
     return write

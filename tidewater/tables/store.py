@@ -6,7 +6,9 @@ Layout (one folder per table under the root):
 * ``bronze_events``  partitioned by ``event_day`` and ``batch_id``
 * ``silver_users``   partitioned by ``batch_id``
 * ``silver_events``  partitioned by ``event_date`` and ``batch_id``
-* gold tables        partitioned by their date column
+* ``gold_user_activity`` and its staging table partitioned by ``activity_date``
+* ``gold_daily_metrics`` and ``gold_user_lifetime`` unpartitioned (one row
+  per day or per user; small next to the event layers)
 
 Appends overwrite partitions dynamically, so a retried batch with the same
 ``batch_id`` replaces exactly its own output and nothing else. Before the
