@@ -209,3 +209,16 @@ def test_daily_metrics_replace_only_their_dates(spark, root):
     assert len(stored) == 11
     assert stored[dt.date(2024, 1, 15)]._computed_at == dt.datetime(2024, 6, 1)
     assert stored[dt.date(2024, 1, 16)]._computed_at == dt.datetime(2024, 5, 1)
+
+
+def test_user_retention_exact_boundary(spark, root):
+    from builders import user_msg
+    day_ms = 86400000
+    base = int(dt.datetime(2024, 4, 30, 12, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    rows = [user_msg(0, 1, "r", source_ms=base - 90 * day_ms),   # exactly 90 days before as_of: expires
+            user_msg(1, 2, "r", source_ms=base - 89 * day_ms),   # one day newer: stays
+            user_msg(2, 3, "r", source_ms=base)]
+    write_user_batch(users_df(spark, rows), root, 0, NOW)
+    assert maintenance.apply_retention(spark, root, "bronze_users", "2024-04-30") == (3, 2)
+    assert {r.user_id for r in read_layer(spark, root, "bronze_users").collect()} == {2, 3}
+    assert read_layer(spark, root, "silver_users").count() == 3

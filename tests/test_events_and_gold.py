@@ -134,3 +134,10 @@ def test_latest_attributes_and_distinct_counts(spark):
     exact = monitoring.distinct_counts(s, ["event_date"], ["user_id", "event_type"]).collect()
     approx = monitoring.distinct_counts(s, ["event_date"], ["user_id", "event_type"], approx=True).collect()
     assert sorted(map(tuple, exact)) == sorted(map(tuple, approx))
+
+
+def test_event_without_any_id_gets_a_stable_position_hash(spark):
+    rows = [dict(event_msg(3, None, 5, "click", 1706000000000), _id=None)]
+    first = silver(spark, rows).first().event_id
+    again = silver(spark, rows + rows).collect()
+    assert first and len(first) == 64 and [r.event_id for r in again] == [first]

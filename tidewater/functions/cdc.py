@@ -27,6 +27,14 @@ def deleted_flag(deleted: Column, op: Column) -> Column:
     return F.when(F.coalesce(cond, F.lit(False)), 1).otherwise(0)
 
 
-def event_id_or_fallback(event_id: Column, document_id: Column) -> Column:
-    """The application event id, else the document id."""
-    return F.coalesce(event_id, document_id)
+def event_id_or_fallback(event_id: Column, document_id: Column,
+                         partition: Column | None = None, offset: Column | None = None) -> Column:
+    """The application event id, else the document id, else a hash of the topic position.
+
+    The position hash is the same on every retry of a message, unlike a
+    random id.
+    """
+    if partition is None or offset is None:
+        return F.coalesce(event_id, document_id)
+    position = F.when(offset.isNotNull(), F.sha2(F.concat_ws(":", partition.cast("string"), offset.cast("string")), 256))
+    return F.coalesce(event_id, document_id, position)

@@ -86,7 +86,8 @@ def bronze_events(messages: DataFrame, now=None, dedup: bool = True) -> DataFram
     kept = distinct_positions(kept) if dedup else kept
     return (
         kept.select(
-            event_id_or_fallback(F.col("event_id"), F.col("_id")).alias("event_id"),
+            event_id_or_fallback(F.col("event_id"), F.col("_id"), F.col("kafka_partition"),
+                                 F.col("kafka_offset")).alias("event_id"),
             F.col("user_id").cast("bigint").alias("user_id"),
             F.coalesce("event_type", F.lit("unknown")).alias("event_type"),
             millis_to_timestamp(F.col("event_timestamp"), default_epoch=True).alias("event_timestamp"),
