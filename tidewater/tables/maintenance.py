@@ -50,19 +50,33 @@ def replace_day(rows: DataFrame, root: str, day, name: str = "gold_user_activity
                 column: str = "activity_date") -> DataFrame:
     """Replace one date partition with ``rows`` and report removed and written rows.
 
-    Only rows of ``day`` are written; an empty set clears the day. Other
+    Only rows of ``day`` are taken; an empty set clears the day. The rows are
+    computed once, into a staging folder, counted there, and the day's folder
+    is swapped in (the old one set aside, restored if the swap fails). Other
     partitions are never touched.
     """
     spark = rows.sparkSession
     day = _date(day)
     day_filter = F.col(column) == F.lit(day.isoformat()).cast("date")
     replaced = read_layer(spark, root, name).where(day_filter).count()
-    new_rows = rows.where(day_filter)
-    written = new_rows.count()
-    if written:
-        write_layer(new_rows, root, name)
-    else:
-        clear_days(spark, root, name, [day], column)
+    run = uuid.uuid4().hex[:12]
+    base = table_path(root, name)
+    staging_root = f"{base}/_staging/{run}"
+    write_layer(rows.where(day_filter), staging_root, name)
+    written = read_layer(spark, staging_root, name).count()
+    folder = f"{column}={day.isoformat()}"
+    staged = f"{table_path(staging_root, name)}/{folder}"
+    aside = f"{base}/_replaced/{run}/{folder}"
+    had_old = fs.exists(spark, f"{base}/{folder}")
+    if had_old:
+        fs.move(spark, f"{base}/{folder}", aside)
+    try:
+        if written:
+            fs.move(spark, staged, f"{base}/{folder}")
+    except Exception:
+        if had_old:
+            fs.move(spark, aside, f"{base}/{folder}")
+        raise
     return spark.createDataFrame([(day, replaced, written)], REPLACE_RESULT)
 
 
