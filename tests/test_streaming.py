@@ -92,3 +92,18 @@ def test_activity_stream_equals_batch(spark, tmp_path):
     expected = gold_user_activity(s, u, NOW)
     cols = ["activity_date", "user_id", "event_count", "click_count", "user_full_name", "user_is_active"]
     assert key_set(got, cols) == key_set(expected, cols)
+
+
+def test_compaction_of_committed_stream_batches(spark, tmp_path):
+    from tidewater.tables.maintenance import compact_partitions
+
+    rows = seed_event_messages()
+    root = str(tmp_path / "root")
+    source = stage(events_df(spark, rows), str(tmp_path / "src"), 3)
+    q = ingest.stream_events(spark, source, root, str(tmp_path / "ck"), NOW, 1)
+    q.awaitTermination()
+    done = ingest.last_committed_batch(q)
+    assert done is not None and done >= 0
+    before = key_set(read_layer(spark, root, "silver_events"), ["_kafka_offset", "event_id"])
+    assert compact_partitions(spark, root, "silver_events", last_committed_batch=done)
+    assert key_set(read_layer(spark, root, "silver_events"), ["_kafka_offset", "event_id"]) == before

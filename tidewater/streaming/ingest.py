@@ -168,3 +168,14 @@ def stream_raw_topics(stream: DataFrame, root: str, checkpoint: str, now=None,
                       available_now: bool = True) -> StreamingQuery:
     """Ingest a stream of raw topic records (from ``read_changes`` or files) into the layers."""
     return start_stream(stream, raw_batch_writer(root, now), checkpoint, available_now)
+
+
+def last_committed_batch(query: StreamingQuery) -> int | None:
+    """Id of the newest batch the running query has finished and committed.
+
+    Pass it to ``tables.maintenance.compact_partitions`` as
+    ``last_committed_batch`` so that a batch which may still be replayed is
+    never folded into the compacted batch.
+    """
+    progress = query.lastProgress
+    return None if not progress else int(progress["batchId"])
