@@ -201,11 +201,10 @@ def apply_retention(spark: SparkSession, root: str, name: str, as_of) -> tuple[i
                 write_layer(survivors.where(F.col("batch_id") == bid), staging_root, name, bid)
         else:
             write_layer(survivors, staging_root, name)
-    for r in per_part:
-        if r["kept"] < r["n"]:
-            _set_aside(spark, root, name, folder(r), run)
-    for r in boundary:
-        fs.move(spark, f"{table_path(staging_root, name)}/{folder(r)}", f"{table_path(root, name)}/{folder(r)}")
+    expired = [folder(r) for r in per_part if r["kept"] < r["n"]]
+    rewritten = [folder(r) for r in boundary]
+    staged = table_path(staging_root, name) if boundary else ""
+    _swap_folders(spark, table_path(root, name), staged, expired, rewritten, run)
     return before, after
 
 
@@ -239,10 +238,25 @@ def cluster_for_lookup(spark: SparkSession, root: str, name: str = "silver_event
     staging_root = f"{base}/_layout/{run}"
     write_layer(laid_out, staging_root, name, COMPACTED_BATCH, options=options, rebalance=False)
     staged = table_path(staging_root, name)
-    for day_dir in fs.list_dirs(spark, base):
-        _set_aside(spark, root, name, day_dir, run)
-    for day_dir in fs.list_dirs(spark, staged):
-        fs.move(spark, f"{staged}/{day_dir}", f"{base}/{day_dir}")
+    _swap_folders(spark, base, staged, fs.list_dirs(spark, base), fs.list_dirs(spark, staged), run)
+
+
+def _swap_folders(spark: SparkSession, base: str, staged: str, old_dirs, new_dirs, run: str) -> None:
+    """Set the old partition folders aside and move the staged ones in; undo on failure."""
+    moved: list[tuple[str, str]] = []
+    try:
+        for d in old_dirs:
+            src, dst = f"{base}/{d}", f"{base}/_replaced/{run}/{d}"
+            fs.move(spark, src, dst)
+            moved.append((src, dst))
+        for d in new_dirs:
+            src, dst = f"{staged}/{d}", f"{base}/{d}"
+            fs.move(spark, src, dst)
+            moved.append((src, dst))
+    except Exception:
+        for src, dst in reversed(moved):
+            fs.move(spark, dst, src)
+        raise
 
 
 def table_sizes(spark: SparkSession, root: str, names) -> DataFrame:
