@@ -167,13 +167,17 @@ def activity_names_as_of_day(silver: DataFrame, versions: DataFrame, now=None) -
     counts = activity_counts(silver)
     day_end = F.timestamp_millis(F.unix_millis(F.date_add("activity_date", 1).cast("timestamp")) - F.lit(1))
     day_rows = counts.select(
-        "user_id", day_end.alias("_at"), F.lit(1).alias("_kind"),
+        "user_id", day_end.alias("_at"), F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_off"),
         F.lit(None).cast("struct<v:bigint,o:bigint>").alias("_key"), "activity_date")
     version_rows = versions.select(
         "user_id", F.col("source_timestamp").alias("_at"), F.lit(0).alias("_kind"),
+        F.col("_kafka_offset").alias("_off"),
         F.struct(F.col("_version").alias("v"), F.col("_kafka_offset").alias("o")).alias("_key"),
         F.lit(None).cast("date").alias("activity_date"))
-    merged = running_max_before(day_rows.unionByName(version_rows), "user_id", ["_at", "_kind"], "_key", "_best")
+    # (user, time, kind, offset) is a total order, so range partitioning can
+    # split even a user whose versions share one source time.
+    merged = running_max_before(day_rows.unionByName(version_rows), "user_id", ["_at", "_kind", "_off"],
+                                "_key", "_best")
     chosen = merged.where(F.col("_kind") == 1).select(
         "activity_date", "user_id", F.col("_best.v").alias("_version"), F.col("_best.o").alias("_kafka_offset"))
     attrs = versions.select(
