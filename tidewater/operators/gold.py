@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from tidewater.functions import clock_column, to_millis
 from tidewater.schemas import GOLD_ACTIVITY_COLUMNS, GOLD_COUNTED_TYPES
 
-USER_CONTEXT = ("user_full_name", "user_email", "user_is_active")
-
-
 def event_type_counts(types: Sequence[str] = GOLD_COUNTED_TYPES, column: str = "event_type") -> list[Column]:
     """One exact, case-sensitive counter per listed type; other types count nowhere."""
     return [F.count_if(F.col(column) == t).alias(f"{t}_count") for t in types]

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_root
@@ -20,9 +20,9 @@ from tidewater.session import checkpoint_root
 _LOW_BITS = (1 << 33) - 1
 
 
-def _chunks(df: DataFrame, order: Sequence[str]) -> int:
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+def _chunks(df: DataFrame) -> int:
+    """Range partitions of the ordered helpers: the session's shuffle partition count."""
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def with_sequence(df: DataFrame, order: Sequence[str], name: str = "_seq",
@@ -32,7 +32,7 @@ def with_sequence(df: DataFrame, order: Sequence[str], name: str = "_seq",
     The sorted, numbered rows are checkpointed to the shared checkpoint
     folder, so a recomputed task can never renumber rows.
     """
-    n = num_chunks or _chunks(df, order)
+    n = num_chunks or _chunks(df)
     sorted_df = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                  .withColumn("_chunk", F.spark_partition_id())
                  .withColumn("_pos", F.monotonically_increasing_id()))
@@ -65,7 +65,7 @@ def running_max_before(df: DataFrame, key: str, order: Sequence[str], value: str
     key comes from a table of one row per (partition, key).
     """
     full_order = [key, *order]
-    n = num_chunks or _chunks(df, full_order)
+    n = num_chunks or _chunks(df)
     parts = (df.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
              .withColumn("_chunk", F.spark_partition_id()))
     checkpoint_root(df.sparkSession)
@@ -79,6 +79,3 @@ def running_max_before(df: DataFrame, key: str, order: Sequence[str], value: str
     out = local.join(carry, ["_chunk", key], "left")
     return out.withColumn(name, F.greatest("_local", "_carry")).drop("_chunk", "_local", "_carry")
 
-
-def col_list(cols: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
