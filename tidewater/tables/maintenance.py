@@ -111,13 +111,12 @@ def compact_partitions(spark: SparkSession, root: str, name: str, partition: str
         if not plan:
             return True
         df = read_layer(spark, root, name, with_partitions=True)
-        cond = None
-        for target, chosen in plan:
-            c = F.col("batch_id").isin(chosen)
-            if target:
-                key, value = target.split("=", 1)
-                c = c & (F.col(key) == F.lit(value).cast(df.schema[key].dataType))
-            cond = c if cond is None else cond | c
+        # Committed batches only; a single partition also filters on its value
+        # (both reach the scan as partition filters).
+        cond = F.lit(True) if last_committed_batch is None else F.col("batch_id") <= last_committed_batch
+        if partition:
+            key, value = partition.split("=", 1)
+            cond = cond & (F.col(key) == F.lit(value).cast(df.schema[key].dataType))
         rows = df.where(cond).drop("batch_id")
         if name == "silver_users":
             rows = users_all(rows)
