@@ -69,3 +69,23 @@ def test_gold_counts_sum_to_silver(spark, spec):
     assert total == s.count() == sum(1 for r in rows if r["__op"] != "d")
     typed = g.agg(F.coalesce(F.sum("page_view_count"), F.lit(0))).first()[0]
     assert typed == sum(1 for r in rows if r["__op"] != "d" and r["event_type"] == "page_view")
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(spec=changes, files=st.integers(1, 4), seed=st.integers(0, 1000))
+def test_stream_equals_batch_for_any_split(spark, tmp_path_factory, spec, files, seed):
+    from tidewater.streaming import ingest
+    from tidewater.tables.store import read_layer
+
+    rows = user_rows(spec)
+    rows = rows + rows[: len(rows) // 3]          # some records are read twice
+    base = tmp_path_factory.mktemp("split")
+    df = users_df(spark, rows).orderBy(F.rand(seed)).repartition(files)
+    df.write.parquet(str(base / "src"))
+    root = str(base / "root")
+    ingest.stream_users(spark, str(base / "src"), root, str(base / "ck"), NOW, 1).awaitTermination()
+    got = sorted((r.user_id, r._kafka_offset) for r in read_layer(spark, root, "silver_users").collect())
+    want = sorted({(r["user_id"], r["kafka_offset"]) for r in rows})
+    assert got == want
+    stored = users_all(read_layer(spark, root, "silver_users")).collect()
+    assert sorted((r.user_id, r._kafka_offset, r.is_deleted) for r in stored) == expected_state(rows)
