@@ -50,6 +50,7 @@ CASES = [
     ("refresh_activity_day", daily.refresh_activity_day, equivalent_sql.GOLD_DAY_ROWS_SQL),
     ("backfill_activity_range", daily.backfill_activity_range, equivalent_sql.BACKFILL_RANGE_ROWS_SQL),
     ("reconcile_day", daily.reconcile_day, equivalent_sql.RECONCILE_DAY_SQL),
+    ("run_report", daily.run_report, equivalent_sql.RUN_REPORT_SQL),
     ("gold_activity_latest", daily.gold_activity_latest, equivalent_sql.GOLD_USER_ACTIVITY_SQL),
     ("expire_old_rows", maintenance.expire_old_rows, equivalent_sql.EXPIRE_OLD_ROWS_SQL),
     ("layer_counts", maintenance.layer_counts, equivalent_sql.LAYER_COUNTS_SQL),

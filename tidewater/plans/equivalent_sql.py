@@ -422,3 +422,14 @@ SELECT event_date, product_id, count(*) AS events, count(DISTINCT user_id) AS us
        count(*) FILTER (WHERE event_type = 'add_to_cart') AS add_to_cart_count,
        count(*) FILTER (WHERE event_type = 'purchase') AS purchase_count
 FROM silver_events WHERE product_id <> '' GROUP BY ALL"""
+
+RUN_REPORT_SQL = f"""WITH {_EVENTS},
+src AS (SELECT count(*) AS source_events, count(DISTINCT user_id) AS source_users FROM silver_events
+        WHERE event_date = {_DAY}),
+dst AS (SELECT count(*) AS rows_inserted, CAST(coalesce(sum(event_count), 0) AS BIGINT) AS gold_events,
+               count(DISTINCT user_id) AS gold_users FROM ({GOLD_DAY_ROWS_SQL}) d)
+SELECT {_DAY} AS target_date, {_NOW} AS run_at, source_events, source_users, source_events > 0 AS has_data,
+       CAST(0 AS BIGINT) AS rows_replaced, rows_inserted, gold_events, gold_users,
+       (source_users > 0) = (rows_inserted > 0) AS validation_passed,
+       rows_inserted = source_users AND gold_events = source_events AS counts_match
+FROM src, dst"""
