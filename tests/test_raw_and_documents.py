@@ -173,7 +173,7 @@ def test_snapshot_of_a_users_export_loses_to_live_changes(spark):
     from tidewater.operators.bronze import bronze_users
     from tidewater.operators.latest import users_all
     from tidewater.operators.silver import user_versions
-    from tidewater.sources.documents import snapshot_user_rows
+    from tidewater.sources.snapshots import snapshot_user_rows
 
     export = spark.createDataFrame([(1, "Old Name", "a@example.com", "2023-01-01T00:00:00Z", None),
                                     (2, "Only Snapshot", "b@example.com", None, None)],
