@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from tidewater.plans import activity, daily, equivalent_sql, events, ingest, inputs, maintenance, users
+from tidewater.plans import activity, daily, equivalent_sql, events, ingest, inputs, maintenance, topics, users
 
 TABLES = ("user_messages", "event_messages", "raw_messages", "event_documents")
 
@@ -57,6 +57,7 @@ CASES = [
     ("register_layers", maintenance.register_layers_job, equivalent_sql.REGISTER_LAYERS_SQL),
     ("compact_user_versions", maintenance.compact_user_versions, equivalent_sql.USERS_ALL_SQL),
     ("product_daily_interest", events.product_daily_interest, equivalent_sql.PRODUCT_DAILY_INTEREST_SQL),
+    ("flatten_documents", topics.flatten_documents, equivalent_sql.FLATTEN_DOCUMENTS_SQL),
 ]
 
 
@@ -110,7 +111,7 @@ def test_stored_ingest_matches_sql(spark, duck):
 
 
 ODD_CASES = ["gold_user_activity", "users_all", "ingest_event_changes", "user_version_history",
-             "orphan_user_events", "check_user_constraints", "duplicate_event_deliveries"]
+             "orphan_user_events", "check_user_constraints", "duplicate_event_deliveries", "flatten_documents"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

@@ -433,3 +433,65 @@ SELECT {_DAY} AS target_date, {_NOW} AS run_at, source_events, source_users, sou
        (source_users > 0) = (rows_inserted > 0) AS validation_passed,
        rows_inserted = source_users AND gold_events = source_events AS counts_match
 FROM src, dst"""
+
+_ISO_ZONE = "'^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,9})?)?(Z|[+-]\\d{2}:?\\d{2})$'"
+
+
+def _doc_iso(expr: str) -> str:
+    return (f"CASE WHEN regexp_matches(trim({expr}), {_ISO_ZONE}) "
+            f"THEN timezone('UTC', try_cast(trim({expr}) AS TIMESTAMPTZ)) END")
+
+
+def _doc_int(path: str) -> str:
+    t = f"json_type(doc, '{path}')"
+    s = f"json_extract_string(doc, '{path}')"
+    return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN CAST({s} AS BIGINT) "
+            f"WHEN {t} = 'VARCHAR' AND regexp_matches(trim({s}), '^-?\\d+$') THEN try_cast(trim({s}) AS BIGINT) END")
+
+
+def _doc_meta(key: str) -> str:
+    from tidewater.schemas import METADATA_DOUBLE_KEYS, METADATA_EXTRA_INT_KEYS, METADATA_INT_KEYS
+
+    nested, flat = f"$.metadata.\"{key}\"", f"$.\"metadata_{key}\""
+
+    def typed(path: str) -> str:
+        s, t = f"json_extract_string(doc, '{path}')", f"json_type(doc, '{path}')"
+        if key in METADATA_INT_KEYS or key in METADATA_EXTRA_INT_KEYS:
+            return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST(CAST({s} AS BOOLEAN) AS INTEGER) ELSE try_cast({s} AS INTEGER) END"
+        if key in METADATA_DOUBLE_KEYS:
+            return f"try_cast({s} AS DOUBLE)"
+        return s
+
+    present = (f"json_type(doc, '$.metadata') = 'OBJECT' AND json_type(doc, '{nested}') IS NOT NULL "
+               f"AND json_type(doc, '{nested}') <> 'NULL'")
+    return f"CASE WHEN {present} THEN {typed(nested)} ELSE {typed(flat)} END AS metadata_{key}"
+
+
+def _flatten_sql() -> str:
+    from tidewater.schemas import ALL_METADATA_KEYS
+
+    date_t = "json_type(doc, '$.event_timestamp.\"$date\"')"
+    ts = (f"date_trunc('millisecond', coalesce("
+          f"CASE WHEN {date_t} IN ('BIGINT', 'UBIGINT') "
+          f"THEN make_timestamp(CAST(json_extract_string(doc, '$.event_timestamp.\"$date\"') AS BIGINT) * 1000) "
+          f"WHEN {date_t} = 'VARCHAR' THEN {_doc_iso(chr(39).join(['json_extract_string(doc, ', '$.event_timestamp.\"$date\"', ')']))} END, "
+          f"CASE WHEN json_type(doc, '$.event_timestamp') = 'VARCHAR' "
+          f"THEN {_doc_iso(chr(39).join(['json_extract_string(doc, ', '$.event_timestamp', ')']))} END))")
+
+    def text(f: str) -> str:
+        return f"CASE WHEN json_type(doc, '$.{f}') = 'VARCHAR' THEN json_extract_string(doc, '$.{f}') END AS {f}"
+
+    cols = [
+        "coalesce(json_extract_string(doc, '$._id.\"$oid\"'), "
+        "CASE WHEN json_type(doc, '$._id') = 'VARCHAR' THEN json_extract_string(doc, '$._id') END, _id) AS _id",
+        text("event_id"),
+        f"coalesce({_doc_int('$.user_id')}, {_doc_int('$.user_id.\"$numberLong\"')}) AS user_id",
+        text("event_type"),
+        f"{ts} AS event_timestamp",
+        *[_doc_meta(k) for k in ALL_METADATA_KEYS],
+    ]
+    docs = "SELECT _id, CASE WHEN json_valid(doc) THEN doc END AS doc FROM event_documents"
+    return f"WITH docs AS ({docs})\nSELECT " + ",\n       ".join(cols) + "\nFROM docs"
+
+
+FLATTEN_DOCUMENTS_SQL = _flatten_sql()
