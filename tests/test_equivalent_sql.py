@@ -58,6 +58,8 @@ CASES = [
     ("compact_user_versions", maintenance.compact_user_versions, equivalent_sql.USERS_ALL_SQL),
     ("product_daily_interest", events.product_daily_interest, equivalent_sql.PRODUCT_DAILY_INTEREST_SQL),
     ("flatten_documents", topics.flatten_documents, equivalent_sql.FLATTEN_DOCUMENTS_SQL),
+    ("snapshot_documents_as_changes", topics.snapshot_documents_as_changes,
+     equivalent_sql.SNAPSHOT_DOCUMENTS_AS_CHANGES_SQL),
 ]
 
 

@@ -495,3 +495,16 @@ def _flatten_sql() -> str:
 
 
 FLATTEN_DOCUMENTS_SQL = _flatten_sql()
+
+SNAPSHOT_DOCUMENTS_AS_CHANGES_SQL = f"""WITH flat AS ({FLATTEN_DOCUMENTS_SQL})
+SELECT coalesce(event_id, _id) AS event_id, user_id, coalesce(event_type, 'unknown') AS event_type,
+       coalesce(event_timestamp, {_EPOCH}) AS event_timestamp,
+       CAST(coalesce(event_timestamp, {_EPOCH}) AS DATE) AS event_date,
+       {_METADATA} AS metadata,
+       coalesce(metadata_device, '') AS device, coalesce(metadata_os, '') AS os,
+       coalesce(metadata_browser, '') AS browser, coalesce(metadata_page, '') AS page,
+       coalesce(metadata_product_id, '') AS product_id, coalesce(metadata_order_id, '') AS order_id,
+       'SNAPSHOT' AS cdc_operation, TIMESTAMP '{defaults.SNAPSHOT_AT}' AS cdc_timestamp, {_NOW} AS _ingested_at,
+       metadata_session_duration_minutes AS session_duration_minutes, metadata_first_visit AS first_visit,
+       CAST(NULL AS INTEGER) AS _kafka_partition, CAST(NULL AS BIGINT) AS _kafka_offset
+FROM flat WHERE user_id IS NOT NULL"""
