@@ -60,6 +60,7 @@ CASES = [
     ("flatten_documents", topics.flatten_documents, equivalent_sql.FLATTEN_DOCUMENTS_SQL),
     ("snapshot_documents_as_changes", topics.snapshot_documents_as_changes,
      equivalent_sql.SNAPSHOT_DOCUMENTS_AS_CHANGES_SQL),
+    ("ingest_raw_user_topic", topics.ingest_raw_user_topic, equivalent_sql.INGEST_RAW_USER_TOPIC_SQL),
 ]
 
 

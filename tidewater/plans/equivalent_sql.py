@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from tidewater.plans import defaults
 from tidewater.schemas import GOLD_COUNTED_TYPES, METADATA_DOUBLE_KEYS, METADATA_INT_KEYS, METADATA_KEYS
+from tidewater.schemas import USERS_TOPIC as USERS_TOPIC_NAME
 
 _NOW = f"TIMESTAMP '{defaults.NOW}'"
 _EPOCH = "TIMESTAMP '1970-01-01 00:00:00'"
@@ -508,3 +509,40 @@ SELECT coalesce(event_id, _id) AS event_id, user_id, coalesce(event_type, 'unkno
        metadata_session_duration_minutes AS session_duration_minutes, metadata_first_visit AS first_visit,
        CAST(NULL AS INTEGER) AS _kafka_partition, CAST(NULL AS BIGINT) AS _kafka_offset
 FROM flat WHERE user_id IS NOT NULL"""
+
+
+def _json_int(doc: str, path: str) -> str:
+    t = f"json_type({doc}, '{path}')"
+    s = f"json_extract_string({doc}, '{path}')"
+    return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN CAST({s} AS BIGINT) "
+            f"WHEN {t} = 'VARCHAR' AND regexp_matches(trim({s}), '^-?\\d+$') THEN try_cast(trim({s}) AS BIGINT) END")
+
+
+_RAW_USERS = f"""
+raw_user_records AS (
+  SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset,
+         CASE WHEN json_valid(msg_value) AND json_type(msg_value) = 'OBJECT' THEN msg_value END AS v
+  FROM raw_messages WHERE topic = '{USERS_TOPIC_NAME}' AND msg_value IS NOT NULL
+),
+raw_user_rows AS (
+  SELECT kafka_partition, kafka_offset, v,
+         CASE WHEN json_type(v, '$.op') = 'VARCHAR' THEN json_extract_string(v, '$.op') END AS op,
+         CASE WHEN json_extract_string(v, '$.op') = 'd' THEN json_extract(v, '$.before')
+              ELSE json_extract(v, '$.after') END AS r
+  FROM raw_user_records
+),
+raw_user_accepted AS (
+  SELECT kafka_partition, kafka_offset, {_json_int('r', '$.user_id')} AS user_id,
+         json_extract_string(r, '$.full_name') AS full_name, json_extract_string(r, '$.email') AS email,
+         json_extract_string(r, '$.created_at') AS created_at, json_extract_string(r, '$.updated_at') AS updated_at,
+         op AS __op, {_json_int('v', '$.ts_ms')} AS __ts_ms, {_json_int('v', '$.source.ts_ms')} AS __source_ts_ms,
+         CASE WHEN op = 'd' THEN 'true' ELSE 'false' END AS __deleted
+  FROM raw_user_rows
+  WHERE v IS NOT NULL AND op IS NOT NULL AND json_type(r) = 'OBJECT'
+    AND {_json_int('r', '$.user_id')} IS NOT NULL AND {_json_int('v', '$.ts_ms')} IS NOT NULL
+    AND {_json_int('v', '$.source.ts_ms')} IS NOT NULL
+)"""
+
+INGEST_RAW_USER_TOPIC_SQL = ("WITH " + _RAW_USERS.strip() + ",\n"
+                             + USER_VERSIONS_CTE.strip().replace("FROM user_messages", "FROM raw_user_accepted")
+                             + "\nSELECT * FROM user_versions")
