@@ -546,3 +546,45 @@ raw_user_accepted AS (
 INGEST_RAW_USER_TOPIC_SQL = ("WITH " + _RAW_USERS.strip() + ",\n"
                              + USER_VERSIONS_CTE.strip().replace("FROM user_messages", "FROM raw_user_accepted")
                              + "\nSELECT * FROM user_versions")
+
+_EVENTS_TOPIC_NAME = "shopdocs.commerce.events"
+
+DEAD_LETTER_MESSAGES_SQL = f"""WITH {_RAW_USERS.strip()},
+user_rejects AS (
+  SELECT u.kafka_partition, u.kafka_offset,
+         CASE WHEN u.v IS NULL THEN 'value is not a JSON object'
+              WHEN u.op IS NULL THEN 'op is missing'
+              WHEN json_type(u.r) IS DISTINCT FROM 'OBJECT' THEN 'row to apply is missing or not an object'
+              WHEN {_json_int('u.r', '$.user_id')} IS NULL THEN 'user_id is not an integer'
+              WHEN {_json_int('u.v', '$.ts_ms')} IS NULL THEN 'ts_ms is not an integer'
+              WHEN {_json_int('u.v', '$.source.ts_ms')} IS NULL THEN 'source.ts_ms is not an integer' END AS reason
+  FROM raw_user_rows u
+),
+event_records AS (
+  SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset,
+         CASE WHEN json_valid(msg_value) AND json_type(msg_value) = 'OBJECT' THEN msg_value END AS v
+  FROM raw_messages WHERE topic = '{_EVENTS_TOPIC_NAME}' AND msg_value IS NOT NULL
+),
+event_rejects AS (
+  SELECT kafka_partition, kafka_offset,
+         CASE WHEN v IS NULL THEN 'value is not a JSON object'
+              WHEN json_type(v, '$.op') IS DISTINCT FROM 'VARCHAR' THEN 'op is missing'
+              WHEN {_json_int('v', '$.ts_ms')} IS NULL THEN 'ts_ms is not an integer'
+              WHEN {_json_int('v', '$.source.ts_ms')} IS NULL THEN 'source.ts_ms is not an integer'
+              WHEN json_type(v, '$.after') IS NOT NULL AND json_type(v, '$.after') <> 'NULL'
+                   AND NOT coalesce(json_type(v, '$.after') = 'VARCHAR'
+                                    AND json_valid(json_extract_string(v, '$.after'))
+                                    AND json_type(json_extract_string(v, '$.after')) = 'OBJECT', false)
+                THEN 'after is not a JSON object text' END AS reason
+  FROM event_records
+),
+rejects AS (
+  SELECT '{USERS_TOPIC_NAME}' AS topic, * FROM user_rejects WHERE reason IS NOT NULL
+  UNION ALL SELECT '{_EVENTS_TOPIC_NAME}', * FROM event_rejects WHERE reason IS NOT NULL
+),
+records AS (
+  SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) topic, kafka_partition, kafka_offset, kafka_timestamp,
+         msg_key, msg_value FROM raw_messages
+)
+SELECT r.topic, r.kafka_partition, r.kafka_offset, m.kafka_timestamp, m.msg_key, m.msg_value AS payload, r.reason
+FROM rejects r JOIN records m USING (topic, kafka_partition, kafka_offset)"""
