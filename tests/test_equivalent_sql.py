@@ -62,6 +62,7 @@ CASES = [
      equivalent_sql.SNAPSHOT_DOCUMENTS_AS_CHANGES_SQL),
     ("ingest_raw_user_topic", topics.ingest_raw_user_topic, equivalent_sql.INGEST_RAW_USER_TOPIC_SQL),
     ("dead_letter_messages", topics.dead_letter_messages, equivalent_sql.DEAD_LETTER_MESSAGES_SQL),
+    ("ingest_raw_event_topic", topics.ingest_raw_event_topic, equivalent_sql.INGEST_RAW_EVENT_TOPIC_SQL),
 ]
 
 

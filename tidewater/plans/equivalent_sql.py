@@ -468,7 +468,8 @@ def _doc_meta(key: str) -> str:
     return f"CASE WHEN {present} THEN {typed(nested)} ELSE {typed(flat)} END AS metadata_{key}"
 
 
-def _flatten_sql() -> str:
+def _flatten_sql(docs: str = "SELECT _id, CASE WHEN json_valid(doc) THEN doc END AS doc FROM event_documents",
+                 extra: tuple[str, ...] = ()) -> str:
     from tidewater.schemas import ALL_METADATA_KEYS
 
     date_t = "json_type(doc, '$.event_timestamp.\"$date\"')"
@@ -490,8 +491,8 @@ def _flatten_sql() -> str:
         text("event_type"),
         f"{ts} AS event_timestamp",
         *[_doc_meta(k) for k in ALL_METADATA_KEYS],
+        *extra,
     ]
-    docs = "SELECT _id, CASE WHEN json_valid(doc) THEN doc END AS doc FROM event_documents"
     return f"WITH docs AS ({docs})\nSELECT " + ",\n       ".join(cols) + "\nFROM docs"
 
 
@@ -588,3 +589,29 @@ records AS (
 )
 SELECT r.topic, r.kafka_partition, r.kafka_offset, m.kafka_timestamp, m.msg_key, m.msg_value AS payload, r.reason
 FROM rejects r JOIN records m USING (topic, kafka_partition, kafka_offset)"""
+
+
+_RAW_EVENT_DOCS = f"""SELECT coalesce(json_extract_string(json_extract_string(msg_key, '$.id'), '$."$oid"'),
+                json_extract_string(msg_key, '$.id')) AS _id,
+       json_extract_string(v, '$.after') AS doc, kafka_partition, kafka_offset,
+       json_extract_string(v, '$.op') AS op, {_json_int('v', '$.ts_ms')} AS ts_ms
+FROM (SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, msg_key,
+             CASE WHEN json_valid(msg_value) AND json_type(msg_value) = 'OBJECT' THEN msg_value END AS v
+      FROM raw_messages WHERE topic = '{_EVENTS_TOPIC_NAME}' AND msg_value IS NOT NULL) e
+WHERE v IS NOT NULL AND json_type(v, '$.op') = 'VARCHAR' AND {_json_int('v', '$.ts_ms')} IS NOT NULL
+  AND {_json_int('v', '$.source.ts_ms')} IS NOT NULL AND json_type(v, '$.after') = 'VARCHAR'
+  AND json_valid(json_extract_string(v, '$.after'))
+  AND json_type(json_extract_string(v, '$.after')) = 'OBJECT'"""
+
+INGEST_RAW_EVENT_TOPIC_SQL = f"""WITH flat AS ({_flatten_sql(_RAW_EVENT_DOCS, ("kafka_partition", "kafka_offset", "op", "ts_ms"))})
+SELECT coalesce(event_id, _id) AS event_id, user_id, coalesce(event_type, 'unknown') AS event_type,
+       coalesce(event_timestamp, {_EPOCH}) AS event_timestamp,
+       CAST(coalesce(event_timestamp, {_EPOCH}) AS DATE) AS event_date,
+       {_METADATA} AS metadata,
+       coalesce(metadata_device, '') AS device, coalesce(metadata_os, '') AS os,
+       coalesce(metadata_browser, '') AS browser, coalesce(metadata_page, '') AS page,
+       coalesce(metadata_product_id, '') AS product_id, coalesce(metadata_order_id, '') AS order_id,
+       {_op_name('op')} AS cdc_operation, {_ms('ts_ms')} AS cdc_timestamp, {_NOW} AS _ingested_at,
+       metadata_session_duration_minutes AS session_duration_minutes, metadata_first_visit AS first_visit,
+       kafka_partition AS _kafka_partition, kafka_offset AS _kafka_offset
+FROM flat WHERE user_id IS NOT NULL AND op <> 'd'"""
