@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import limit_batches, whole_text
+from tidewater.llm.common import in_slots, limit_batches, whole_text
 
 VERSION = b"WARC/1.1\r\n"
 VERSION_START = b"WARC/1."
@@ -38,14 +38,19 @@ def mark_revisits(pages: DataFrame, key: str, payload: str) -> DataFrame:
     """
     body = whole_text(payload).cast("binary")
     rows = pages.withColumns({"payload_sha1": F.sha1(body), "payload_bytes": F.octet_length(body).cast("long")})
+    same = ["payload_sha1", "payload_bytes"]
     kept = (
         rows.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES)
-        .groupBy("payload_sha1", "payload_bytes")
+        .groupBy(*same)
         .agg(F.max(key).alias("_kept"), F.count("*").alias("_n"))
         .where("_n > 1")
     )
+    # Only payloads that may have a copy are shuffled.
+    rows = in_slots(rows, same, kept, "_may_repeat")
     refers_to = F.when(~F.col("_kept").eqNullSafe(F.col(key)), F.col("_kept"))
-    return rows.join(kept, ["payload_sha1", "payload_bytes"], "left").withColumn("refers_to", refers_to).drop("_kept", "_n")
+    copies = rows.where("_may_repeat").join(kept, same, "left").withColumn("refers_to", refers_to)
+    single = rows.where("not _may_repeat").withColumn("refers_to", F.lit(None).cast(pages.schema[key].dataType))
+    return copies.drop("_kept", "_n", "_may_repeat").unionByName(single.drop("_may_repeat"))
 
 
 def _header(lines: dict[str, Column]) -> Column:
