@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import cache
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,11 @@ from tidewater.session import fresh_root
 # Size bound of the broadcast behind `mark_repeated`: at most this many longs.
 SLOTS = 1 << 20
 
+WHITE_SPACE = re.compile(r"[ \t-\r]")
+IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+# One random value per byte, for hashing words.
+BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 64, 256, np.uint64, endpoint=False)
+
 
 def limit_batches(spark: SparkSession, size: str = "16m") -> None:
     """Hand Python tasks at most `size` of rows at once, however long the texts are."""
@@ -57,28 +65,76 @@ def mark_repeated(rows: DataFrame, keys: list[str], flag: str) -> DataFrame:
     return in_slots(rows, keys, repeated, flag)
 
 
-def slices(texts: list[str], chars: int = 1 << 20, overlap: int = 0) -> Iterator[tuple[list[int], list[str]]]:
+def slices(
+    texts: list[str], chars: int = 1 << 20, overlap: int = 0, whole_words: bool = False
+) -> Iterator[tuple[list[int], list[str]]]:
     """Walk whole texts in slices of about `chars` characters.
 
     Yields the index of each piece's text and the pieces. A longer text is cut
-    into several pieces, each starting `overlap` characters before the end of
-    the previous one, so memory stays bounded and no n-gram is lost.
+    into several pieces, so memory stays bounded: each starts `overlap`
+    characters before the end of the previous one, which keeps n-grams whole,
+    or the cuts move to the next white space, which keeps words whole.
     """
     at: list[int] = []
     pieces: list[str] = []
     held = 0
     for i, text in enumerate(texts):
-        start = 0
-        while True:
-            piece = text if start == 0 and len(text) <= chars else text[start : start + chars]
+        start, end = 0, 0
+        while end < len(text) or end == 0:
+            end = min(start + chars, len(text))
+            if whole_words and end < len(text):
+                space = WHITE_SPACE.search(text, end)
+                end = space.start() if space else len(text)
             at.append(i)
-            pieces.append(piece)
-            held += len(piece)
+            pieces.append(text[start:end])
+            held += end - start
+            start = end - overlap
             if held >= chars:
                 yield at, pieces
                 at, pieces, held = [], [], 0
-            if start + chars >= len(text):
+            if not text:
                 break
-            start += chars - overlap
     if at:
         yield at, pieces
+
+
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd base modulo 2**64, and their inverses."""
+    base = 0x9E3779B97F4A7C15
+    ones = np.ones(size, np.uint64)
+    return tuple(np.cumprod(np.concatenate([ones[:1], ones[1:] * np.uint64(b)])) for b in (base, pow(base, -1, 1 << 64)))
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values evenly, one to one."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(29))
+
+
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash and the last three bytes of every word, and the words in each text.
+
+    Words are what ASCII white space separates, with A to Z in lower case.
+    """
+    hashes, endings, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)], np.zeros(len(texts), np.int64)
+    for at, pieces in slices(texts, 1 << 18, whole_words=True):
+        encoded = [piece.encode("utf-8", "surrogatepass").lower() for piece in pieces]
+        chars = np.frombuffer(b"\n".join([b"", *encoded, b""]), np.uint8)
+        space = IS_SPACE[chars]
+        edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+        starts, ends = edges[::2], edges[1::2]
+        powers, inverses = _powers(1 << len(chars).bit_length())
+        total = np.zeros(len(chars) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[chars] * powers[: len(chars)], out=total[1:])
+        hashes.append(mix((total[ends] - total[starts]) * inverses[starts]))
+        last = [np.where(ends - k >= starts, chars[ends - k], 0).astype(np.uint32) for k in (1, 2, 3)]
+        endings.append(last[0] | last[1] << np.uint32(8) | last[2] << np.uint32(16))
+        offsets = np.cumsum([0, *(len(piece) + 1 for piece in encoded)])
+        np.add.at(counts, at, np.diff(np.searchsorted(starts, offsets, side="right")))
+    return np.concatenate(hashes), np.concatenate(endings), counts
+
+
+def text_starts(counts: np.ndarray) -> np.ndarray:
+    """Where each text's items start, given how many each text has, and the end."""
+    return np.concatenate([[0], np.cumsum(counts)])

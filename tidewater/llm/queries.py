@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_duplicates, language, warc
+from tidewater.llm import exact_duplicates, language, quality, warc
 from tidewater.session import fresh_root, prepare
 
 
@@ -53,3 +53,17 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
             refers_to.alias("refers_to"),
         )
     )
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
+    """The quality classifier, learned from the labels outside a held-out third."""
+    labels = _table(spark, folder, "labels").select("doc_id", "quality").where(~held_out(3, 1))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return quality.train(docs.join(labels, "doc_id"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", held_out(3, 1).alias("held_out"))
+    scored = quality.score(docs, quality_model(spark, folder))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
