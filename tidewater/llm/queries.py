@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_duplicates, language, quality, warc
+from tidewater.llm import exact_duplicates, language, language_model, quality, warc
 from tidewater.session import fresh_root, prepare
 
 
@@ -67,3 +67,11 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", held_out(3, 1).alias("held_out"))
     scored = quality.score(docs, quality_model(spark, folder))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document under a model of the documents outside a held-out seventh."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    fold = held_out(7, 2)
+    model, counts = language_model.train(docs.where(~fold))
+    return language_model.score(docs, model, counts).withColumn("held_out", fold)
