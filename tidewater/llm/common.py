@@ -138,3 +138,27 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def text_starts(counts: np.ndarray) -> np.ndarray:
     """Where each text's items start, given how many each text has, and the end."""
     return np.concatenate([[0], np.cumsum(counts)])
+
+
+def shingle_hashes(texts: list[str], width: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of `width` words, in order, and the number of runs in each text.
+
+    Words are compared in lower case. A text of fewer words has one shingle,
+    of all its words; a text without words has none.
+    """
+    hashes, _, counts = word_hashes([text.lower() for text in texts])
+    missing = np.where(counts > 0, np.maximum(width - counts, 0), 0)
+    hashes = np.insert(hashes, np.repeat(text_starts(counts)[1:], missing), np.uint64(1))
+    counts = counts + missing
+    if not len(hashes):
+        return hashes, counts
+    total = np.zeros(len(hashes), np.uint64)
+    for k in range(width):
+        total[: len(hashes) - k] += hashes[k:] * np.uint64(2 * k + 3)
+    left = np.repeat(text_starts(counts)[1:], counts) - np.arange(len(hashes))
+    return mix(total[left >= width]), np.maximum(counts - width + 1, 0)
+
+
+def min_hash_values(number: int) -> np.ndarray:
+    """Odd multipliers that turn a shingle hash into `number` independent 32-bit orders."""
+    return np.random.default_rng(number).integers(0, 1 << 63, number, np.uint64) * np.uint64(2) + np.uint64(1)

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_duplicates, language, language_model, quality, warc
+from tidewater.llm import (
+    decontamination,
+    exact_duplicates,
+    language,
+    language_model,
+    near_duplicates,
+    quality,
+    warc,
+)
 from tidewater.session import fresh_root, prepare
 
 
@@ -75,3 +83,16 @@ def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     fold = held_out(7, 2)
     model, counts = language_model.train(docs.where(~fold))
     return language_model.score(docs, model, counts).withColumn("held_out", fold)
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document contains, with the share of it found there."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_items(docs, _table(spark, folder, "benchmark"))
+    return docs.select("doc_id", F.inline(found))
+
+
+def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near duplicates and number of links of every document."""
+    found = near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+    return found.drop("text_hash")
