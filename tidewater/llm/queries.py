@@ -10,6 +10,7 @@ from tidewater.llm import (
     exact_duplicates,
     language,
     language_model,
+    line_chunks,
     near_duplicates,
     quality,
     warc,
@@ -96,3 +97,9 @@ def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near duplicates and number of links of every document."""
     found = near_duplicates.near_duplicates(_table(spark, folder, "documents"))
     return found.drop("text_hash")
+
+
+def remove_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document has."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_chunks.remove_repeated_passages(docs)
