@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tidewater.llm import (
     language_model,
     line_chunks,
     near_duplicates,
+    pieces,
     quality,
     warc,
 )
@@ -103,3 +106,15 @@ def remove_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier document has."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return line_chunks.remove_repeated_passages(docs)
+
+
+def encode_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """SentencePiece numbers of every document, and whether decoding gives the text back.
+
+    `model_file` is by default the byte-pair model in the folder TOKENIZER_DIR names.
+    """
+    transducer = pieces.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = pieces.decode(pieces.encode(docs, transducer), transducer)
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return found.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), same.alias("round_trip"))
