@@ -23,9 +23,13 @@ from tidewater.llm.common import limit_batches, whole_text
 
 SPACE = "▁"
 # Parts of texts whose path is remembered, before the memory starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 600_000
 # No piece reaches over the border of these parts: a space begins a part, and line ends are bytes.
 PARTS = re.compile(rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+# Finer parts, which repeat more, for vocabularies without pieces of Latin letters and other characters.
+LATIN = "a-zA-Z\u00c0-\u02af\u1e00-\u1eff"
+FINE_PARTS = re.compile(rf"\n|{SPACE}*[{LATIN}]+|{SPACE}*[^{LATIN}{SPACE}\n]+|{SPACE}+")
+MIXED = re.compile(rf"[{LATIN}][^{LATIN}]|[^{LATIN}{SPACE}][{LATIN}]")
 
 
 class Transducer:
@@ -41,6 +45,7 @@ class Transducer:
         self.longest = max(map(len, self.number), default=1)
         self.rank = {text: rank for rank, (_, text, _) in enumerate(ordered) if len(text) > 1}
         self.halves: dict[str, tuple[str, str]] = {}
+        self.parts = PARTS if any(map(MIXED.search, self.number)) else FINE_PARTS
         self.weights: dict[tuple[str, str], float] = {}
         self.paths: dict[str, list[int]] = {}
         for text, rank in self.rank.items():
@@ -82,20 +87,23 @@ class Transducer:
 
     def shortest_path(self, part: str) -> list[int]:
         """Piece numbers along the path of least weight through `part`."""
-        best: list[tuple[float, int, str]] = [(0.0, 0, "")]
+        merged, weights, longest = self.halves, self.weights, self.longest
+        starts, last = [0], [""]
         for end in range(1, len(part) + 1):
-            found = (inf, end - 1, part[end - 1])
-            for start in range(max(0, end - self.longest), end):
+            for start in range(max(0, end - longest), end):
                 piece = part[start:end]
-                if (piece in self.halves or end - start == 1) and best[start][0] < inf:
-                    total = best[start][0] + (self.weight(best[start][2], piece) if start else 0.0)
-                    if total < found[0]:
-                        found = total, start, piece
-            best.append(found)
+                if piece in merged or start == end - 1:
+                    before = last[start]
+                    weight = weights.get((before, piece)) if start else 0.0
+                    # Weights are 0 or infinite, so the first finite path is the shortest.
+                    if (self.weight(before, piece) if weight is None else weight) == 0:
+                        break
+            starts.append(start)
+            last.append(piece)
         numbers: list[list[int]] = []
         end = len(part)
         while end:
-            _, start, piece = best[end]
+            start, piece = starts[end], last[end]
             known = self.number.get(piece)
             numbers.append([known] if known is not None else [self.bytes[x] for x in piece.encode("utf-8", "surrogatepass")])
             end = start
@@ -106,7 +114,7 @@ class Transducer:
         if not text:
             return []
         found: list[int] = []
-        for part in PARTS.findall(SPACE + text.replace(" ", SPACE)):
+        for part in self.parts.findall(SPACE + text.replace(" ", SPACE)):
             path = self.paths.get(part)
             if path is None:
                 if len(self.paths) >= REMEMBERED:
