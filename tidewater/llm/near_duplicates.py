@@ -173,7 +173,9 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("band", "key")).alias("bucket"))
         .select("bucket.*", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("size") / BLOCK_SHINGLES)).alias("blocks"))
     )
-    members = keys.drop("size").join(buckets, ["band", "key"])
+    buckets = stored(buckets, "near-duplicates")
+    keys = in_slots(keys.drop("size"), ["band", "key"], buckets, "meets").where("meets").drop("meets")
+    members = keys.join(buckets, ["band", "key"])
     block = F.pmod(F.xxhash64("text"), F.col("blocks"))
     members = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return members.select(
@@ -219,23 +221,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct("row", "doc_id", "text_hash", "size", "bands"))
     texts = sketched.where("digest is not null").groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies"))
     texts = stored(texts.select("digest", "copies", F.col("first.row").alias("text"), "first.*").drop("row"), "near-duplicates")
-    members = stored(_bucket_members(texts), "near-duplicates")
 
-    # The shingles are made again, for texts that meet another one.
-    meeting = members.select("text").distinct().join(texts.select("text", "copies", "doc_id", "text_hash"), "text")
-    asked = in_slots(rows, ["text_hash"], meeting, "asked").where("asked").drop("asked")
+    # The shingles are made again, only for texts that meet another one, and then sent to their buckets.
+    place = F.struct("band", "key", "low", "high", "side")
+    meeting = _bucket_members(texts).groupBy("text").agg(F.collect_list(place).alias("places"))
+    meeting = meeting.join(texts.select("text", "copies", "doc_id", "text_hash"), "text")
+    renamed = {"text": "number", "doc_id": "_doc_id", "text_hash": "_text_hash"}
+    meeting = stored(meeting.withColumnsRenamed(renamed), "near-duplicates")
+    asked = in_slots(rows, ["text_hash"], meeting.withColumnRenamed("_text_hash", "text_hash"), "asked").where("asked")
+    same = (F.col("text_hash") == F.col("_text_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc_id"))
+    asked = asked.join(meeting, same).select("number", "copies", F.to_json("places").alias("places"), "text")
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets, least = sketch(batch["text"].tolist())
             found = {"shingles": [x.tobytes() for x in sets], "least": [x.tobytes() for x in least]}
-            yield batch[["doc_id", "text_hash"]].assign(**found)
+            yield pd.DataFrame({"text": batch["number"], **batch[["copies", "places"]], **found})
 
-    shingles = asked.mapInPandas(shingled, f"doc_id {doc_id}, text_hash long, shingles binary, least binary")
-    same = shingles["text_hash"].eqNullSafe(meeting["text_hash"]) & shingles["doc_id"].eqNullSafe(meeting["doc_id"])
-    shingles = shingles.join(meeting, same).select("text", "copies", "shingles", "least")
+    shingles = asked.mapInPandas(shingled, "text long, copies long, places string, shingles binary, least binary")
+    places = F.from_json("places", "array<struct<band:int,key:long,low:long,high:long,side:int>>")
     compared = (
-        members.join(shingles, "text")
+        shingles.select("text", "copies", "shingles", "least", F.inline(places))
         .groupBy("band", "key", "low", "high")
         .applyInPandas(_compare_blocks(fewest_agreeing()), "text long, root long, links long")
     )
