@@ -74,16 +74,19 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
         return documents.join(keys, same, how).drop("_doc_id", "_text_hash")
 
-    # Byte comparison: chunks are grouped by their text, not by their hash.
-    held = in_slots(rows, ["text_hash"], chunks, "held").where("held").select(*DOCUMENT, "text").dropDuplicates(DOCUMENT)
+    # Byte comparison: a chunk goes only if all its bytes are those of the first one.
+    held = in_slots(rows, ["text_hash"], chunks, "held").where("held").select(*DOCUMENT, "text")
     size = F.col("end") - F.col("start") + 1
     content = F.array_join(F.slice(_lines("text"), F.col("start") + 1, size), "\n")
-    texts = matching(held, chunks, "inner").select(*DOCUMENT, "start", "end", "chunk_hash", content.alias("content"))
+    place = F.struct(*DOCUMENT, "start").alias("place")
+    texts = matching(held, chunks, "inner").select("chunk_hash", place, "end", content.alias("content"))
     texts = stored(texts, "chunk-texts")
-    place = F.struct("doc_id", "text_hash", "start")
-    first = texts.groupBy("chunk_hash", "content").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    gone = texts.join(first, ["chunk_hash", "content"]).where(~place.eqNullSafe(F.col("first")))
-    gone = stored(gone.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("gone")), "removed-lines")
+    firsts = texts.groupBy("chunk_hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = texts.join(firsts, "chunk_hash").where(F.col("place").eqNullSafe(F.col("first")))
+    firsts = firsts.select("chunk_hash", "first", F.col("content").alias("first_content"))
+    gone = texts.join(firsts, "chunk_hash").where(~F.col("place").eqNullSafe(F.col("first")) & (F.col("content") == F.col("first_content")))
+    gone = gone.groupBy("place.doc_id", "place.text_hash").agg(F.collect_set(F.struct("place.start", "end")).alias("gone"))
+    gone = stored(gone, "removed-lines")
 
     # Only documents that lose lines are shuffled.
     packed = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), F.struct("*").alias("doc"))
