@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions import (
@@ -63,3 +64,33 @@ def test_readable_size(spark):
     df = spark.createDataFrame([(0,), (1023,), (1536,), (1572864,), (5 * 1024**3,), (3 * 1024**4,)], "b bigint")
     assert [r[0] for r in df.select(readable_size(F.col("b"))).collect()] == [
         "0.00 B", "1023.00 B", "1.50 KiB", "1.50 MiB", "5.00 GiB", "3.00 TiB"]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_plain_numbers_keep_every_digit(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        values = {30.240000000000002: "30.240000000000002", 1e-11: "0.00000000001", 1e30: "1" + "0" * 30, 0.0: "0",
+                  -0.0: "0", -12.50: "-12.5", 100.0: "100", 1.25e7: "12500000", 123456789.125: "123456789.125"}
+        rows = spark.createDataFrame([(v,) for v in [*values, None]], "x double")
+        assert [r[0] for r in rows.select(plain_number(F.col("x"))).collect()] == [*values.values(), None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_epoch_seconds_of_any_length(spark):
+    rows = spark.createDataFrame([("1700000000",), ("1700000000000",), ("9" * 25,)], "s string")
+    parsed = rows.select(lenient_timestamp(F.col("s")).cast("long")).collect()
+    assert [r[0] for r in parsed] == [1700000000, 1700000000000, 0]
+
+
+def test_reject_budget_needs_a_share_of_the_block(spark):
+    from tidewater.sources.raw import QuarantineBudgetExceeded, check_budget
+
+    records = spark.range(10_000).select(
+        F.lit("t").alias("topic"), F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"),
+        F.when(F.col("id") % 50 == 0, "broken").alias("reason"))
+    check_budget(records, 100)
+    with pytest.raises(QuarantineBudgetExceeded):
+        check_budget(records.withColumn("reason", F.when(F.col("kafka_offset") % 9 == 0, "broken")), 100)

@@ -202,3 +202,23 @@ def test_raw_stream_skips_records_taken_by_earlier_batches(spark, tmp_path):
     assert read_layer(spark, root, "silver_users").count() == 1
     assert read_layer(spark, root, "silver_events").count() == 1
     assert read_layer(spark, root, "dead_letters").count() == 1
+
+
+def test_captures_and_streams_share_a_root(spark, data_dir, root):
+    """A raw capture and a first stream batch leave the rows of a flat capture in place."""
+    from tidewater.plans.ingest import build_layers, write_user_batch
+    from tidewater.plans.inputs import raw_messages, user_messages
+    from tidewater.plans.topics import ingest_raw_users
+    from tidewater.tables.store import read_layer
+
+    folder = f"{data_dir}/sf0.001"
+    count = lambda: read_layer(spark, root, "silver_users").count()
+    build_layers(spark, folder, root, events=False)
+    flat = count()
+    ingest_raw_users(raw_messages(spark, folder), root)
+    both = count()
+    assert both > flat > 0
+    write_user_batch(user_messages(spark, folder).limit(10), root, 0)
+    assert count() > both
+    build_layers(spark, folder, root, events=False)  # a retry replaces only its own rows
+    assert count() > both

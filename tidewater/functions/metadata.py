@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 
 from tidewater.schemas import METADATA_DOUBLE_KEYS, METADATA_INT_KEYS, METADATA_KEYS
 
-# Plain decimal rendering keeps ten fractional digits before trimming zeros.
-_DECIMAL = "decimal(38,10)"
-
 
 def plain_number(x: Column) -> Column:
-    """A double as plain decimal text: no exponent, no trailing zeros."""
-    dec = F.regexp_replace(x.try_cast(_DECIMAL).cast("string"), r"\.?0+$", "")
-    return F.when(x.isNull(), None).otherwise(F.coalesce(dec, x.cast("string")))
+    """A double as plain decimal text: all its digits, no exponent, no trailing zeros."""
+    text = F.abs(x).cast("string")  # like 12.5 or 1.25E-7
+    mantissa = F.regexp_extract(text, r"^([0-9]+\.[0-9]+)", 1)
+    exponent = F.coalesce(F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    point = F.instr(mantissa, ".") - 1 + exponent
+    whole = F.when(point <= 0, "0").otherwise(F.rpad(F.substring(digits, F.lit(1), point), point, F.lit("0")))
+    rest = F.when(point <= 0, F.concat(F.repeat(F.lit("0"), -point), digits)).otherwise(F.substring(digits, point + 1, F.length(digits)))
+    rest = F.regexp_replace(rest, "0+$", "")
+    plain = F.concat(F.when(x < 0, "-").otherwise(""), whole, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
+    return F.when(mantissa == "", x.cast("string")).otherwise(plain)
 
 
 def metadata_value(key: str, value: Column) -> Column:

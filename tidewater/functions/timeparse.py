@@ -20,7 +20,9 @@ def epoch() -> Column:
 
 # ISO-8601 date-time with a zone designator: 'Z' or +hh:mm / -hh:mm (also +hhmm).
 ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
-EPOCH_SECONDS = r"^\d{1,12}$"
+EPOCH_SECONDS = r"^\d+$"
+# The last second a timestamp can hold.
+LAST_SECOND = (2**63 - 1) // 1_000_000 - 1
 DAY_MONTH_YEAR = r"^\d{2}/\d{2}/\d{4}$"
 
 
@@ -31,9 +33,10 @@ def truncate_ms(ts: Column) -> Column:
 def lenient_timestamp(text: Column) -> Column:
     """Parse source time text; unparseable input gives 1970-01-01 00:00:00."""
     s = F.trim(text)
+    seconds = s.try_cast("bigint")
     parsed = (
         F.when(s.rlike(ISO_WITH_ZONE), F.try_to_timestamp(s))
-        .when(s.rlike(EPOCH_SECONDS), F.timestamp_seconds(s.cast("bigint")))
+        .when(s.rlike(EPOCH_SECONDS), F.when(seconds <= LAST_SECOND, F.timestamp_seconds(seconds)))
         .when(s.rlike(DAY_MONTH_YEAR), F.try_to_timestamp(s, F.lit("dd/MM/yyyy")))
     )
     return truncate_ms(F.coalesce(parsed, epoch()))

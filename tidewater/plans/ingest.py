@@ -17,6 +17,11 @@ from tidewater.session import fresh_root
 from tidewater.tables.store import read_layer, write_layer
 
 
+# Batch id of a whole capture loaded at once. Streams number their batches from 0
+# and must not replace what was loaded before them.
+CAPTURE_BATCH = -3
+
+
 def write_user_batch(messages: DataFrame, root: str, batch_id: int, now=None) -> None:
     """Write one batch of flat user messages to bronze_users and silver_users.
 
@@ -53,9 +58,9 @@ def build_layers(spark: SparkSession, folder: str, root: str, now=defaults.NOW,
                  users: bool = True, events: bool = True) -> str:
     """Batch-ingest a data folder's flat message tables into ``root``."""
     if users:
-        write_user_batch(user_messages(spark, folder), root, 0, now)
+        write_user_batch(user_messages(spark, folder), root, CAPTURE_BATCH, now)
     if events:
-        write_event_batch(event_messages(spark, folder), root, 0, now)
+        write_event_batch(event_messages(spark, folder), root, CAPTURE_BATCH, now)
     return root
 
 
