@@ -5,6 +5,7 @@ import pytest
 from builders import event_msg, events_df, seed_event_messages, seed_user_messages, users_df
 from tidewater.plans import daily
 from tidewater.plans.ingest import write_event_batch, write_user_batch
+from tidewater.tables import fs
 from tidewater.tables import maintenance
 from tidewater.tables.store import read_layer, write_layer
 
@@ -92,10 +93,12 @@ def test_compaction_keeps_rows_and_versions(spark, root):
     extra = seed_event_messages() + [dict(e, kafka_offset=100 + i) for i, e in enumerate(seed_event_messages()[:5])]
     build(spark, root, extra, batches=3)
     silver_before = sorted(tuple(r) for r in read_layer(spark, root, "silver_events").collect())
-    assert maintenance.compact_partitions(spark, root, "silver_events", last_committed_batch=1)
+    fs.move(spark, f"{root}/_finished/events-2", f"{root}/_unfinished")  # as while it is being written
+    assert maintenance.compact_partitions(spark, root, "silver_events")
     after = read_layer(spark, root, "silver_events", with_partitions=True)
     assert sorted(tuple(r) for r in after.drop("batch_id").collect()) == silver_before
-    assert {r.batch_id for r in after.select("batch_id").distinct().collect()} == {-1, 2}
+    batches = {r.batch_id for r in after.select("batch_id").distinct().collect()}
+    assert "events-2" in batches and "events-0" not in batches and len(batches) == 2
     assert maintenance.compact_partitions(spark, root, "silver_events")
     assert sorted(tuple(r) for r in read_layer(spark, root, "silver_events").collect()) == silver_before
     write_user_batch(users_df(spark, seed_user_messages()[10:]), root, 1, NOW)
@@ -110,7 +113,7 @@ def test_failed_compaction_leaves_table(spark, root, monkeypatch):
     real_move = maintenance.fs.move
 
     def failing_move(spark_, src, dst):
-        if "_compaction" in src:
+        if "_staging" in src:
             raise OSError("simulated failure while swapping")
         real_move(spark_, src, dst)
 

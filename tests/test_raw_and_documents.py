@@ -215,10 +215,9 @@ def test_captures_and_streams_share_a_root(spark, data_dir, root):
     count = lambda: read_layer(spark, root, "silver_users").count()
     build_layers(spark, folder, root, events=False)
     flat = count()
-    ingest_raw_users(raw_messages(spark, folder), root)
+    ingest_raw_users(raw_messages(spark, folder), root, "capture")
     both = count()
     assert both > flat > 0
     write_user_batch(user_messages(spark, folder).limit(10), root, 0)
-    assert count() > both
-    build_layers(spark, folder, root, events=False)  # a retry replaces only its own rows
-    assert count() > both
+    build_layers(spark, folder, root, events=False)
+    assert count() == both  # all of it was stored before

@@ -100,10 +100,48 @@ def test_compaction_of_committed_stream_batches(spark, tmp_path):
     rows = seed_event_messages()
     root = str(tmp_path / "root")
     source = stage(events_df(spark, rows), str(tmp_path / "src"), 3)
-    q = ingest.stream_events(spark, source, root, str(tmp_path / "ck"), NOW, 1)
-    q.awaitTermination()
-    done = ingest.last_committed_batch(q)
-    assert done is not None and done >= 0
+    ingest.stream_events(spark, source, root, str(tmp_path / "ck"), NOW, 1).awaitTermination()
     before = key_set(read_layer(spark, root, "silver_events"), ["_kafka_offset", "event_id"])
-    assert compact_partitions(spark, root, "silver_events", last_committed_batch=done)
+    assert compact_partitions(spark, root, "silver_events")
     assert key_set(read_layer(spark, root, "silver_events"), ["_kafka_offset", "event_id"]) == before
+
+
+def test_loads_and_streams_share_a_root(spark, tmp_path):
+    """Loads, two streams and a replay store every position once, whoever comes first."""
+    from tidewater.plans.ingest import write_event_batch
+
+    rows = seed_event_messages()
+    root = str(tmp_path / "root")
+    count = lambda layer: read_layer(spark, root, layer).count()
+    write_event_batch(events_df(spark, rows[:10]), root, "first", NOW)
+    assert count("bronze_events") == 10
+    source = stage(events_df(spark, rows[:25]), str(tmp_path / "src"), 2)
+    ingest.stream_events(spark, source, root, str(tmp_path / "ck1"), NOW, 1).awaitTermination()
+    assert count("bronze_events") == 25
+    other = stage(events_df(spark, rows), str(tmp_path / "src2"), 2)
+    ingest.stream_events(spark, other, root, str(tmp_path / "ck2"), NOW, 1).awaitTermination()
+    write_event_batch(events_df(spark, rows[:10]), root, "first", NOW)
+    write_event_batch(events_df(spark, rows), root, "second", NOW)
+    assert count("bronze_events") == count("silver_events") == 30
+    names = {r.batch_id.split("-")[1] for r in read_layer(spark, root, "silver_events", True).collect()}
+    assert names == {"first", "stream"}
+    queries = {r.batch_id[:50] for r in read_layer(spark, root, "silver_events", True).where("batch_id like '%stream%'").collect()}
+    assert len(queries) == 2
+
+
+def test_user_state_survives_a_failure_while_it_is_replaced(spark, root, monkeypatch):
+    versions = user_versions(bronze_users(users_df(spark, seed_user_messages()), NOW))
+    state.upsert_users(spark, versions, root)
+    before = key_set(state.read_current_users(spark, root), ["user_id", "_kafka_offset"])
+    change = user_versions(bronze_users(users_df(spark, [user_msg(90, 2, "u", "New Name", source_ms=1800000000000)]), NOW))
+
+    def lost(*args):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(state.fs, "move", lost)
+        with pytest.raises(OSError):
+            state.upsert_users(spark, change, root)
+    state.upsert_users(spark, change, root)
+    after = key_set(state.read_current_users(spark, root), ["user_id", "_kafka_offset"])
+    assert [u for u, _ in after] == [u for u, _ in before] and (2, 90) in after

@@ -134,31 +134,35 @@ def export_json(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").json(path)
 
 
-# ---- jobs over a data folder: ingest into a fresh root, then run the job ----
+# ---- jobs on stored layers: those of `root`, or else new ones filled from a data folder ----
 
 
-def _layers(spark: SparkSession, folder: str, label: str, now=defaults.NOW) -> str:
-    return build_layers(spark, folder, fresh_root(spark, label), now)
+def _layers(spark: SparkSession, folder: str, label: str, now=defaults.NOW, root: str | None = None) -> str:
+    """The stored layers of ``root``, or new ones filled from the data folder."""
+    return root or build_layers(spark, folder, fresh_root(spark, label), now)
 
 
-def refresh_activity_day(spark: SparkSession, folder: str, day=defaults.DAY, now=defaults.NOW) -> DataFrame:
+def refresh_activity_day(spark: SparkSession, folder: str, day=defaults.DAY, now=defaults.NOW,
+                         root: str | None = None) -> DataFrame:
     """Run the daily refresh for ``day`` and return that day's stored gold rows."""
-    root = _layers(spark, folder, "refresh", now)
+    root = _layers(spark, folder, "refresh", now, root)
     refresh_day(spark, root, day, now)
     return read_layer(spark, root, "gold_user_activity").where(
         F.col("activity_date") == F.lit(str(day)).cast("date"))
 
 
 def backfill_activity_range(spark: SparkSession, folder: str, start=defaults.RANGE_START,
-                            end=defaults.RANGE_END, now=defaults.NOW) -> DataFrame:
+                            end=defaults.RANGE_END, now=defaults.NOW,
+                            root: str | None = None) -> DataFrame:
     """Backfill an inclusive range of gold days and return the range's stored rows."""
-    root = _layers(spark, folder, "backfill", now)
+    root = _layers(spark, folder, "backfill", now, root)
     return backfill(spark, root, start, end, now)
 
 
-def replace_activity_day(spark: SparkSession, folder: str, day=defaults.DAY, now=defaults.NOW) -> DataFrame:
+def replace_activity_day(spark: SparkSession, folder: str, day=defaults.DAY, now=defaults.NOW,
+                         root: str | None = None) -> DataFrame:
     """Write gold for a range around ``day``, then replace ``day``; report the counts."""
-    root = _layers(spark, folder, "replace", now)
+    root = _layers(spark, folder, "replace", now, root)
     d = _date(day)
     backfill(spark, root, d - dt.timedelta(days=1), d + dt.timedelta(days=1), now)
     silver, users = stored_inputs(spark, root)
@@ -166,9 +170,10 @@ def replace_activity_day(spark: SparkSession, folder: str, day=defaults.DAY, now
     return replace_day(rows, root, d)
 
 
-def stage_and_publish_day(spark: SparkSession, folder: str, day=defaults.DAY, now=defaults.NOW) -> DataFrame:
+def stage_and_publish_day(spark: SparkSession, folder: str, day=defaults.DAY, now=defaults.NOW,
+                          root: str | None = None) -> DataFrame:
     """Stage a day's gold rows, check them and publish them when they pass."""
-    root = _layers(spark, folder, "stage", now)
+    root = _layers(spark, folder, "stage", now, root)
     return stage_and_publish(spark, root, day, now)
 
 
@@ -186,24 +191,27 @@ def profile_source_day(spark: SparkSession, folder: str, day=defaults.DAY) -> Da
                                       users_all_of(spark, folder), day)
 
 
-def gold_day_summary(spark: SparkSession, folder: str, day=defaults.DAY, now=defaults.NOW) -> DataFrame:
+def gold_day_summary(spark: SparkSession, folder: str, day=defaults.DAY, now=defaults.NOW,
+                     root: str | None = None) -> DataFrame:
     """Refresh ``day``, then summarise that day of the stored gold table."""
-    root = _layers(spark, folder, "summary", now)
+    root = _layers(spark, folder, "summary", now, root)
     refresh_day(spark, root, day, now)
     return quality.gold_day_summary(read_layer(spark, root, "gold_user_activity"), day)
 
 
-def reconcile_day(spark: SparkSession, folder: str, day=defaults.DAY, now=defaults.NOW) -> DataFrame:
+def reconcile_day(spark: SparkSession, folder: str, day=defaults.DAY, now=defaults.NOW,
+                  root: str | None = None) -> DataFrame:
     """Refresh ``day``, then compare its source events with its gold rows."""
-    root = _layers(spark, folder, "reconcile", now)
+    root = _layers(spark, folder, "reconcile", now, root)
     refresh_day(spark, root, day, now)
     silver, _ = stored_inputs(spark, root)
     return quality.reconcile_day(silver, read_layer(spark, root, "gold_user_activity"), day)
 
 
-def run_report(spark: SparkSession, folder: str, day=defaults.DAY, now=defaults.NOW) -> DataFrame:
+def run_report(spark: SparkSession, folder: str, day=defaults.DAY, now=defaults.NOW,
+               root: str | None = None) -> DataFrame:
     """Refresh ``day`` and return the audit row the run appended."""
-    root = _layers(spark, folder, "report", now)
+    root = _layers(spark, folder, "report", now, root)
     return refresh_day(spark, root, day, now)
 
 

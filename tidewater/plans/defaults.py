@@ -26,5 +26,6 @@ USER = 1
 TOP_N = 10
 # Delay after midnight at which the scheduled daily run starts.
 RUN_DELAY_HOURS = 2
-# Rejects allowed per ingest batch before the batch fails.
-MAX_REJECTS_PER_BATCH = 100
+# A raw ingest fails when one block of topic offsets has more rejects than both of these allow.
+MAX_REJECTS_PER_BLOCK = 100
+MAX_REJECTED_SHARE = 0.05

@@ -1,66 +1,72 @@
 """Ingest jobs: change messages into stored bronze and silver layers.
 
-The same per-batch functions run for a whole table in batch mode (batch 0)
-and for every micro-batch of a stream (see :mod:`tidewater.streaming`).
+The same per-batch functions run for a whole table in batch mode and for
+every micro-batch of a stream (see :mod:`tidewater.streaming`). Bronze is
+written first and silver is derived from what was stored, so nothing is kept
+on the executors in between.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators.bronze import bronze_events, bronze_users
 from tidewater.operators.silver import silver_events, user_versions
 from tidewater.plans import defaults
 from tidewater.plans.inputs import event_messages, user_messages
 from tidewater.session import fresh_root
-from tidewater.tables.store import read_layer, write_layer
+from tidewater.tables.batches import load_name, store_new_records
+from tidewater.tables.store import read_batch, read_layer, write_layer
 
 
-# Batch id of a whole capture loaded at once. Streams number their batches from 0
-# and must not replace what was loaded before them.
-CAPTURE_BATCH = -3
+def store_users(bronze: DataFrame, root: str, name: str) -> None:
+    """Write bronze user changes and the silver versions derived from them."""
+    write_layer(bronze, root, "bronze_users", name)
+    stored = read_batch(bronze.sparkSession, root, "bronze_users", name)
+    write_layer(user_versions(stored), root, "silver_users", name)
 
 
-def write_user_batch(messages: DataFrame, root: str, batch_id: int, now=None) -> None:
-    """Write one batch of flat user messages to bronze_users and silver_users.
+def store_events(bronze: DataFrame, root: str, name: str) -> None:
+    """Write bronze event changes and the silver events derived from them.
 
-    The batch is persisted once because it feeds two sinks; a retry with the
-    same ``batch_id`` overwrites exactly the partitions it wrote before.
+    Both tables are partitioned by the event's day, so the stored bronze files
+    are already grouped for silver, which needs no shuffle of its own.
     """
-    bronze = bronze_users(messages, now).persist()
-    try:
-        write_layer(bronze, root, "bronze_users", batch_id)
-        write_layer(user_versions(bronze), root, "silver_users", batch_id)
-    finally:
-        bronze.unpersist()
+    write_layer(bronze, root, "bronze_events", name)
+    stored = read_batch(bronze.sparkSession, root, "bronze_events", name)
+    write_layer(silver_events(stored), root, "silver_events", name, rebalance=False)
+
 
+def write_user_batch(messages: DataFrame, root: str, batch: int | str, now=None) -> None:
+    """Store the flat user messages that no earlier batch has stored."""
+    store_new_records(messages, root, "users", batch,
+                      lambda new, name: store_users(bronze_users(new, now), root, name))
 
-def write_event_batch(messages: DataFrame, root: str, batch_id: int, now=None) -> None:
-    """Write one batch of flat event messages to bronze_events and silver_events.
 
-    Both tables are partitioned by the event's day, so the persisted batch is
-    rebalanced on that day once (adaptive execution splits hot days) and
-    both writes reuse that partitioning instead of shuffling again.
+def write_event_batch(messages: DataFrame, root: str, batch: int | str, now=None,
+                      then: Callable[[str], None] | None = None) -> None:
+    """Store the flat event messages that no earlier batch has stored.
+
+    ``then`` gets the batch's stored name and runs before the batch counts as
+    finished, so it is repeated with the batch after a failure.
     """
-    bronze = (bronze_events(messages, now)
-              .withColumn("_day", F.to_date("event_timestamp"))
-              .hint("rebalance", "_day")
-              .persist())
-    try:
-        write_layer(bronze, root, "bronze_events", batch_id, rebalance=False)
-        write_layer(silver_events(bronze), root, "silver_events", batch_id, rebalance=False)
-    finally:
-        bronze.unpersist()
+    def write(new: DataFrame, name: str) -> None:
+        store_events(bronze_events(new, now), root, name)
+        if then:
+            then(name)
+
+    store_new_records(messages, root, "events", batch, write)
 
 
 def build_layers(spark: SparkSession, folder: str, root: str, now=defaults.NOW,
                  users: bool = True, events: bool = True) -> str:
-    """Batch-ingest a data folder's flat message tables into ``root``."""
+    """Load a data folder's flat message tables into ``root``; a repeated load adds only what is new."""
     if users:
-        write_user_batch(user_messages(spark, folder), root, CAPTURE_BATCH, now)
+        write_user_batch(user_messages(spark, folder), root, load_name(spark, root, "users", folder), now)
     if events:
-        write_event_batch(event_messages(spark, folder), root, CAPTURE_BATCH, now)
+        write_event_batch(event_messages(spark, folder), root, load_name(spark, root, "events", folder), now)
     return root
 
 

@@ -60,15 +60,18 @@ def compact_event_files(spark: SparkSession, folder: str, day: str | None = None
     root = fresh_root(spark, "compact-events")
     write_in_batches(spark, folder, root, users=False)
     part = f"event_date={day}" if day else None
-    compact_partitions(spark, root, "silver_events", part, last_committed_batch=SMALL_BATCHES - 1)
+    compact_partitions(spark, root, "silver_events", part)
     return read_layer(spark, root, "silver_events")
 
 
-def compact_user_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest users in several batches, compact silver users to one row per user."""
+def compact_user_versions(spark: SparkSession, folder: str, partition: str | None = None) -> DataFrame:
+    """Ingest users in several batches, compact silver users to one row per user.
+
+    With ``partition`` (such as ``batch_id=users-0``) only that one is compacted.
+    """
     root = fresh_root(spark, "compact-users")
     write_in_batches(spark, folder, root, events=False)
-    compact_partitions(spark, root, "silver_users", last_committed_batch=SMALL_BATCHES - 1)
+    compact_partitions(spark, root, "silver_users", partition)
     return read_layer(spark, root, "silver_users")
 
 

@@ -1,20 +1,11 @@
 """Structured Streaming ingest: change streams into bronze and silver.
 
 Each micro-batch runs the same bronze/silver builders as the batch jobs
-inside ``foreachBatch``. Exactly-once results on top of at-least-once
-delivery come from three rules:
-
-* source positions are committed to the checkpoint only after the batch's
-  write has finished (Structured Streaming commits after ``foreachBatch``);
-* every table is partitioned by ``batch_id`` and written with dynamic
-  partition overwrite, so a replayed batch replaces exactly its own output;
-* records already stored by an earlier batch (a re-read of the same topic
-  position) are dropped by an anti-join against a position index that is
-  partitioned by topic partition and offset block, so each batch reads only
-  the blocks its own offsets fall in.
-
-One checkpoint belongs to one table root: a new checkpoint restarts batch
-numbering, so it must not be pointed at a root written by another one.
+inside ``foreachBatch``. Results are exactly-once on top of at-least-once
+delivery: Structured Streaming commits a batch only after its write, and a
+batch that is delivered again is stored once (see
+:mod:`tidewater.tables.batches`). Several streams, each with a checkpoint of
+its own, and batch loads can write to one root.
 """
 
 from __future__ import annotations
@@ -22,96 +13,31 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.plans import defaults
 from tidewater.plans.ingest import write_event_batch, write_user_batch
+from tidewater.plans.topics import ingest_raw_topics
 from tidewater.sources.messages import read_event_messages, read_user_messages
-from tidewater.tables import fs
-from tidewater.tables.store import read_layer, table_path
+from tidewater.tables.batches import stream_name
 
 BatchFn = Callable[[DataFrame, int], None]
 
 
-# Offsets per block of the position index; a batch reads only the blocks
-# its offsets fall in.
-POSITION_BLOCK = 1_000_000
-POSITIONS_TABLE = "topic_positions"
-
-
-def _positions_path(root: str) -> str:
-    return f"{root.rstrip('/')}/{POSITIONS_TABLE}"
-
-
-def index_positions(stored: DataFrame, root: str, source: str, batch_id: int) -> None:
-    """Record the topic positions a batch stored, partitioned by source, topic partition and block.
-
-    Written with dynamic partition overwrite under the batch's id, so a
-    replayed batch replaces its own index entries.
-    """
-    positions = stored.where(F.col("_kafka_offset").isNotNull()).select(
-        F.lit(source).alias("source"),
-        F.col("_kafka_partition").alias("kafka_partition"),
-        F.floor(F.col("_kafka_offset") / POSITION_BLOCK).cast("bigint").alias("block"),
-        F.lit(batch_id).cast("int").alias("batch_id"),
-        F.col("_kafka_offset").alias("kafka_offset"),
-    )
-    (positions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source", "kafka_partition", "block", "batch_id").parquet(_positions_path(root)))
-
-
-def drop_stored_positions(batch: DataFrame, root: str, source: str, batch_id: int) -> DataFrame:
-    """Remove records whose topic position an earlier batch already stored.
-
-    Only the index blocks covering the batch's offset range in each topic
-    partition are read (partition pruning), so the lookup stays small however
-    long the stream has run.
-    """
-    spark = batch.sparkSession
-    path = _positions_path(root)
-    if not fs.exists(spark, path):
-        return batch
-    # One row per topic partition in the batch.
-    ranges = batch.groupBy("kafka_partition").agg(
-        F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi")).collect()
-    cond = None
-    for r in ranges:
-        if r["lo"] is None:
-            continue
-        c = ((F.col("kafka_partition") == r["kafka_partition"])
-             & F.col("block").between(r["lo"] // POSITION_BLOCK, r["hi"] // POSITION_BLOCK)
-             & F.col("kafka_offset").between(r["lo"], r["hi"]))
-        cond = c if cond is None else cond | c
-    if cond is None:
-        return batch
-    stored = (spark.read.option("basePath", path).parquet(path)
-              .where((F.col("source") == source) & (F.col("batch_id") != batch_id) & cond)
-              .select("kafka_partition", "kafka_offset"))
-    return batch.join(stored, ["kafka_partition", "kafka_offset"], "left_anti")
-
-
 def user_batch_writer(root: str, now=None) -> BatchFn:
     """``foreachBatch`` function writing user messages to bronze and silver."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_user_batch(drop_stored_positions(batch, root, "users", batch_id), root, batch_id, now)
-        index_positions(_stored(batch.sparkSession, root, "bronze_users", batch_id), root, "users", batch_id)
+        write_user_batch(batch, root, stream_name(batch.sparkSession, batch_id), now)
     return write
 
 
 def event_batch_writer(root: str, now=None) -> BatchFn:
     """``foreachBatch`` function writing event messages to bronze and silver."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_event_batch(drop_stored_positions(batch, root, "events", batch_id), root, batch_id, now)
-        index_positions(_stored(batch.sparkSession, root, "bronze_events", batch_id), root, "events", batch_id)
+        write_event_batch(batch, root, stream_name(batch.sparkSession, batch_id), now)
     return write
 
 
-def _stored(spark: SparkSession, root: str, layer: str, batch_id: int) -> DataFrame:
-    """Positions one batch stored in a bronze layer (its batch partitions only)."""
-    return (read_layer(spark, root, layer, with_partitions=True)
-            .where(F.col("batch_id") == batch_id).select("_kafka_partition", "_kafka_offset"))
-
-
 def start_stream(stream: DataFrame, batch_fn: BatchFn, checkpoint: str, available_now: bool = True,
                  name: str | None = None) -> StreamingQuery:
     """Run ``batch_fn`` on every micro-batch of ``stream`` with a checkpoint."""
@@ -138,29 +64,16 @@ def stream_events(spark: SparkSession, source: str, root: str, checkpoint: str,
     return start_stream(stream, batch_fn or event_batch_writer(root, now), checkpoint, available_now)
 
 
-def raw_batch_writer(root: str, now=None, max_rejects: int = 100) -> BatchFn:
+def raw_batch_writer(root: str, now=None, max_rejects: int = defaults.MAX_REJECTS_PER_BLOCK,
+                     max_share: float = defaults.MAX_REJECTED_SHARE) -> BatchFn:
     """``foreachBatch`` function for raw topic records of both data topics.
 
     Rejects are stored in ``dead_letters`` before a batch over its budget
-    fails; accepted records go to bronze and silver of their source. Records
-    an earlier batch already took (same topic position) are skipped through
-    the position index, rejects included.
+    fails; accepted records go to bronze and silver of their source.
     """
-    from tidewater.plans.topics import ingest_raw_events, ingest_raw_users
-    from tidewater.schemas import EVENTS_TOPIC, USERS_TOPIC
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for topic, ingest in ((USERS_TOPIC, ingest_raw_users), (EVENTS_TOPIC, ingest_raw_events)):
-                records = batch.where((F.col("topic") == topic) & F.col("msg_value").isNotNull())
-                fresh = drop_stored_positions(records, root, topic, batch_id)
-                ingest(fresh, root, batch_id, now, max_rejects)
-                index_positions(fresh.select(F.col("kafka_partition").alias("_kafka_partition"),
-                                             F.col("kafka_offset").alias("_kafka_offset")),
-                                root, topic, batch_id)
-        finally:
-            batch.unpersist()
+        name = stream_name(batch.sparkSession, batch_id)
+        ingest_raw_topics(batch, root, name, now, max_rejects, max_share)
     return write
 
 
@@ -168,14 +81,3 @@ def stream_raw_topics(stream: DataFrame, root: str, checkpoint: str, now=None,
                       available_now: bool = True) -> StreamingQuery:
     """Ingest a stream of raw topic records (from ``read_changes`` or files) into the layers."""
     return start_stream(stream, raw_batch_writer(root, now), checkpoint, available_now)
-
-
-def last_committed_batch(query: StreamingQuery) -> int | None:
-    """Id of the newest batch the running query has finished and committed.
-
-    Pass it to ``tables.maintenance.compact_partitions`` as
-    ``last_committed_batch`` so that a batch which may still be replayed is
-    never folded into the compacted batch.
-    """
-    progress = query.lastProgress
-    return None if not progress else int(progress["batchId"])

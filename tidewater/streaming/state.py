@@ -3,112 +3,99 @@
 ``current_users`` keeps the latest version of every user, delete markers
 included, in a table bucketed by user id. Each micro-batch reduces its own
 changes to one row per user, merges them with the stored rows of only the
-buckets it touches, and overwrites those buckets; an older change can never
-replace a newer stored version and a delete marker keeps a user deleted.
-
-Daily activity is maintained as per-day counts that each event batch
-recomputes for the event dates it touched, from stored silver events (late
-events update their own old day). User attributes are joined when the table
-is read, so a user change shows on every row of that user at once.
+buckets it touches, and writes them as a new generation of those buckets. The
+generations it replaces are set aside only after that write, and readers take
+the latest version per user over all that are there, so a failure at any point
+loses nothing. An older change can never replace a newer stored version and a
+delete marker keeps a user deleted.
+
+Daily activity is kept as additive counts per day, user and batch, which are
+summed when the table is read. User attributes are joined then too, so a user
+change shows on every row of that user at once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions import clock_column, to_millis
 from tidewater.operators.bronze import bronze_users
-from tidewater.operators.gold import activity_counts, with_user_context
+from tidewater.operators.gold import activity_counts, stamp, with_user_context
 from tidewater.operators.latest import latest_by_key, users_all
 from tidewater.operators.silver import user_versions
-from tidewater.schemas import GOLD_ACTIVITY_COLUMNS, USER_VERSION_COLUMNS
-from tidewater.session import checkpoint_root
-from tidewater.streaming.ingest import BatchFn, event_batch_writer
+from tidewater.plans.ingest import write_event_batch
+from tidewater.schemas import GOLD_ACTIVITY_COLUMNS, GOLD_COUNTED_TYPES, USER_VERSION_COLUMNS
+from tidewater.streaming.ingest import BatchFn
 from tidewater.tables import fs
-from tidewater.tables.store import layer_schema
+from tidewater.tables.batches import stream_name
+from tidewater.tables.store import layer_schema, read_batch, read_layer, write_layer
 
-# Buckets of the current-users state; a batch rewrites only the buckets it
-# touches, so more buckets mean smaller rewrites for small batches.
+# Buckets of a new current-users state. A batch rewrites only the buckets it
+# touches, so a large state wants more of them; the number is fixed per root.
 USER_BUCKETS = 64
 STATE_TABLE = "current_users_state"
-COUNTS_TABLE = "gold_activity_counts"
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
+def _stored_users(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    schema = layer_schema("silver_users")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path}/{folder}" for folder in folders]).select(*USER_VERSION_COLUMNS)
+
 
+def _latest(versions: DataFrame) -> DataFrame:
+    return latest_by_key(versions, ["user_id"], ["_version", "_kafka_offset"])
 
-def upsert_users(spark: SparkSession, batch_versions: DataFrame, root: str) -> None:
+
+def upsert_users(spark: SparkSession, batch_versions: DataFrame, root: str, buckets: int = USER_BUCKETS) -> None:
     """Merge one batch of user versions into the bucketed current-users state."""
     path = f"{root}/{STATE_TABLE}"
-    incoming = latest_by_key(batch_versions, ["user_id"], ["_version", "_kafka_offset"]).withColumn("bucket", _bucket())
-    if fs.exists(spark, path):
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-        merged = latest_by_key(stored.unionByName(incoming), ["user_id"], ["_version", "_kafka_offset"])
-    else:
-        merged = incoming
-    # The merged rows are materialized before their buckets are overwritten,
-    # since a Parquet path cannot be overwritten while it is being read.
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-
-
-def current_users_writer(root: str, now=None) -> BatchFn:
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+    incoming = _latest(batch_versions)
+    touched = [row[0] for row in incoming.select(bucket).distinct().collect()]
+    replaced = [f"bucket={b}/{g}" for b in touched for g in fs.list_dirs(spark, f"{path}/bucket={b}")]
+    merged = _latest(_stored_users(spark, path, replaced).unionByName(incoming))
+    generation = uuid.uuid4().hex[:12]
+    (merged.withColumn("bucket", bucket).withColumn("generation", F.lit(generation))
+     .write.mode("append").partitionBy("bucket", "generation").parquet(path))
+    for folder in replaced:
+        fs.move(spark, f"{path}/{folder}", f"{path}/_replaced/{folder}")
+
+
+def current_users_writer(root: str, now=None, buckets: int = USER_BUCKETS) -> BatchFn:
     """``foreachBatch`` function applying user changes to the current-users state."""
     def write(batch: DataFrame, batch_id: int) -> None:
         versions = user_versions(bronze_users(batch, now))
-        upsert_users(batch.sparkSession, versions, root)
+        upsert_users(batch.sparkSession, versions, root, buckets)
     return write
 
 
 def read_current_users(spark: SparkSession, root: str) -> DataFrame:
     """Live users of the maintained state (delete markers filtered out)."""
     path = f"{root}/{STATE_TABLE}"
-    if not fs.exists(spark, path):
-        return spark.createDataFrame([], layer_schema("silver_users"))
-    return spark.read.parquet(path).where(F.col("is_deleted") == 0).select(*USER_VERSION_COLUMNS)
-
-
-def refresh_counts(spark: SparkSession, root: str, dates: list, now=None) -> None:
-    """Recompute stored per-day activity counts of the given event dates."""
-    from tidewater.tables.store import read_layer
-
-    if not dates:
-        return
-    silver = read_layer(spark, root, "silver_events").where(F.col("event_date").isin(dates))
-    stamped = clock_column(now)
-    counts = activity_counts(silver).withColumn("_computed_at", stamped).withColumn("_version", to_millis(stamped))
-    checkpoint_root(spark)
-    counts = counts.checkpoint(eager=True)
-    (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("activity_date").parquet(f"{root}/{COUNTS_TABLE}"))
+    stored = _stored_users(spark, path, fs.matching_dirs(spark, path, "bucket=*/generation=*"))
+    return _latest(stored).where(F.col("is_deleted") == 0)
 
 
 def activity_event_writer(root: str, now=None) -> BatchFn:
-    """``foreachBatch`` function: store events, then refresh the days they touched."""
-    store = event_batch_writer(root, now)
-
+    """``foreachBatch`` function: store events and their activity counts."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            store(batch, batch_id)
-            days = (batch.where(F.col("user_id").isNotNull())
-                    .select(F.to_date(F.timestamp_millis(F.coalesce("event_timestamp", F.lit(0))))
-                            .alias("d")).distinct().collect())
-            refresh_counts(batch.sparkSession, root, [r["d"] for r in days], now)
-        finally:
-            batch.unpersist()
+        spark = batch.sparkSession
+
+        def count(name: str) -> None:
+            counts = activity_counts(read_batch(spark, root, "silver_events", name))
+            write_layer(stamp(counts, now), root, "gold_activity_counts", name)
+
+        write_event_batch(batch, root, stream_name(spark, batch_id), now, then=count)
     return write
 
 
 def read_activity(spark: SparkSession, root: str) -> DataFrame:
     """Maintained daily activity with the users' current attributes."""
-    from tidewater.tables.store import read_layer
-
-    counts = spark.read.parquet(f"{root}/{COUNTS_TABLE}")
+    counts = read_layer(spark, root, "gold_activity_counts").groupBy("activity_date", "user_id").agg(
+        *[F.sum(c).alias(c) for c in ("event_count", *[f"{t}_count" for t in GOLD_COUNTED_TYPES])],
+        *[F.max(c).alias(c) for c in ("last_event_timestamp", "_computed_at", "_version")])
     users = users_all(read_layer(spark, root, "silver_users"))
     return with_user_context(counts, users).select(*GOLD_ACTIVITY_COLUMNS)

@@ -1,8 +1,8 @@
 """Small file-system helpers over the session's Hadoop file system.
 
 Used only for what DataFrame writers cannot express: checking whether a
-table exists, listing partition folders, and swapping a rewritten partition
-into place. Nothing here deletes data; replaced folders are moved aside
+table exists, listing partition folders, marking a batch as finished, and
+swapping a rewritten partition into place. Replaced folders are moved aside
 under the table's ``_replaced`` area, which readers ignore.
 """
 
@@ -36,6 +36,22 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
+def matching_dirs(spark: SparkSession, base: str, pattern: str) -> list[str]:
+    """Folders below ``base`` that match a glob pattern, as paths relative to it."""
+    fs, p, jvm = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    root = fs.getFileStatus(p).getPath().toUri().getPath().rstrip("/")
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}/{pattern}"))
+    paths = [status.getPath().toUri().getPath() for status in found if status.isDirectory()]
+    return sorted(path[len(root) + 1:] for path in paths)
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, p, _ = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def move(spark: SparkSession, src: str, dst: str) -> None:
     """Rename ``src`` to ``dst``, creating the parent of ``dst``."""
     fs, s, jvm = _fs(spark, src)

@@ -2,7 +2,8 @@
 
 Every rewrite goes to a new folder first and is swapped in afterwards, so a
 failure leaves the table as it was. Replaced folders are moved aside under
-``<table>/_replaced/<run>/`` (ignored by readers) rather than deleted.
+``<table>/_replaced/<run>/``, which readers ignore. The library never deletes
+them; a lifecycle rule on that folder frees the storage.
 """
 
 from __future__ import annotations
@@ -15,12 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.operators.latest import users_all
+from tidewater.operators.latest import gold_activity_latest, users_all
 from tidewater.tables import fs
-from tidewater.tables.store import COMPACTED_BATCH, LAYERS, read_layer, table_path, write_layer
+from tidewater.tables.batches import finished_batches
+from tidewater.tables.store import LAYERS, read_folders, read_layer, table_path, write_layer
 
 log = logging.getLogger(__name__)
 
+# Start of the batch names that rewritten rows are stored under.
+REWRITTEN = "rewritten-"
+# Tables of which compaction keeps only the newest version of each key.
+NEWEST_ONLY = {"silver_users": users_all, "gold_user_activity": gold_activity_latest}
+
 REPLACE_RESULT = T.StructType([
     T.StructField("target_date", T.DateType()),
     T.StructField("rows_replaced", T.LongType()),
@@ -80,68 +87,54 @@ def replace_day(rows: DataFrame, root: str, day, name: str = "gold_user_activity
     return spark.createDataFrame([(day, replaced, written)], REPLACE_RESULT)
 
 
-def compact_partitions(spark: SparkSession, root: str, name: str, partition: str | None = None,
-                       last_committed_batch: int | None = None) -> bool:
-    """Merge a table's small files, one top-level partition or all of them.
+def stored_folders(spark: SparkSession, root: str, name: str, partition: str | None = None) -> list[str]:
+    """Innermost partition folders of a layer that may be rewritten now.
 
-    Versioned ``silver_users`` also drops superseded versions (keeping delete
-    markers, which must survive or an older change could revive a user);
-    append-only tables keep every row. Only batches up to
-    ``last_committed_batch`` are compacted, into the reserved batch ``-1``.
-    All chosen partitions are rewritten by one job into a staging folder,
-    checked, and then swapped in folder by folder. Returns whether compaction
-    succeeded; a failure is logged, not raised, and leaves the table as it was.
+    Folders of a batch that has not finished are left out: the batch may be
+    written again. ``partition`` limits the result to one ``column=value``.
     """
     layer = LAYERS[name]
+    levels = [f"{column}=*" for column in layer.partitions]
+    if partition:
+        levels[layer.partitions.index(partition.split("=", 1)[0])] = partition
+    folders = fs.matching_dirs(spark, table_path(root, name), "/".join(levels))
+    if "batch_id" not in layer.partitions:
+        return folders
+    finished = finished_batches(spark, root)
+    batches = ((folder, folder.rsplit("batch_id=", 1)[1]) for folder in folders)
+    return [folder for folder, batch in batches if batch in finished or batch.startswith(REWRITTEN)]
+
+
+def rewrite_folders(spark: SparkSession, root: str, name: str, rows: DataFrame, replaced: list[str],
+                    **write_options) -> None:
+    """Write ``rows`` to a staging folder, then swap them in for the ``replaced`` folders only."""
     run = uuid.uuid4().hex[:12]
     base = table_path(root, name)
-    moved: list[tuple[str, str]] = []
+    staging_root = f"{base}/_staging/{run}"
+    write_layer(rows, staging_root, name, f"{REWRITTEN}{run}", **write_options)
+    staged = table_path(staging_root, name)
+    new = fs.matching_dirs(spark, staged, "/".join(f"{column}=*" for column in LAYERS[name].partitions))
+    _swap_folders(spark, base, staged, replaced, new, run)
+
+
+def compact_partitions(spark: SparkSession, root: str, name: str, partition: str | None = None) -> bool:
+    """Merge a table's small files, one ``column=value`` partition or all of them.
+
+    Versioned ``silver_users`` also drops superseded versions (keeping delete
+    markers, which must survive or an older change could revive a user) and
+    gold drops superseded runs; append-only tables keep every row. Batches
+    that have not finished, or that land meanwhile, stay as they are. Returns
+    whether compaction succeeded; a failure is logged, not raised, and leaves
+    the table as it was.
+    """
     try:
-        top = layer.partitions[0] if layer.partitions and layer.partitions[0] != "batch_id" else None
-        if top is None and "batch_id" not in layer.partitions:
-            return True
-        targets = [partition] if partition else (fs.list_dirs(spark, base) if top else [None])
-        plan = []
-        for target in targets:
-            folder = f"{base}/{target}" if target else base
-            ids = sorted(int(d.split("=", 1)[1]) for d in fs.list_dirs(spark, folder) if d.startswith("batch_id="))
-            chosen = [i for i in ids if last_committed_batch is None or i <= last_committed_batch]
-            if chosen:
-                plan.append((target, chosen))
-        if not plan:
-            return True
-        df = read_layer(spark, root, name, with_partitions=True)
-        # Committed batches only; a single partition also filters on its value
-        # (both reach the scan as partition filters).
-        cond = F.lit(True) if last_committed_batch is None else F.col("batch_id") <= last_committed_batch
-        if partition:
-            key, value = partition.split("=", 1)
-            cond = cond & (F.col(key) == F.lit(value).cast(df.schema[key].dataType))
-        rows = df.where(cond).drop("batch_id")
-        if name == "silver_users":
-            rows = users_all(rows)
-        staging_root = f"{base}/_compaction/{run}"
-        write_layer(rows, staging_root, name, COMPACTED_BATCH)
-        expected = rows.count()
-        if read_layer(spark, staging_root, name).count() != expected:
-            raise RuntimeError(f"compaction of {name} wrote an unexpected row count")
-        staged = table_path(staging_root, name)
-        for target, chosen in plan:
-            prefix = f"{target}/" if target else ""
-            for i in chosen:
-                src = f"{base}/{prefix}batch_id={i}"
-                dst = f"{base}/_replaced/{run}/{prefix}batch_id={i}"
-                fs.move(spark, src, dst)
-                moved.append((src, dst))
-            src = f"{staged}/{prefix}batch_id={COMPACTED_BATCH}"
-            if fs.exists(spark, src):
-                fs.move(spark, src, f"{base}/{prefix}batch_id={COMPACTED_BATCH}")
-                moved.append((src, f"{base}/{prefix}batch_id={COMPACTED_BATCH}"))
+        folders = stored_folders(spark, root, name, partition)
+        if folders:
+            rows = read_folders(spark, root, name, folders)
+            rewrite_folders(spark, root, name, NEWEST_ONLY.get(name, lambda df: df)(rows), folders)
         return True
     except Exception:
-        log.exception("compaction of %s failed; restoring the table", name)
-        for src, dst in reversed(moved):
-            fs.move(spark, dst, src)
+        log.exception("compaction of %s failed; the table is as it was", name)
         return False
 
 
@@ -164,47 +157,26 @@ def keep_condition(column: str, days: int | None, years: int | None, as_of) -> F
 def apply_retention(spark: SparkSession, root: str, name: str, as_of) -> tuple[int, int]:
     """Expire rows of one layer as of a date; returns rows before and after.
 
-    Partitions whose rows all expired are set aside whole; a partition
-    holding both kinds is rewritten with its surviving rows and swapped in.
+    Folders of days or months whose rows all expired are set aside whole;
+    those holding both kinds are rewritten together with their surviving rows.
     """
     column, days, years = RETENTION[name]
-    layer = LAYERS[name]
-    df = read_layer(spark, root, name, with_partitions=True)
+    period = LAYERS[name].partitions[0]
     keep = keep_condition(column, days, years, as_of)
-    parts = [p for p in layer.partitions]
-    if not parts:
-        raise ValueError(f"{name} has no partitions to expire")
-    per_part = (df.groupBy(*parts)
-                .agg(F.count(F.lit(1)).alias("n"), F.count_if(keep).alias("kept")).collect())
-    before = sum(r["n"] for r in per_part)
-    after = sum(r["kept"] for r in per_part)
-    run = uuid.uuid4().hex[:12]
-
-    def folder(r) -> str:
-        return "/".join(f"{p}={r[p].isoformat() if hasattr(r[p], 'isoformat') else r[p]}" for p in parts)
-
-    boundary = [r for r in per_part if 0 < r["kept"] < r["n"]]
-    if boundary:
-        cond = None
-        for r in boundary:
-            c = None
-            for p in parts:
-                e = F.col(p) == F.lit(r[p])
-                c = e if c is None else c & e
-            cond = c if cond is None else cond | c
-        survivors = df.where(cond & keep)
-        staging_root = f"{table_path(root, name)}/_retention/{run}"
-        batch_col = "batch_id" in parts
-        if batch_col:
-            for (bid,) in {(r["batch_id"],) for r in boundary}:
-                write_layer(survivors.where(F.col("batch_id") == bid), staging_root, name, bid)
-        else:
-            write_layer(survivors, staging_root, name)
-    expired = [folder(r) for r in per_part if r["kept"] < r["n"]]
-    rewritten = [folder(r) for r in boundary]
-    staged = table_path(staging_root, name) if boundary else ""
-    _swap_folders(spark, table_path(root, name), staged, expired, rewritten, run)
-    return before, after
+    folders = stored_folders(spark, root, name)
+    # One row per day or month, however many batches each of them holds.
+    periods = (read_folders(spark, root, name, folders).groupBy(F.col(period).cast("string"))
+               .agg(F.count(F.lit(1)), F.count_if(keep)).collect())
+    expired, boundary = set(), set()
+    for value, rows, kept in periods:
+        if kept < rows:
+            (boundary if kept else expired).add(f"{period}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}")
+    gone = [folder for folder in folders if folder.split("/")[0] in expired]
+    mixed = [folder for folder in folders if folder.split("/")[0] in boundary]
+    if mixed:
+        rewrite_folders(spark, root, name, read_folders(spark, root, name, mixed).where(keep), mixed)
+    _swap_folders(spark, table_path(root, name), "", gone, [], uuid.uuid4().hex[:12])
+    return sum(rows for _, rows, _ in periods), sum(kept for _, _, kept in periods)
 
 
 # Target size of one laid-out file.
@@ -223,21 +195,18 @@ def cluster_for_lookup(spark: SparkSession, root: str, name: str = "silver_event
     lookup; ``product_id`` gets a Parquet bloom filter. The rewrite goes to a
     staging folder and is swapped in partition by partition.
     """
-    run = uuid.uuid4().hex[:12]
-    base = table_path(root, name)
-    df = read_layer(spark, root, name)
+    folders = stored_folders(spark, root, name)
+    if not folders:
+        return
     order = ["event_date", "user_id", "event_timestamp", "event_id"]
     # One range partition per target file, from the bytes the table holds now,
     # so each task's share stays bounded however large the table grows.
-    visible = sum(fs.total_bytes(spark, f"{base}/{d}") for d in fs.list_dirs(spark, base))
-    files = max(1, -(-visible // file_bytes))
-    laid_out = df.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    stored = sum(fs.total_bytes(spark, f"{table_path(root, name)}/{folder}") for folder in folders)
+    files = max(1, -(-stored // file_bytes))
+    laid_out = read_folders(spark, root, name, folders).repartitionByRange(files, *order).sortWithinPartitions(*order)
     options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in bloom_columns}
     options.update({f"parquet.bloom.filter.fpp#{c}": str(bloom_fpp) for c in bloom_columns})
-    staging_root = f"{base}/_layout/{run}"
-    write_layer(laid_out, staging_root, name, COMPACTED_BATCH, options=options, rebalance=False)
-    staged = table_path(staging_root, name)
-    _swap_folders(spark, base, staged, fs.list_dirs(spark, base), fs.list_dirs(spark, staged), run)
+    rewrite_folders(spark, root, name, laid_out, folders, options=options, rebalance=False)
 
 
 def _swap_folders(spark: SparkSession, base: str, staged: str, old_dirs, new_dirs, run: str) -> None:

@@ -11,7 +11,9 @@ Layout (one folder per table under the root):
   per day or per user; small next to the event layers)
 
 Appends overwrite partitions dynamically, so a retried batch with the same
-``batch_id`` replaces exactly its own output and nothing else. Before the
+``batch_id`` replaces exactly its own output and nothing else. The id names
+the writer as well as the batch (see :mod:`tidewater.tables.batches`), so any
+number of loads and streams can share one root. Before the
 write, rows are rebalanced on the partition columns (adaptive execution
 splits oversized values and merges small ones) and sorted within each task
 by the table's lookup key, so Parquet min/max statistics stay selective.
@@ -51,6 +53,9 @@ _SILVER_EVENT_DDL = (
     "session_duration_minutes int, first_visit int, _kafka_partition int, _kafka_offset bigint"
 )
 _GOLD_DDL = schemas.GOLD_ACTIVITY.simpleString()[len("struct<"):-1].replace(":", " ")
+_GOLD_TYPES = {f.name: f.dataType.simpleString() for f in schemas.GOLD_ACTIVITY}
+# Additive part of the gold rows: everything but the users' attributes.
+_COUNT_COLUMNS = tuple(c for c in schemas.GOLD_ACTIVITY_COLUMNS if not c.startswith("user_") or c == "user_id")
 
 LAYERS: dict[str, Layer] = {
     "bronze_users": Layer(
@@ -101,6 +106,10 @@ LAYERS: dict[str, Layer] = {
         ("source", "batch_id"), ("kafka_partition", "kafka_offset"),
         {"source": lambda: F.regexp_replace("topic", r"[^A-Za-z0-9]", "_")},
     ),
+    "gold_activity_counts": Layer(
+        _COUNT_COLUMNS, ", ".join(f"{c} {_GOLD_TYPES[c]}" for c in _COUNT_COLUMNS),
+        ("activity_date", "batch_id"), ("user_id",),
+    ),
     "run_audit": Layer(
         ("target_date", "run_at", "source_events", "source_users", "has_data", "rows_replaced",
          "rows_inserted", "gold_events", "gold_users", "validation_passed", "counts_match"),
@@ -110,15 +119,13 @@ LAYERS: dict[str, Layer] = {
     ),
 }
 
-COMPACTED_BATCH = -1
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
 def _partition_types(name: str) -> list[T.StructField]:
-    types = {"source_month": T.IntegerType(), "batch_id": T.IntegerType(), "event_day": T.DateType(),
+    types = {"source_month": T.IntegerType(), "batch_id": T.StringType(), "event_day": T.DateType(),
              "source": T.StringType()}
     layer = LAYERS[name]
     own = set(layer.columns)
@@ -133,14 +140,14 @@ def layer_schema(name: str, with_partitions: bool = False) -> T.StructType:
     return schema
 
 
-def _prepared(df: DataFrame, name: str, batch_id: int | None, rebalance: bool = True) -> DataFrame:
+def _prepared(df: DataFrame, name: str, batch_id: str | None, rebalance: bool = True) -> DataFrame:
     layer = LAYERS[name]
     cols: list[Column] = [F.col(c) for c in layer.columns]
     for p in layer.partitions:
         if p in layer.columns:
             continue
         if p == "batch_id":
-            cols.append(F.lit(0 if batch_id is None else batch_id).cast("int").alias("batch_id"))
+            cols.append(F.lit(batch_id or "0").alias("batch_id"))
         else:
             cols.append(layer.derived[p]().alias(p))
     out = df.select(*cols)
@@ -153,7 +160,7 @@ def _prepared(df: DataFrame, name: str, batch_id: int | None, rebalance: bool =
     return out.sortWithinPartitions(*order) if order else out
 
 
-def write_layer(df: DataFrame, root: str, name: str, batch_id: int | None = None,
+def write_layer(df: DataFrame, root: str, name: str, batch_id: str | None = None,
                 mode: str = "overwrite", options: dict | None = None, rebalance: bool = True) -> None:
     """Write rows to a layer, replacing only the partitions the rows fall into.
 
@@ -184,6 +191,26 @@ def read_layer(spark: SparkSession, root: str, name: str, with_partitions: bool
     return df.select(*cols)
 
 
+def read_folders(spark: SparkSession, root: str, name: str, folders: list[str]) -> DataFrame:
+    """Rows of chosen partition folders of a layer, with its partition columns.
+
+    Only these folders are listed, however many others the table has.
+    """
+    prepare(spark)
+    schema = layer_schema(name, with_partitions=True)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    base = table_path(root, name)
+    return spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{f}" for f in folders])
+
+
+def read_batch(spark: SparkSession, root: str, name: str, batch_id: str) -> DataFrame:
+    """What one batch stored in a layer."""
+    levels = ["*"] * (len(LAYERS[name].partitions) - 1) + [f"batch_id={batch_id}"]
+    folders = fs.matching_dirs(spark, table_path(root, name), "/".join(levels))
+    return read_folders(spark, root, name, folders).select(*LAYERS[name].columns)
+
+
 def replace_rows(df: DataFrame, root: str, name: str, keys: list[str]) -> None:
     """Replace the rows of a small, unpartitioned layer whose keys ``df`` holds.
 
