@@ -10,7 +10,7 @@ import pytest
 
 from tidewater.plans import activity, daily, equivalent_sql, events, ingest, inputs, maintenance, topics, users
 
-TABLES = ("user_messages", "event_messages", "raw_messages", "event_documents")
+TABLES = ("user_messages", "event_messages", "raw_messages", "event_documents", "user_rows")
 
 CASES = [
     ("gold_user_activity", activity.gold_user_activity, equivalent_sql.GOLD_USER_ACTIVITY_SQL),
@@ -63,6 +63,12 @@ CASES = [
     ("ingest_raw_user_topic", topics.ingest_raw_user_topic, equivalent_sql.INGEST_RAW_USER_TOPIC_SQL),
     ("dead_letter_messages", topics.dead_letter_messages, equivalent_sql.DEAD_LETTER_MESSAGES_SQL),
     ("ingest_raw_event_topic", topics.ingest_raw_event_topic, equivalent_sql.INGEST_RAW_EVENT_TOPIC_SQL),
+    ("user_sessions_by_day", events.user_sessions_by_day, equivalent_sql.USER_SESSIONS_BY_DAY_SQL),
+    ("funnel_by_day", events.funnel_by_day, equivalent_sql.FUNNEL_BY_DAY_SQL),
+    ("weekly_cohort_retention", events.weekly_cohort_retention, equivalent_sql.WEEKLY_COHORT_RETENTION_SQL),
+    ("attribute_purchases_to_campaigns", events.attribute_purchases_to_campaigns, equivalent_sql.ATTRIBUTE_PURCHASES_TO_CAMPAIGNS_SQL),
+    ("snapshot_users_as_changes", users.snapshot_users_as_changes, equivalent_sql.SNAPSHOT_USERS_AS_CHANGES_SQL),
+    ("reconcile_users_with_source", users.reconcile_users_with_source, equivalent_sql.RECONCILE_USERS_WITH_SOURCE_SQL),
 ]
 
 

@@ -89,7 +89,7 @@ def activity_metrics(silver: DataFrame, day) -> DataFrame:
     )
 
 
-def _purchase_total() -> Column:
+def purchase_total() -> Column:
     """Metadata ``total`` of a purchase as an exact decimal (0 for other rows)."""
     total = F.get_json_object("metadata", "$.total").try_cast("decimal(38,10)")
     return F.when(F.col("event_type") == "purchase", F.coalesce(total, F.lit(0).cast("decimal(38,10)")))
@@ -106,7 +106,7 @@ def gold_daily_metrics(silver: DataFrame, users: DataFrame, now=None) -> DataFra
         F.count(F.lit(1)).alias("total_events"),
         F.count_if(F.col("event_type") == "page_view").alias("total_page_views"),
         F.count_if(F.col("event_type") == "purchase").alias("total_purchases"),
-        F.sum(_purchase_total()).alias("_revenue"),
+        F.sum(purchase_total()).alias("_revenue"),
         F.avg(F.when(F.col("event_type") == "logout", F.col("session_duration_minutes"))).alias("_avg_session"),
     )
     created = users.groupBy(F.to_date("created_at").alias("metric_date")).agg(
@@ -135,7 +135,7 @@ def gold_user_lifetime(silver: DataFrame, users: DataFrame, now=None) -> DataFra
         F.max("event_date").alias("last_seen_date"),
         F.count(F.lit(1)).alias("total_lifetime_events"),
         F.count_if(F.col("event_type") == "purchase").alias("total_purchases"),
-        F.sum(_purchase_total()).alias("_revenue"),
+        F.sum(purchase_total()).alias("_revenue"),
         F.count_distinct("event_date").alias("days_active"),
     )
     active = users.select("user_id", F.when(F.col("is_deleted") == 1, 0).otherwise(1).alias("is_active"))

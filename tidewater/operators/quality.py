@@ -188,3 +188,17 @@ def table_freshness(layers: Mapping[str, DataFrame], as_of) -> DataFrame:
         out = row if out is None else out.unionByName(row)
     lag = F.floor((F.unix_micros(as_of_col) - F.unix_micros("latest")) / F.lit(1_000_000)).cast("bigint")
     return out.withColumn("lag_seconds", lag)
+
+
+def compare_users(source: DataFrame, lake: DataFrame) -> DataFrame:
+    """Users on one side only, or with a differing value; users who agree give no row."""
+    values = {"full_name": "name", "email": "email", "created_at": "created_at", "updated_at": "updated_at"}
+    sides = [df.select("user_id", F.struct(*values).alias(side)) for df, side in ((source, "source"), (lake, "lake"))]
+    joined = sides[0].join(sides[1], "user_id", "full")
+    both = F.col("source").isNotNull() & F.col("lake").isNotNull()
+    differs = {name: both & ~F.col(f"source.{c}").eqNullSafe(F.col(f"lake.{c}")) for c, name in values.items()}
+    finding = F.when(F.col("lake").isNull(), "missing_in_lake").when(F.col("source").isNull(), "missing_in_source")
+    return joined.select(
+        "user_id", finding.otherwise("different").alias("finding"),
+        *[condition.alias(f"{name}_differs") for name, condition in differs.items()],
+    ).where("finding != 'different' or name_differs or email_differs or created_at_differs or updated_at_differs")

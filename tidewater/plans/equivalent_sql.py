@@ -615,3 +615,94 @@ SELECT coalesce(event_id, _id) AS event_id, user_id, coalesce(event_type, 'unkno
        metadata_session_duration_minutes AS session_duration_minutes, metadata_first_visit AS first_visit,
        kafka_partition AS _kafka_partition, kafka_offset AS _kafka_offset
 FROM flat WHERE user_id IS NOT NULL AND op <> 'd'"""
+
+_LATEST_EVENTS = f"""{_EVENTS},
+latest AS (
+  SELECT * FROM silver_events
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY cdc_timestamp DESC, _kafka_offset DESC) = 1
+)"""
+
+USER_SESSIONS_BY_DAY_SQL = f"""WITH {_LATEST_EVENTS},
+marks AS (
+  SELECT user_id, event_timestamp AS happened, event_type, session_duration_minutes AS minutes,
+         lead(event_type) OVER w AS next_type, lag(event_type) OVER w AS last_type,
+         lead(event_timestamp) OVER w AS next_at, lead(session_duration_minutes) OVER w AS next_minutes,
+         row_number() OVER w AS position
+  FROM latest WHERE event_type IN ('login', 'logout') AND event_timestamp <> {_EPOCH}
+  WINDOW w AS (PARTITION BY user_id ORDER BY event_timestamp, event_type, event_id)
+)
+SELECT CAST(happened AS DATE) AS event_date, user_id,
+       row_number() OVER (PARTITION BY user_id, CAST(happened AS DATE) ORDER BY position) AS session_no,
+       CASE WHEN event_type = 'login' THEN happened END AS login_at,
+       CASE WHEN event_type = 'logout' THEN happened WHEN next_type = 'logout' THEN next_at END AS logout_at,
+       CASE WHEN event_type = 'logout' THEN minutes WHEN next_type = 'logout' THEN next_minutes END AS duration_minutes
+FROM marks WHERE event_type = 'login' OR last_type IS DISTINCT FROM 'login'"""
+
+FUNNEL_BY_DAY_SQL = f"""WITH {_EVENTS},
+carts AS (
+  SELECT DISTINCT c.event_date, c.user_id, c.event_timestamp FROM silver_events c
+  JOIN silver_events v ON v.event_date = c.event_date AND v.user_id = c.user_id
+   AND v.event_type = 'page_view' AND v.event_timestamp < c.event_timestamp
+  WHERE c.event_type = 'add_to_cart'
+),
+buyers AS (
+  SELECT DISTINCT p.event_date, p.user_id FROM silver_events p
+  JOIN carts c ON c.event_date = p.event_date AND c.user_id = p.user_id AND c.event_timestamp < p.event_timestamp
+  WHERE p.event_type = 'purchase'
+)
+SELECT event_date, count(DISTINCT user_id) FILTER (WHERE event_type = 'page_view') AS page_view_users,
+       (SELECT count(DISTINCT user_id) FROM carts c WHERE c.event_date = s.event_date) AS add_to_cart_users,
+       (SELECT count(*) FROM buyers b WHERE b.event_date = s.event_date) AS purchase_users
+FROM silver_events s GROUP BY event_date"""
+
+WEEKLY_COHORT_RETENTION_SQL = f"""WITH {_EVENTS},
+weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS week
+          FROM silver_events WHERE event_date <> DATE '1970-01-01'),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS active_users,
+       cohort_users, count(*) / cohort_users AS retention
+FROM weeks JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_users"""
+
+ATTRIBUTE_PURCHASES_TO_CAMPAIGNS_SQL = f"""WITH {_LATEST_EVENTS},
+contacts AS (SELECT user_id, event_timestamp, event_id, json_extract_string(metadata, '$.campaign') AS campaign
+             FROM latest WHERE json_extract_string(metadata, '$.campaign') <> ''),
+credited AS (
+  SELECT p.event_id, any_value(p.event_date) AS event_date, any_value(p.user_id) AS user_id,
+         any_value(p._total) AS total, max_by(c.campaign, (c.event_timestamp, c.event_id)) AS campaign
+  FROM latest p LEFT JOIN contacts c ON c.user_id = p.user_id AND c.event_timestamp <= p.event_timestamp
+  WHERE p.event_type = 'purchase' GROUP BY p.event_id
+)
+SELECT event_date, coalesce(campaign, '') AS campaign, count(*) AS purchases, count(DISTINCT user_id) AS buyers,
+       CAST(sum(coalesce(total, 0)) AS DOUBLE) AS revenue
+FROM credited GROUP BY 1, 2"""
+
+_EXPORT = f"""SELECT user_id, coalesce(full_name, '') AS full_name, coalesce(email, '') AS email,
+  coalesce(date_trunc('millisecond', created_at), {_EPOCH}) AS created_at,
+  coalesce(date_trunc('millisecond', updated_at), {_EPOCH}) AS updated_at FROM user_rows"""
+
+SNAPSHOT_USERS_AS_CHANGES_SQL = f"""WITH {_USERS},
+export AS ({_EXPORT}),
+versions AS (
+  SELECT * FROM users_all UNION ALL BY NAME
+  SELECT *, 0 AS is_deleted, 'SNAPSHOT' AS last_cdc_operation, TIMESTAMP '{defaults.SNAPSHOT_AT}' AS last_cdc_timestamp,
+         TIMESTAMP '{defaults.SNAPSHOT_AT}' AS source_timestamp, epoch_ms(TIMESTAMP '{defaults.SNAPSHOT_AT}') AS _version,
+         {_NOW} AS _updated_at, NULL AS _kafka_partition, NULL AS _kafka_offset FROM export
+)
+SELECT * FROM versions
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY _version DESC, _kafka_offset DESC NULLS LAST) = 1"""
+
+RECONCILE_USERS_WITH_SOURCE_SQL = f"""WITH export AS ({_EXPORT}),
+lake AS (SELECT * FROM ({USER_STATE_AS_OF_SQL.replace(defaults.AT, defaults.SNAPSHOT_AT)}) WHERE is_deleted = 0),
+compared AS (
+  SELECT coalesce(e.user_id, l.user_id) AS user_id,
+         CASE WHEN l.user_id IS NULL THEN 'missing_in_lake' WHEN e.user_id IS NULL THEN 'missing_in_source'
+              ELSE 'different' END AS finding,
+         coalesce(e.full_name <> l.full_name, false) AS name_differs,
+         coalesce(e.email <> l.email, false) AS email_differs,
+         coalesce(e.created_at <> l.created_at, false) AS created_at_differs,
+         coalesce(e.updated_at <> l.updated_at, false) AS updated_at_differs
+  FROM export e FULL JOIN lake l ON e.user_id = l.user_id
+)
+SELECT * FROM compared
+WHERE finding <> 'different' OR name_differs OR email_differs OR created_at_differs OR updated_at_differs"""

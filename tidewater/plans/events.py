@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import latest, listing, monitoring, quality
+from tidewater.operators import behaviour, latest, listing, monitoring, quality
 from tidewater.plans import defaults
 from tidewater.plans.inputs import bronze_events_of, bronze_users_of, raw_messages, silver_of, users_all_of
 
@@ -108,3 +108,23 @@ def topic_partition_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def product_daily_interest(spark: SparkSession, folder: str) -> DataFrame:
     """Per product and day: events, distinct users, views, clicks, carts and purchases."""
     return monitoring.product_daily_interest(silver_of(spark, folder))
+
+
+def user_sessions_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of every user and day, from login and logout events."""
+    return behaviour.user_sessions(events_latest_per_id(spark, folder))
+
+
+def funnel_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, users who viewed a page, added to the cart and purchased, in that order."""
+    return behaviour.purchase_funnel(silver_of(spark, folder, dedup=False))
+
+
+def weekly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users of each first week come back in every later week."""
+    return behaviour.cohort_retention(silver_of(spark, folder, dedup=False))
+
+
+def attribute_purchases_to_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, buyers and revenue per day and last campaign before the purchase."""
+    return behaviour.campaign_purchases(events_latest_per_id(spark, folder))

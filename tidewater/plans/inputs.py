@@ -17,6 +17,7 @@ from tidewater.operators.bronze import bronze_events, bronze_users
 from tidewater.operators.latest import users_all
 from tidewater.operators.silver import silver_events, user_versions
 from tidewater.plans import defaults
+from tidewater.session import prepare
 from tidewater.sources.messages import (
     read_event_documents,
     read_event_messages,
@@ -45,6 +46,11 @@ def event_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_event_documents(spark, table_path(folder, "event_documents"))
 
 
+def user_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Export of the source's users table."""
+    return prepare(spark).read.parquet(table_path(folder, "user_rows"))
+
+
 def bronze_users_of(spark: SparkSession, folder: str, now=defaults.NOW, dedup: bool = True) -> DataFrame:
     return bronze_users(user_messages(spark, folder), now, dedup)
 

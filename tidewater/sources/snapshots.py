@@ -7,12 +7,21 @@ with the same bronze and silver builders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.schemas import USER_MESSAGE
 
 
+def _zoned_text(users: DataFrame, column: str) -> Column:
+    """A time as messages carry it; text is passed through."""
+    if isinstance(users.schema[column].dataType, T.TimestampType):
+        utc = F.to_utc_timestamp(column, F.current_timezone())
+        return F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    return F.col(column).cast("string")
+
+
 def snapshot_user_rows(users: DataFrame, at) -> DataFrame:
     """A users-table export as snapshot (``r``) user messages taken at ``at``.
 
@@ -25,7 +34,7 @@ def snapshot_user_rows(users: DataFrame, at) -> DataFrame:
         F.lit(None).cast("int").alias("kafka_partition"), F.lit(None).cast("bigint").alias("kafka_offset"),
         F.lit(None).cast("timestamp").alias("kafka_timestamp"),
         F.col("user_id").cast("bigint").alias("user_id"), "full_name", "email",
-        F.col("created_at").cast("string").alias("created_at"), F.col("updated_at").cast("string").alias("updated_at"),
+        *[_zoned_text(users, c).alias(c) for c in ("created_at", "updated_at")],
         F.lit("r").alias("__op"), at_ms.alias("__ts_ms"), at_ms.alias("__source_ts_ms"),
         F.lit("false").alias("__deleted"),
     )

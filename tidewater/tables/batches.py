@@ -14,6 +14,7 @@ Batch loads and streams share one root under three rules:
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,6 +71,11 @@ def load_name(spark: SparkSession, root: str, source: str, origin: str) -> str:
     return f"{load}-{len(done)}"
 
 
+def snapshot_name(table: str, at) -> str:
+    """Batch for an export of a table, named by the instant it was taken at."""
+    return f"{table}-snapshot-{re.sub('[^0-9]', '', str(at))}"
+
+
 def stream_name(spark: SparkSession, batch_id: int) -> str:
     """Name of a micro-batch inside ``foreachBatch``: its query's lasting id and its number."""
     query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
