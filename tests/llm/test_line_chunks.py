@@ -43,5 +43,20 @@ def test_repeated_rows_are_cut_alike_and_repeats_within_a_text_go(spark):
     assert found == [(0, "own"), (1, f"{line}\nmiddle"), (2, ""), (2, "")]
 
 
+def test_more_repeated_lines_than_slots_take_no_short_line_away(spark, monkeypatch):
+    monkeypatch.setattr("tidewater.llm.common.SLOTS", 1)
+    passage = "\n".join(words(f"p{k}_", 15) for k in range(4))
+    rows = [(k, f"heading\n{words(f'a{k}_', 60)}\n\n{words(f'b{k}_', 60)}\n{passage}\n{words(f'c{k}_', 9)}", "") for k in range(9)]
+    found = cleaned(spark, rows)
+    assert found[0].text == rows[0][1]
+    assert all(found[k].text == rows[k][1].replace(f"\n{passage}", "") for k in range(1, 9))
+
+
+def test_short_lines_in_a_new_order_are_no_passage(spark):
+    lines = [words(f"s{k}_", 9) for k in range(11)]
+    rows = [(step, "\n".join(lines[k * step % 11] for k in range(11)), "") for step in range(1, 6)]
+    assert all(r.removed_lines == 0 for r in cleaned(spark, rows).values())
+
+
 def test_empty_table(spark):
     assert cleaned(spark, []) == {}

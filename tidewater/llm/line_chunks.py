@@ -1,16 +1,14 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines."""
+"""Removal of passages that repeat across documents, by chunks of lines that always occur together."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import in_slots, mark_repeated, stored, whole_text
+from tidewater.llm.common import in_slots, stored, whole_text
 
 # Repeated passages of fewer words stay: headings, greetings and the like.
 LEAST_WORDS = 50
-# On average a chunk ends after so many lines, wherever a passage begins.
-CHUNK_LINES = 4
 DOCUMENT = ["doc_id", "text_hash"]
 
 
@@ -19,38 +17,47 @@ def _lines(text: Column | str) -> Column:
 
 
 def repeated_chunks(rows: DataFrame) -> DataFrame:
-    """Chunks that probably occur more than once: doc_id, text_hash, start, end, chunk_hash.
-
-    Only lines that occur more than once can be in a repeated chunk. A chunk
-    ends where a line or a pair of lines occurs once, around lines long enough
-    to be a passage of their own, and where the rolling hash of two lines says
-    so. All of this depends on the lines alone, so a passage is cut alike in
-    every document. Chunks in passages of fewer than LEAST_WORDS are left out.
+    """Chunks of lines that occur more than once: doc_id, text_hash, start, end, words, passage, chunk_hash.
+
+    A chunk ends between two lines unless each is the other's only neighbour on
+    that side wherever it occurs; the start and the end of a text count as
+    neighbours. So a line is in the same chunk in every document, and its first
+    line stands for the chunk. Neighbouring chunks that also follow each other
+    elsewhere form a passage. Chunks in passages of fewer than LEAST_WORDS are
+    left out.
     """
     spaces = lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit("")))
     parts = F.transform(_lines("text"), lambda x: F.struct(F.xxhash64(x).alias("line"), (spaces(x) + 1).alias("words")))
-    lines = stored(rows.select(*DOCUMENT, F.posexplode(parts).alias("at", "part")).select(*DOCUMENT, "at", "part.*"), "lines")
-    lines = mark_repeated(lines, ["line"], "repeats").where("repeats").dropDuplicates([*DOCUMENT, "at"])
-
+    texts = stored(rows.select(*DOCUMENT, parts.alias("parts")), "lines")
+    edge, hashes = F.array(F.lit(0).cast("long")), F.col("parts.line")
+    before = F.concat(edge, hashes)
+    after = F.concat(F.slice(hashes, F.lit(2), F.size("parts")), edge)
+    around = texts.select(*DOCUMENT, F.posexplode(F.arrays_zip(hashes.alias("line"), before.alias("before"), after.alias("after"))))
+    around = around.where("col.line is not null").select("col.*", F.xxhash64(*DOCUMENT, "pos").alias("place"))
+    single = lambda name: F.min(name) == F.max(name)
+    repeated = around.groupBy("line").agg(*[single(c).alias(f"one_{c}") for c in ("before", "after", "place")])
+    repeated = repeated.where("not one_place").drop("one_place")
+
+    lines = texts.select(*DOCUMENT, F.posexplode("parts").alias("at", "part")).select(*DOCUMENT, "at", "part.*")
+    lines = lines.join(repeated, "line").repartition(*DOCUMENT).dropDuplicates([*DOCUMENT, "at"])
     along = Window.partitionBy(*DOCUMENT).orderBy("at")
-    follows = F.lag("at").over(along) == F.col("at") - 1
-    pair = F.when(follows, F.xxhash64(F.lag("line").over(along), "line"))
-    lines = lines.withColumns({"pair": pair, "long": F.col("words") >= LEAST_WORDS})
-    lines = lines.withColumn("cut", F.col("long") | F.lag("long", 1, False).over(along)).drop("long")
-    lines = mark_repeated(stored(lines, "lines"), ["pair"], "pair_repeats")
-    cut = F.col("pair").isNull() | ~F.col("pair_repeats") | F.col("cut") | (F.pmod("pair", F.lit(CHUNK_LINES)) == 0)
-    lines = lines.withColumn("chunk", F.sum(cut.cast("int")).over(along))
-    content = F.transform(F.array_sort(F.collect_list(F.struct("at", "line"))), lambda x: x["line"])
+    joined = F.col("one_before") & F.lag("one_after", 1, False).over(along) & (F.lag("at").over(along) == F.col("at") - 1)
+    lines = lines.withColumn("begins", ~F.coalesce(joined, F.lit(False)))
+    lines = lines.withColumn("chunk", F.sum(F.col("begins").cast("int")).over(along))
     chunks = lines.groupBy(*DOCUMENT, "chunk").agg(
-        F.min("at").alias("start"), F.max("at").alias("end"), F.sum("words").alias("words"), F.xxhash64(content).alias("chunk_hash")
+        F.min("at").alias("start"), F.max("at").alias("end"), F.sum("words").alias("words"), F.min_by("line", "at").alias("chunk_hash")
     )
-    chunks = mark_repeated(stored(chunks, "chunks"), ["chunk_hash"], "repeats").where("repeats")
 
     along = Window.partitionBy(*DOCUMENT).orderBy("start")
-    begins = F.coalesce(F.lag("end").over(along) != F.col("start") - 1, F.lit(True))
-    chunks = chunks.withColumn("passage", F.sum(begins.cast("int")).over(along))
-    words = F.sum("words").over(Window.partitionBy(*DOCUMENT, "passage"))
-    return chunks.withColumn("words", words).where(F.col("words") >= LEAST_WORDS).select(*DOCUMENT, "start", "end", "chunk_hash")
+    follows = F.lag("end").over(along) == F.col("start") - 1
+    # A chunk that follows no other gets a value of its own, which no other chunk shares.
+    pair = F.when(follows, F.xxhash64(F.lag("chunk_hash").over(along), "chunk_hash")).otherwise(F.xxhash64(*DOCUMENT, "start"))
+    chunks = stored(chunks.withColumn("pair", pair).drop("chunk"), "chunks")
+    pairs = chunks.groupBy("pair").count().where("count > 1")
+    chunks = chunks.join(pairs, "pair", "left").withColumn("passage", F.sum(F.col("count").isNull().cast("int")).over(along))
+    total = F.sum("words").over(Window.partitionBy(*DOCUMENT, "passage"))
+    chunks = chunks.withColumn("total", total).where(F.col("total") >= LEAST_WORDS)
+    return chunks.select(*DOCUMENT, "start", "end", "words", "passage", "chunk_hash")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -63,7 +70,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     when all their bytes are. A document may be left with an empty text.
 
     Null and empty texts stay as they are. Rows that repeat both id and text
-    are one document: they are cut alike.
+    are one document: they are cut alike. Lines go only in runs of at least
+    LEAST_WORDS, so a first occurrence keeps the blank lines it repeats.
     """
     docs = docs.drop("removed_lines")
     rows = docs.select("doc_id", whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
@@ -79,13 +87,18 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     size = F.col("end") - F.col("start") + 1
     content = F.array_join(F.slice(_lines("text"), F.col("start") + 1, size), "\n")
     place = F.struct(*DOCUMENT, "start").alias("place")
-    texts = matching(held, chunks, "inner").select("chunk_hash", place, "end", content.alias("content"))
+    texts = matching(held, chunks, "inner").select("chunk_hash", place, "end", "words", "passage", content.alias("content"))
     texts = stored(texts, "chunk-texts")
     firsts = texts.groupBy("chunk_hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     firsts = texts.join(firsts, "chunk_hash").where(F.col("place").eqNullSafe(F.col("first")))
     firsts = firsts.select("chunk_hash", "first", F.col("content").alias("first_content"))
     gone = texts.join(firsts, "chunk_hash").where(~F.col("place").eqNullSafe(F.col("first")) & (F.col("content") == F.col("first_content")))
-    gone = gone.groupBy("place.doc_id", "place.text_hash").agg(F.collect_set(F.struct("place.start", "end")).alias("gone"))
+    gone = gone.select("place.*", "end", "words", "passage").distinct()
+    along = Window.partitionBy(*DOCUMENT, "passage").orderBy("start")
+    begins = F.coalesce(F.lag("end").over(along) != F.col("start") - 1, F.lit(True))
+    gone = gone.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(along))
+    gone = gone.withColumn("total", F.sum("words").over(Window.partitionBy(*DOCUMENT, "passage", "run")))
+    gone = gone.where(F.col("total") >= LEAST_WORDS).groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("gone"))
     gone = stored(gone, "removed-lines")
 
     # Only documents that lose lines are shuffled.
