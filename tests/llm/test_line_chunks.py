@@ -43,6 +43,15 @@ def test_repeated_rows_are_cut_alike_and_repeats_within_a_text_go(spark):
     assert found == [(0, "own"), (1, f"{line}\nmiddle"), (2, ""), (2, "")]
 
 
+def test_a_passage_goes_whole_from_documents_that_have_copies(spark):
+    passage = "\n".join(words(f"p{k}_", 12) for k in range(6))
+    own = [words(f"own{k}_", 30) for k in range(12)]
+    rows = [(10 * k + copy, f"{own[k]}\n{passage}\n{own[k]} end", "") for k in range(12) for copy in range(2)]
+    found = cleaned(spark, rows)
+    assert found[0].text == rows[0][1]
+    assert all(found[10 * k].text == f"{own[k]}\n{own[k]} end" for k in range(1, 12))
+
+
 def test_more_repeated_lines_than_slots_take_no_short_line_away(spark, monkeypatch):
     monkeypatch.setattr("tidewater.llm.common.SLOTS", 1)
     passage = "\n".join(words(f"p{k}_", 15) for k in range(4))
