@@ -43,6 +43,18 @@ def test_resumes_behind_damage_and_reports_the_gap():
     assert good(rows) == ["0", "2"] and sum(r["length"] for r in rows if r["problem"]) == len(broken)
 
 
+def test_damaged_start_of_a_plain_archive_with_gzipped_payloads():
+    # The first 5,000 bytes are damaged on purpose.
+    payloads = [b"x" * 6000, gzip.compress(b"page"), gzip.compress(b""), b"last"]
+    records = [record(n, payload) for n, payload in enumerate(payloads)]
+    rows = list(warc.salvage(b"\0" * 5000 + b"".join(records)[5000:]))
+    assert good(rows) == list("123") and [(r["offset"], r["length"]) for r in rows if r["problem"]] == [(0, len(records[0]))]
+    # Here the damage is in the headers of records with gzipped payloads.
+    damaged = [x.replace(b"WARC/1.1", b"\0" * 8) for x in records[1:3]]
+    rows = list(warc.salvage(b"".join(damaged) + records[3] + gzip.compress(records[0])))
+    assert good(rows) == ["3", "0"] and rows[0]["length"] == len(b"".join(damaged))
+
+
 def test_cut_off_end_and_junk_only():
     whole = record(0, b"payload")
     rows = list(warc.salvage(whole + whole[:-9]))

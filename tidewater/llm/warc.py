@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -15,6 +16,7 @@ from tidewater.llm.common import in_slots, limit_batches, whole_text
 VERSION = b"WARC/1.1\r\n"
 VERSION_START = b"WARC/1."
 GZIP_START = b"\x1f\x8b\x08"
+RECORD_START = re.compile(re.escape(VERSION_START) + b"|" + re.escape(GZIP_START))
 BLANK = b"\r\n\r\n"
 # Smaller payloads are stored each time: a revisit record would hardly be shorter.
 LEAST_REVISIT_BYTES = 1000
@@ -157,29 +159,30 @@ def salvage(data: bytes) -> Iterator[dict]:
     """All good records of an archive, and the byte gaps between them.
 
     A record that fails its checks is given up, and reading goes on at the next
-    version line or gzip member that holds a good record. The bytes passed over
+    version line or gzip member that holds a good record, whichever comes first:
+    plain records may hold gzipped payloads. The bytes passed over
     come out as one row with `problem` set. Offsets are those of the archive
     file; records in one gzip member share its offset and length.
     """
-    packed = data.startswith(GZIP_START) or (VERSION_START not in data[:4096] and GZIP_START in data)
-    mark = GZIP_START if packed else VERSION_START
     at, gap, problem = 0, 0, ""
     while at < len(data):
         found: list[dict] = []
         try:
-            if packed:
+            if data.startswith(GZIP_START, at):
                 content, end = unpack_member(data, at)
                 inner = list(salvage(content)) if content else []
                 if inner and all(x["problem"] for x in inner):
                     raise ValueError(inner[0]["problem"])
+                if not inner and gap < at:
+                    raise ValueError("gzip member is empty")
                 found = [x | {"offset": at, "length": end - at} for x in inner]
             else:
                 record, end = parse_record(data, at)
                 found = [record | {"offset": at, "length": end - at, "problem": None}]
         except ValueError as error:
             problem = problem or str(error)
-            following = data.find(mark, at + 1)
-            at = following if following >= 0 else len(data)
+            following = RECORD_START.search(data, at + 1)
+            at = following.start() if following else len(data)
             continue
         if gap < at:
             yield {"offset": gap, "length": at - gap, "problem": problem}
