@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
+    byte_pairs,
     decontamination,
     exact_duplicates,
     language,
@@ -118,3 +119,20 @@ def encode_pieces(spark: SparkSession, folder: str, model_file: str | None = Non
     found = pieces.decode(pieces.encode(docs, transducer), transducer)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return found.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), same.alias("round_trip"))
+
+
+def encode_byte_pairs(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """Digests of the byte-pair tokens of every document and of the text they decode to.
+
+    `rank_file` is by default the English vocabulary in the folder TOKENIZER_DIR names.
+    """
+    vocabulary = byte_pairs.load(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = byte_pairs.decode(byte_pairs.encode(docs, vocabulary).drop("text"), vocabulary)
+    numbers = F.concat_ws(" ", F.col("tokens").cast("array<string>"))
+    return found.select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(numbers.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
