@@ -65,6 +65,7 @@ def test_columns(spark, vocabulary):
     frame = byte_pairs.encode(spark.createDataFrame(rows, "doc_id long, text string, tokens string"), vocabulary)
     found = byte_pairs.decode(frame, vocabulary).collect()
     assert [bytes(r.decoded).decode() for r in found] == [text or "" for _, text, _ in rows]
+    assert byte_pairs.encode(frame, vocabulary, decoded=True).collect() == found
     assert byte_pairs.encode(frame.limit(0), vocabulary).collect() == []
 
 

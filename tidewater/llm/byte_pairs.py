@@ -11,6 +11,7 @@ the parts of the split pattern in the same way, half by half.
 from __future__ import annotations
 
 import base64
+import sys
 
 import numpy as np
 import pandas as pd
@@ -26,12 +27,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LOOKS_AHEAD = 3
 # Texts up to this many characters are cut into parts in one go, and this many tokens decoded.
 LEAF_CHARS = 1 << 18
-# Bytes up to this many are merged directly.
-LEAF_BYTES = 12
+# Bytes up to this many are merged directly, and remembered.
+LEAF_BYTES = 4
 # Rank of neighbours that are no token together.
 NEVER = 1 << 62
-# Words whose tokens each worker remembers, and the longest of them.
-REMEMBERED = 150_000
+# Parts, short stretches and pairs whose tokens each worker remembers, and the longest of the parts.
+REMEMBERED = 250_000
 LONGEST_REMEMBERED = 64
 
 
@@ -42,9 +43,11 @@ class Vocabulary:
         self.ranks = ranks
         self.pattern = pattern
         self.tokens = {number: token for token, number in ranks.items()}
+        self.packed = {token: number.to_bytes(4, sys.byteorder) for token, number in ranks.items()}
         self.find_parts = regex.compile(pattern)
-        # What this process remembers: numbers of parts, as bytes, and tokens of two neighbours together.
+        # What this process remembers: numbers of parts, as bytes, tokens of stretches and of two neighbours together.
         self.parts: dict[str, bytes] = {}
+        self.stretches: dict[bytes, list[bytes]] = {}
         self.pairs: dict[tuple[bytes, bytes], list[bytes]] = {}
 
     def __reduce__(self):
@@ -91,15 +94,19 @@ class Vocabulary:
     def tokens_of(self, stretch: bytes) -> list[bytes]:
         """Tokens of a stretch of any length, by halves."""
         if len(stretch) <= LEAF_BYTES:
-            return self.merge(stretch)
+            found = self.stretches.get(stretch)
+            if found is None:
+                if len(self.stretches) >= REMEMBERED:
+                    self.stretches.clear()
+                found = self.stretches[stretch] = self.merge(stretch)
+            return found
         middle = 1 << (len(stretch) - 1).bit_length() - 1  # a power of two keeps runs of one character aligned
         return self.join(self.tokens_of(stretch[:middle]), self.tokens_of(stretch[middle:]))
 
     def encode_part(self, part: str) -> bytes:
         """Token numbers of one match of the pattern, as 32-bit integers; a part that is a token has its number."""
         stretch = part.encode("utf-8", "surrogatepass")
-        tokens = [stretch] if stretch in self.ranks else self.tokens_of(stretch)
-        numbers = np.array([self.ranks[token] for token in tokens], np.int32).tobytes()
+        numbers = self.packed.get(stretch) or b"".join([self.packed[token] for token in self.tokens_of(stretch)])
         if len(part) <= LONGEST_REMEMBERED:
             if len(self.parts) >= REMEMBERED:
                 self.parts.clear()
@@ -151,20 +158,25 @@ def load(rank_file: str, pattern: str = PATTERN) -> Vocabulary:
         return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = False) -> DataFrame:
     """Append `tokens`, the token numbers of each whole text; needs the column text.
 
-    Null and empty texts have no tokens. Repeated rows are encoded alike. Other
-    columns pass unchanged, but an earlier column `tokens` is replaced.
+    With `decoded`, append also the bytes that those tokens stand for, from the
+    same pass. Null and empty texts have no tokens. Repeated rows are encoded
+    alike. Other columns pass unchanged, but earlier columns of the appended
+    names are replaced.
     """
     limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.encode(text) for text in texts], dtype=object)
+    @F.pandas_udf("tokens array<int>, decoded binary")
+    def encoded(texts: pd.Series) -> pd.DataFrame:
+        tokens = [shared.value.encode(text) for text in texts]
+        back = [shared.value.decode(numbers) if decoded else b"" for numbers in tokens]
+        return pd.DataFrame({"tokens": pd.Series(tokens, dtype=object), "decoded": back})
 
-    return docs.withColumn("tokens", encoded(whole_text()))
+    found = docs.withColumn("_encoded", encoded(whole_text())).withColumn("tokens", F.col("_encoded.tokens"))
+    return (found.withColumn("decoded", F.col("_encoded.decoded")) if decoded else found).drop("_encoded")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

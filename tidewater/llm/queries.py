@@ -128,7 +128,7 @@ def encode_byte_pairs(spark: SparkSession, folder: str, rank_file: str | None =
     """
     vocabulary = byte_pairs.load(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    found = byte_pairs.decode(byte_pairs.encode(docs, vocabulary).drop("text"), vocabulary)
+    found = byte_pairs.encode(docs, vocabulary, decoded=True)
     numbers = F.concat_ws(" ", F.col("tokens").cast("array<string>"))
     return found.select(
         "doc_id",
