@@ -25,7 +25,7 @@ TEXTS = ["", " ", "a", "  Two  spaces ", "line\n\n\tends\r\n", "Ünïcode 漢字
 
 def test_equals_the_library_and_comes_back(transducer, library):
     for text in TEXTS:
-        assert transducer.encode(text) == library.encode(text), text
+        assert transducer.encode(text).tolist() == library.encode(text), text
         assert transducer.decode(transducer.encode(text)) == text
 
 
@@ -33,7 +33,7 @@ def test_equals_the_library_and_comes_back(transducer, library):
 @given(st.text("etaoinshrdlu ETA.\n-1é=", max_size=60) | st.text(max_size=20))
 def test_any_text_equals_the_library(transducer, library, text):
     text = text.replace(pieces.SPACE, "_")
-    assert transducer.encode(text) == library.encode(text)
+    assert transducer.encode(text).tolist() == library.encode(text)
     assert transducer.decode(transducer.encode(text)) == text
 
 
@@ -42,4 +42,5 @@ def test_columns(spark, transducer):
     frame = pieces.encode(spark.createDataFrame(rows, "doc_id long, text string, pieces string"), transducer)
     found = pieces.decode(frame, transducer).collect()
     assert [r.decoded for r in found] == [text or "" for _, text, _ in rows]
+    assert pieces.encode(frame, transducer, decoded=True).collect() == found
     assert pieces.encode(frame.limit(0), transducer).collect() == []

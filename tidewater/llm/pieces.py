@@ -10,10 +10,12 @@ shortest path in the tropical semiring is the encoding that merging gives.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable
 from itertools import chain
 from math import inf
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -22,8 +24,10 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import limit_batches, whole_text
 
 SPACE = "▁"
-# Parts of texts whose path is remembered, before the memory starts anew.
-REMEMBERED = 600_000
+# Paths and arc weights that each worker remembers, before the memory starts anew; a path takes about 200 bytes.
+REMEMBERED = 250_000
+# Longer parts are not remembered.
+LONGEST_REMEMBERED = 64
 # No piece reaches over the border of these parts: a space begins a part, and line ends are bytes.
 PARTS = re.compile(rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 # Finer parts, which repeat more, for vocabularies without pieces of Latin letters and other characters.
@@ -39,15 +43,15 @@ class Transducer:
         """`pieces` are number, text and score; `bytes_` has the piece number of each byte."""
         ordered = sorted(pieces, key=lambda x: -x[2])
         self.number = {text: number for number, text, _ in ordered}
-        self.text = {number: text for text, number in self.number.items()}
         self.bytes = bytes_
-        self.byte_of = {number: byte for byte, number in bytes_.items()}
+        self.stands_for = {number: text.encode("utf-8", "surrogatepass") for text, number in self.number.items()}
+        self.stands_for |= {number: bytes([byte]) for byte, number in bytes_.items()}
         self.longest = max(map(len, self.number), default=1)
         self.rank = {text: rank for rank, (_, text, _) in enumerate(ordered) if len(text) > 1}
         self.halves: dict[str, tuple[str, str]] = {}
         self.parts = PARTS if any(map(MIXED.search, self.number)) else FINE_PARTS
         self.weights: dict[tuple[str, str], float] = {}
-        self.paths: dict[str, list[int]] = {}
+        self.paths: dict[str, bytes] = {}
         for text, rank in self.rank.items():
             for cut in range(1, len(text)):
                 left, right = text[:cut], text[cut:]
@@ -85,8 +89,8 @@ class Transducer:
             self.weights[pair] = 0.0 if self._stay_apart(left, right) else inf
         return self.weights[pair]
 
-    def shortest_path(self, part: str) -> list[int]:
-        """Piece numbers along the path of least weight through `part`."""
+    def shortest_path(self, part: str) -> bytes:
+        """Piece numbers along the path of least weight through `part`, as 32-bit integers."""
         merged, weights, longest = self.halves, self.weights, self.longest
         starts, last = [0], [""]
         for end in range(1, len(part) + 1):
@@ -107,21 +111,18 @@ class Transducer:
             known = self.number.get(piece)
             numbers.append([known] if known is not None else [self.bytes[x] for x in piece.encode("utf-8", "surrogatepass")])
             end = start
-        return list(chain.from_iterable(reversed(numbers)))
-
-    def encode(self, text: str) -> list[int]:
+        path = array("i", chain.from_iterable(reversed(numbers))).tobytes()
+        if len(part) <= LONGEST_REMEMBERED:
+            if len(self.paths) >= REMEMBERED:
+                self.paths.clear()
+            self.paths[part] = path
+        return path
+
+    def encode(self, text: str) -> np.ndarray:
         """Piece numbers of a whole text; an empty text has none."""
-        if not text:
-            return []
-        found: list[int] = []
-        for part in self.parts.findall(SPACE + text.replace(" ", SPACE)):
-            path = self.paths.get(part)
-            if path is None:
-                if len(self.paths) >= REMEMBERED:
-                    self.paths.clear()
-                path = self.paths[part] = self.shortest_path(part)
-            found += path
-        return found
+        parts = self.parts.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        known, shortest_path = self.paths, self.shortest_path
+        return np.frombuffer(b"".join([known.get(part) or shortest_path(part) for part in parts]), np.int32)
 
     def decode(self, numbers: Iterable[int]) -> str:
         """The text of piece numbers.
@@ -129,15 +130,15 @@ class Transducer:
         The vocabulary writes a space as ▁, so a ▁ in a text comes back as a
         space. Bytes that are no UTF-8 become replacement characters.
         """
-        known = (bytes([self.byte_of[n]]) if n in self.byte_of else self.text[n].encode("utf-8", "surrogatepass") for n in numbers)
-        return b"".join(known).decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return b"".join(map(self.stands_for.__getitem__, numbers)).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
 def load(model_file: str) -> Transducer:
     """Compile the byte-pair model in `model_file`.
 
-    Raises ValueError for models whose normaliser changes more than spaces, and
-    for those without byte fallback, as their encoding can't be undone.
+    Raises ValueError for models whose normaliser changes more than spaces, for
+    those without byte fallback, as their encoding can't be undone, and for
+    unigram models, whose pieces have no order of merging.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     if model.normalize(" Ａ ﬁ  a ") != f"{SPACE}{SPACE}Ａ{SPACE}ﬁ{SPACE}{SPACE}a{SPACE}":
@@ -147,22 +148,30 @@ def load(model_file: str) -> Transducer:
     if len(bytes_) != 256:
         raise ValueError("the model has no byte fallback")
     plain = (n for n in numbers if not (model.is_byte(n) or model.is_control(n) or model.is_unknown(n) or model.is_unused(n)))
-    return Transducer([(n, model.id_to_piece(n), model.get_score(n)) for n in plain], bytes_)
+    found = [(n, model.id_to_piece(n), model.get_score(n)) for n in plain]
+    if any(score % 1 for _, _, score in found):
+        raise ValueError("the model's scores are probabilities, not the order of merges")
+    return Transducer(found, bytes_)
 
 
-def encode(docs: DataFrame, transducer: Transducer) -> DataFrame:
+def encode(docs: DataFrame, transducer: Transducer, decoded: bool = False) -> DataFrame:
     """Append `pieces`, the piece numbers of each whole text; needs the column text.
 
-    Null and empty texts have no pieces. An earlier column `pieces` is replaced.
+    With `decoded`, append also the text that they stand for, from the same pass.
+    Null and empty texts have no pieces. Earlier columns of the appended names
+    are replaced.
     """
     limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(transducer)
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return texts.map(shared.value.encode)
+    @F.pandas_udf("pieces array<int>, decoded string")
+    def encoded(texts: pd.Series) -> pd.DataFrame:
+        pieces = [shared.value.encode(text) for text in texts]
+        back = [shared.value.decode(numbers.tolist()) if decoded else "" for numbers in pieces]
+        return pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "decoded": pd.Series(back, dtype=object)})
 
-    return docs.withColumn("pieces", encoded(whole_text()))
+    found = docs.withColumn("_encoded", encoded(whole_text())).withColumn("pieces", F.col("_encoded.pieces"))
+    return (found.withColumn("decoded", F.col("_encoded.decoded")) if decoded else found).drop("_encoded")
 
 
 def decode(rows: DataFrame, transducer: Transducer) -> DataFrame:
