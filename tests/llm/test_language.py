@@ -47,6 +47,8 @@ def test_a_text_longer_than_a_slice(model):
     assert language.posterior(model, ["der Weg " * 300_000]).argmax() == model.languages.index("de")
 
 
-def test_training_needs_labels(spark):
-    with pytest.raises(ValueError):
-        language.train(spark.createDataFrame([("text", None)], "text string, lang string"))
+def test_without_languages_every_text_is_undetermined(spark):
+    for rows in ([("text", None)], []):
+        model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+        found = language.predict(spark.createDataFrame([(1, "text"), (2, None)], "doc_id long, text string"), model).collect()
+        assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * 2

@@ -37,6 +37,21 @@ def test_odd_rows_and_independence(spark, texts):
     assert found[0].score == found[1].score and 0 <= found[0].score <= 1
 
 
-def test_training_needs_labels(spark):
-    with pytest.raises(ValueError):
-        quality.train(spark.createDataFrame([("text", None)], "text string, quality int"))
+def test_vectors_are_sums_of_neighbours(spark):
+    texts = ["one two three", None, "two", "three one " * 3, ""]
+    expected, index = np.zeros((quality.BUCKETS, quality.WIDTH)), quality.index_vectors()
+    for text in texts:
+        words = [[part[0] for part in quality.word_buckets([word])[:2]] for word in (text or "").split()]
+        for a, b in [*zip(words, words[1:]), *zip(words[1:], words)]:
+            expected[a[0]] += index[b[1]]
+            expected[a[1]] += index[b[1]]
+    found = quality.word_vectors(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    used = np.flatnonzero(expected.any(1))
+    assert len(used) >= 3
+    np.testing.assert_allclose(found[used], expected[used] / np.linalg.norm(expected[used], axis=1, keepdims=True), rtol=1e-5, atol=1e-6)
+
+
+def test_without_labels_every_text_scores_a_half(spark):
+    for rows in ([("text", None)], []):
+        model = quality.train(spark.createDataFrame(rows, "text string, quality int"))
+        assert quality.probability(model, ["text", ""]).tolist() == [0.5, 0.5]

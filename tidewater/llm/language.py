@@ -66,8 +66,8 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def train(labelled: DataFrame) -> LanguageModel:
     """Count the n-grams of all rows with a language; columns text and lang.
 
-    Rows without a language are skipped and null texts count as empty. Raises
-    ValueError when no row has a language.
+    Rows without a language are skipped and null texts count as empty. When no
+    row has a language, every text is predicted as `und`.
     """
     limit_batches(labelled.sparkSession)
     rows = labelled.where("lang is not null").select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
@@ -75,7 +75,7 @@ def train(labelled: DataFrame) -> LanguageModel:
         rows.mapInPandas(_count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     ).toPandas()
     if counts.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([UNKNOWN], np.zeros((1, BUCKETS + 1), np.float32), np.zeros(1))
     languages = sorted(counts["lang"].unique())
     table = np.zeros((len(languages), BUCKETS + 1))
     table[[languages.index(lang) for lang in counts["lang"]], counts["bucket"]] = counts["n"]
@@ -113,7 +113,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = np.array(model.languages, dtype=object)
         for batch in batches:
             probability = posterior(model, batch["text"].tolist())
-            has_letter = batch["has_letter"].to_numpy(bool)
+            has_letter = batch["has_letter"].to_numpy(bool) & (model.languages != [UNKNOWN])
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"],

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import limit_batches, mix, text_starts, whole_text, word_hashes
+from tidewater.llm.common import limit_batches, mix, slices, text_starts, whole_text, word_hashes
 
 # Words share this many vectors by hash, so the model's size is fixed.
 BUCKETS = 1 << 15
@@ -18,8 +18,8 @@ WIDTH = 48
 HIDDEN = 32
 # The network learns from this many labelled texts at most.
 MOST_LABELLED = 20_000
-# Tasks that gather word vectors; each returns one table to the driver.
-VECTOR_TASKS = 8
+# Parts in which the tasks' sums of word vectors are added up.
+CHUNKS = 64
 SCORED_AT_ONCE = 1 << 17
 
 
@@ -48,21 +48,47 @@ def word_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _gather_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add the index vectors of each word's neighbours to the vectors of the word."""
+    """For each bucket the sum of the index vectors next to its words, in CHUNKS rows for this task."""
     index = index_vectors()
-    total = np.zeros((BUCKETS, WIDTH), np.float32)
+    total = np.zeros((BUCKETS, WIDTH), np.int32)
     for batch in batches:
-        for text in batch["text"]:
-            word, ending, _ = word_buckets([text])
-            for start in range(0, len(word), SCORED_AT_ONCE):
-                part = slice(start, start + SCORED_AT_ONCE)
-                near = index[ending[part]]
-                context = np.zeros_like(near)
-                context[1:] += near[:-1]
-                context[:-1] += near[1:]
-                np.add.at(total, word[part], context)
-                np.add.at(total, ending[part], context)
-    yield pd.DataFrame({"vectors": [total.tobytes()]})
+        for _, pieces in slices(batch["text"].tolist(), whole_words=True):
+            word, ending, counts = word_buckets(pieces)
+            near = np.pad(index[ending], ((1, 1), (0, 0)))
+            inside = np.ones(len(word) + 1)
+            inside[text_starts(counts)] = 0  # words of two texts are no neighbours
+            context = near[:-2] * inside[:-1, None] + near[2:] * inside[1:, None]
+            for k in range(WIDTH):
+                found = np.bincount(word, context[:, k], BUCKETS) + np.bincount(ending, context[:, k], BUCKETS)
+                total[:, k] += found.astype(np.int32)
+    yield pd.DataFrame({"chunk": range(CHUNKS), "vectors": [part.tobytes() for part in np.split(total, CHUNKS)]})
+
+
+def _add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add the sums of all tasks and scale them to unit length."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for chunk, vectors in zip(batch["chunk"], batch["vectors"]):
+            sums[chunk] = sums.get(chunk, 0) + np.frombuffer(vectors, np.int32).astype(np.int64)
+    for chunk, total in sums.items():
+        rows = total.reshape(-1, WIDTH)
+        unit = rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+        yield pd.DataFrame({"chunk": [chunk], "vectors": [unit.astype(np.float32).tobytes()]})
+
+
+def word_vectors(texts: DataFrame) -> np.ndarray:
+    """A vector for every bucket, from the neighbours of its words in all of `texts`; needs the column text.
+
+    Buckets without a word keep a random vector. Null texts count as empty.
+    """
+    limit_batches(texts.sparkSession)
+    sums = texts.select(whole_text().alias("text")).mapInPandas(_gather_contexts, "chunk int, vectors binary")
+    parts = sums.repartition("chunk").mapInPandas(_add_up, "chunk int, vectors binary").toPandas().sort_values("chunk")
+    random = index_vectors() / np.float32(WIDTH**0.5)
+    if parts.empty:
+        return random
+    vectors = np.frombuffer(b"".join(parts["vectors"]), np.float32).reshape(BUCKETS, WIDTH)
+    return np.where(vectors.any(1, keepdims=True), vectors, random)
 
 
 def pooled(texts: list[str], vectors: np.ndarray) -> np.ndarray:
@@ -124,37 +150,32 @@ def _sigmoid(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -60, 60)))
 
 
-def train(labelled: DataFrame) -> QualityModel:
+def train(labelled: DataFrame, corpus: DataFrame | None = None) -> QualityModel:
     """Learn from columns text and quality (0 or 1).
 
-    At most MOST_LABELLED rows are used, chosen by a hash of the text. Rows
-    without a label are skipped; null texts count as empty. Raises ValueError
-    when no row has a label.
+    Word vectors come from all texts of `corpus`, by default the labelled ones.
+    The network learns from at most MOST_LABELLED rows, chosen by a hash of
+    their features. Rows without a label are skipped; null texts count as empty.
+    Without any label, every text scores 0.5.
     """
     spark = labelled.sparkSession
-    limit_batches(spark)
-    rows = labelled.where("quality in (0, 1)").select(whole_text().alias("text"), F.col("quality").cast("int").alias("quality"))
-    share = MOST_LABELLED / max(1, rows.count())
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    tables = rows.select("text").repartition(VECTOR_TASKS).mapInPandas(_gather_contexts, "vectors binary").toPandas()
-    vectors = sum(np.frombuffer(x, np.float32).reshape(BUCKETS, WIDTH) for x in tables["vectors"])
-    length = np.linalg.norm(vectors, axis=1, keepdims=True)
-    vectors = np.where(length > 0, vectors / np.maximum(length, 1e-9), index_vectors() / WIDTH**0.5).astype(np.float32)
+    vectors = word_vectors(labelled if corpus is None else corpus)
     shared = spark.sparkContext.broadcast(vectors)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"features": list(pooled(batch["text"].tolist(), shared.value)), "quality": batch["quality"]})
-
-    sample = rows.mapInPandas(features, "features array<double>, quality int").toPandas()
-    if sample.empty:
-        raise ValueError("no labelled text to learn quality from")
-    x, y = np.vstack(sample["features"]), sample["quality"].to_numpy(float)
-    order = np.lexsort(np.column_stack([x, y]).T)  # the same model however the rows arrive
-    x, y = x[order], y[order]
+            yield pd.DataFrame({"features": [row.tobytes() for row in pooled(batch["text"].tolist(), shared.value)], "quality": batch["quality"]})
+
+    rows = labelled.where("quality in (0, 1)").select(whole_text().alias("text"), F.col("quality").cast("int").alias("quality"))
+    found = rows.mapInPandas(features, "features binary, quality int")
+    sample = found.orderBy(F.xxhash64("features", "quality"), "features").limit(MOST_LABELLED).toPandas()
+    shared.destroy()
+    x = np.frombuffer(b"".join(sample["features"])).reshape(-1, WIDTH + 3)
+    if not len(x):
+        zeros = [np.zeros((WIDTH + 3, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)]
+        return QualityModel(vectors, (np.zeros(WIDTH + 3), np.ones(WIDTH + 3)), zeros, 1.0)
     scale = x.mean(0), x.std(0) + 1e-6
-    layers, temperature = fit_network((x - scale[0]) / scale[1], y)
+    layers, temperature = fit_network((x - scale[0]) / scale[1], sample["quality"].to_numpy(float))
     return QualityModel(vectors, scale, layers, temperature)
 
 

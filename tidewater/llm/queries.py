@@ -69,10 +69,14 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
-    """The quality classifier, learned from the labels outside a held-out third."""
-    labels = _table(spark, folder, "labels").select("doc_id", "quality").where(~held_out(3, 1))
+    """The quality classifier, learned from the labels outside a held-out third.
+
+    A sample of label rows is taken first, so only the texts it needs are fetched.
+    """
+    labels = _table(spark, folder, "labels").select("doc_id", "quality").where("quality in (0, 1)").where(~held_out(3, 1))
+    sample = labels.orderBy(F.xxhash64("doc_id"), "quality").limit(quality.MOST_LABELLED)
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return quality.train(docs.join(labels, "doc_id"))
+    return quality.train(docs.join(F.broadcast(sample), "doc_id"), docs)
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +120,7 @@ def encode_pieces(spark: SparkSession, folder: str, model_file: str | None = Non
     """
     transducer = pieces.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    found = pieces.decode(pieces.encode(docs, transducer), transducer)
+    found = pieces.encode(docs, transducer, decoded=True)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return found.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), same.alias("round_trip"))
 
