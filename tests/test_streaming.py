@@ -7,6 +7,7 @@ from tidewater.operators.gold import gold_user_activity
 from tidewater.operators.latest import users_all, users_current
 from tidewater.operators.silver import silver_events, user_versions
 from tidewater.streaming import ingest, state
+from tidewater.tables import changelog, fs
 from tidewater.tables.store import read_layer
 
 NOW = "2024-05-01 00:00:00"
@@ -131,7 +132,7 @@ def test_loads_and_streams_share_a_root(spark, tmp_path):
 
 def test_user_state_survives_a_failure_while_it_is_replaced(spark, root, monkeypatch):
     versions = user_versions(bronze_users(users_df(spark, seed_user_messages()), NOW))
-    state.upsert_users(spark, versions, root)
+    state.upsert_users(versions, root)
     before = key_set(state.read_current_users(spark, root), ["user_id", "_kafka_offset"])
     change = user_versions(bronze_users(users_df(spark, [user_msg(90, 2, "u", "New Name", source_ms=1800000000000)]), NOW))
 
@@ -139,9 +140,52 @@ def test_user_state_survives_a_failure_while_it_is_replaced(spark, root, monkeyp
         raise OSError("made up for the test")
 
     with monkeypatch.context() as broken:
-        broken.setattr(state.fs, "move", lost)
+        broken.setattr(changelog.fs, "move", lost)
         with pytest.raises(OSError):
-            state.upsert_users(spark, change, root)
-    state.upsert_users(spark, change, root)
+            state.upsert_users(change, root)
+    state.upsert_users(change, root)
     after = key_set(state.read_current_users(spark, root), ["user_id", "_kafka_offset"])
     assert [u for u, _ in after] == [u for u, _ in before] and (2, 90) in after
+
+
+def test_a_batch_writes_its_own_users_only(spark, root, monkeypatch):
+    """What a batch adds doesn't grow with the stored users, and folding keeps every row."""
+    def versions(users, at):
+        msgs = [user_msg(at * 1000 + u, u, "u", f"Name {u} at {at}", source_ms=1700000000000 + at) for u in users]
+        return user_versions(bronze_users(users_df(spark, msgs), NOW))
+
+    def size(folders):
+        return [fs.total_bytes(spark, f"{path}/{folder}") for folder in folders]
+
+    path = f"{root}/{state.STATE_TABLE}"
+    added = {}
+    for stored in (10, 2000):
+        state.upsert_users(versions(range(stored), 0), root)
+        known = set(changelog.generations(spark, path))
+        state.upsert_users(versions([1, 2, 3], stored), root)
+        added[stored] = size(set(changelog.generations(spark, path)) - known)
+    assert len(added[10]) == len(added[2000]) == 1 and abs(added[10][0] - added[2000][0]) < 200
+    assert min(size(changelog.generations(spark, path))) * 3 < max(size(changelog.generations(spark, path)))
+
+    # One write stops while the folded generations are being set aside.
+    real, moves = fs.move, []
+
+    def move(spark, src, dst):
+        if "_replaced" in dst:
+            moves.append(dst)
+            if len(moves) == 2:
+                raise OSError("made up for the test")
+        real(spark, src, dst)
+
+    monkeypatch.setattr(changelog.fs, "move", move)
+    failed = 0
+    for at in range(3000, 3009):
+        try:
+            state.upsert_users(versions([at % 4, at], at), root, fold_at=4)
+        except OSError:
+            failed += 1
+    assert failed == 1
+    found = {r.user_id: r.full_name for r in state.read_current_users(spark, root).collect()}
+    assert len(found) == 2009
+    assert found[3] == "Name 3 at 3007" and found[3008] == "Name 3008 at 3008" and found[1999] == "Name 1999 at 0"
+    assert len(changelog.generations(spark, path)) < 9

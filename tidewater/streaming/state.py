@@ -1,13 +1,10 @@
 """Continuously maintained tables: current users and daily activity.
 
-``current_users`` keeps the latest version of every user, delete markers
-included, in a table bucketed by user id. Each micro-batch reduces its own
-changes to one row per user, merges them with the stored rows of only the
-buckets it touches, and writes them as a new generation of those buckets. The
-generations it replaces are set aside only after that write, and readers take
-the latest version per user over all that are there, so a failure at any point
-loses nothing. An older change can never replace a newer stored version and a
-delete marker keeps a user deleted.
+The current users are a log of changes: a micro-batch adds one row for each
+user it changes, delete markers included, and readers take the latest version
+per user. What a batch writes depends on the batch alone, not on how many users
+are stored (see :mod:`tidewater.tables.changelog`). An older change can never
+replace a newer stored version and a delete marker keeps a user deleted.
 
 Daily activity is kept as additive counts per day, user and batch, which are
 summed when the table is read. User attributes are joined then too, so a user
@@ -16,67 +13,39 @@ change shows on every row of that user at once.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.bronze import bronze_users
 from tidewater.operators.gold import activity_counts, stamp, with_user_context
-from tidewater.operators.latest import latest_by_key, users_all
+from tidewater.operators.latest import USER_ORDER, users_all
 from tidewater.operators.silver import user_versions
 from tidewater.plans.ingest import write_event_batch
 from tidewater.schemas import GOLD_ACTIVITY_COLUMNS, GOLD_COUNTED_TYPES, USER_VERSION_COLUMNS
 from tidewater.streaming.ingest import BatchFn
-from tidewater.tables import fs
 from tidewater.tables.batches import stream_name
+from tidewater.tables.changelog import FOLD_AT, append_changes, read_latest
 from tidewater.tables.store import layer_schema, read_batch, read_layer, write_layer
 
-# Buckets of a new current-users state. A batch rewrites only the buckets it
-# touches, so a large state wants more of them; the number is fixed per root.
-USER_BUCKETS = 64
-STATE_TABLE = "current_users_state"
-
-
-def _stored_users(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
-    schema = layer_schema("silver_users")
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{path}/{folder}" for folder in folders]).select(*USER_VERSION_COLUMNS)
-
-
-def _latest(versions: DataFrame) -> DataFrame:
-    return latest_by_key(versions, ["user_id"], ["_version", "_kafka_offset"])
+STATE_TABLE = "current_users_changes"
 
 
-def upsert_users(spark: SparkSession, batch_versions: DataFrame, root: str, buckets: int = USER_BUCKETS) -> None:
-    """Merge one batch of user versions into the bucketed current-users state."""
-    path = f"{root}/{STATE_TABLE}"
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-    incoming = _latest(batch_versions)
-    touched = [row[0] for row in incoming.select(bucket).distinct().collect()]
-    replaced = [f"bucket={b}/{g}" for b in touched for g in fs.list_dirs(spark, f"{path}/bucket={b}")]
-    merged = _latest(_stored_users(spark, path, replaced).unionByName(incoming))
-    generation = uuid.uuid4().hex[:12]
-    (merged.withColumn("bucket", bucket).withColumn("generation", F.lit(generation))
-     .write.mode("append").partitionBy("bucket", "generation").parquet(path))
-    for folder in replaced:
-        fs.move(spark, f"{path}/{folder}", f"{path}/_replaced/{folder}")
+def upsert_users(batch_versions: DataFrame, root: str, fold_at: int = FOLD_AT) -> None:
+    """Add one batch of user versions to the current users."""
+    append_changes(batch_versions.select(*USER_VERSION_COLUMNS), f"{root}/{STATE_TABLE}", ["user_id"], USER_ORDER, fold_at)
 
 
-def current_users_writer(root: str, now=None, buckets: int = USER_BUCKETS) -> BatchFn:
-    """``foreachBatch`` function applying user changes to the current-users state."""
+def current_users_writer(root: str, now=None, fold_at: int = FOLD_AT) -> BatchFn:
+    """``foreachBatch`` function applying user changes to the current users."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        versions = user_versions(bronze_users(batch, now))
-        upsert_users(batch.sparkSession, versions, root, buckets)
+        upsert_users(user_versions(bronze_users(batch, now)), root, fold_at)
     return write
 
 
 def read_current_users(spark: SparkSession, root: str) -> DataFrame:
     """Live users of the maintained state (delete markers filtered out)."""
-    path = f"{root}/{STATE_TABLE}"
-    stored = _stored_users(spark, path, fs.matching_dirs(spark, path, "bucket=*/generation=*"))
-    return _latest(stored).where(F.col("is_deleted") == 0)
+    stored = read_latest(spark, f"{root}/{STATE_TABLE}", ["user_id"], USER_ORDER, layer_schema("silver_users"))
+    return stored.select(*USER_VERSION_COLUMNS).where(F.col("is_deleted") == 0)
 
 
 def activity_event_writer(root: str, now=None) -> BatchFn:
