@@ -6,9 +6,14 @@ Batch loads and streams share one root under three rules:
   and a batch that is run again after a failure replaces its own;
 * a finished batch leaves a marker under ``_finished/`` and is not run again;
   only finished batches are compacted or laid out anew;
-* an index of topic positions says what other batches have stored. It is
-  partitioned by source, topic partition and block of offsets, and a batch
-  lists and reads only the blocks that its own offsets fall in.
+* an index of topic positions says what other batches have stored. It has one
+  bit for each offset, in bitmaps of 32,768, so it stays small next to the rows.
+  It is partitioned by source, topic partition and block of offsets; a batch
+  lists and reads only the blocks that its own offsets fall in, and unites the
+  bitmaps of a block once many batches have left some there.
+
+Writers of one source take turns: two batches of it that run at the same moment
+could both find a position new.
 """
 
 from __future__ import annotations
@@ -22,9 +27,13 @@ from pyspark.sql import functions as F
 
 from tidewater.tables import fs
 
-# Offsets per block of the position index.
-POSITION_BLOCK = 1_000_000
-POSITIONS_TABLE = "topic_positions"
+# Offsets per bitmap of the position index, and bitmaps per block, which is a folder.
+BITMAP_BITS = 32_768
+POSITION_BLOCK = 32 * BITMAP_BITS
+POSITIONS_TABLE = "position_bitmaps"
+# Finished batches in one block whose bitmaps are united.
+UNITE_AT = 16
+UNITED = "united-"
 
 
 def _marker(root: str, name: str) -> str:
@@ -90,13 +99,59 @@ def _source_path(root: str, source: str) -> str:
     return f"{root.rstrip('/')}/{POSITIONS_TABLE}/source={source}"
 
 
-def _index_positions(records: DataFrame, root: str, source: str, name: str) -> None:
-    """Record the positions of a batch; a repeated batch replaces its own entries."""
-    (records.where("kafka_offset is not null and kafka_partition is not null")
-     .select("kafka_partition", _block().alias("block"), F.lit(name).alias("batch_id"), "kafka_offset")
+def _bitmap_number() -> Column:
+    return F.floor(F.col("kafka_offset") / BITMAP_BITS).cast("bigint")
+
+
+def _write_bitmaps(bitmaps: DataFrame, path: str) -> None:
+    (bitmaps.select("kafka_partition", "block", "batch_id", "number", "bitmap")
      .hint("rebalance", "kafka_partition", "block")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("kafka_partition", "block", "batch_id").parquet(_source_path(root, source)))
+     .partitionBy("kafka_partition", "block", "batch_id").parquet(path))
+
+
+def _index_positions(records: DataFrame, root: str, source: str, name: str) -> None:
+    """Record the positions of a batch; a repeated batch replaces its own entries."""
+    bitmaps = (records.where("kafka_offset is not null and kafka_partition is not null")
+               .groupBy("kafka_partition", _block().alias("block"), _bitmap_number().alias("number"))
+               .agg(F.bitmap_construct_agg(F.pmod("kafka_offset", F.lit(BITMAP_BITS))).alias("bitmap")))
+    _write_bitmaps(bitmaps.withColumn("batch_id", F.lit(name)), _source_path(root, source))
+
+
+def _read_bitmaps(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    schema = "number bigint, bitmap binary, kafka_partition int, block bigint, batch_id string"
+    return spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{folder}" for folder in folders])
+
+
+def _unite_bitmaps(spark: SparkSession, path: str, folders: list[str]) -> str:
+    """Unite the bitmaps of several batches in one block; returns the new folder.
+
+    The old folders are set aside after the new one is written, so a failure
+    leaves positions in both, never in none.
+    """
+    name = UNITED + hashlib.sha256("".join(folders).encode()).hexdigest()[:12]
+    united = _read_bitmaps(spark, path, folders).groupBy("kafka_partition", "block", "number").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
+    _write_bitmaps(united.withColumn("batch_id", F.lit(name)), path)
+    for folder in folders:
+        fs.move(spark, f"{path}/{folder}", f"{path}/_replaced/{folder}")
+    return f"{folders[0].rsplit('/', 1)[0]}/batch_id={name}"
+
+
+def _stored_bitmaps(spark: SparkSession, root: str, source: str, touched: set[tuple[int, int]], name: str) -> list[str]:
+    """Folders with the positions that batches other than ``name`` stored in the touched blocks."""
+    path, found = _source_path(root, source), []
+    finished = finished_batches(spark, root)
+    for partition, block in sorted(touched):
+        base = f"kafka_partition={partition}/block={block}"
+        batches = {folder.split("=", 1)[1]: f"{base}/{folder}" for folder in fs.list_dirs(spark, f"{path}/{base}")}
+        batches.pop(name, None)
+        done = [folder for batch, folder in batches.items() if batch in finished or batch.startswith(UNITED)]
+        if len(done) >= UNITE_AT:
+            found.append(_unite_bitmaps(spark, path, done))
+            found += [folder for folder in batches.values() if folder not in done]
+        else:
+            found += batches.values()
+    return found
 
 
 def drop_stored_positions(records: DataFrame, root: str, source: str, name: str) -> DataFrame:
@@ -105,16 +160,14 @@ def drop_stored_positions(records: DataFrame, root: str, source: str, name: str)
     if not fs.exists(spark, path):
         return records
     # One row per topic partition and million offsets of the batch.
-    touched = {(r[0], r[1]) for r in records.select("kafka_partition", _block()).distinct().collect()}
-    folders = []
-    for partition in {p for p, _ in touched}:
-        for folder in fs.list_dirs(spark, f"{path}/kafka_partition={partition}"):
-            if (partition, int(folder.split("=")[1])) in touched:
-                folders.append(f"{path}/kafka_partition={partition}/{folder}")
+    touched = records.where("kafka_offset is not null and kafka_partition is not null").select("kafka_partition", _block()).distinct().collect()
+    folders = _stored_bitmaps(spark, root, source, {(r[0], r[1]) for r in touched}, name)
     if not folders:
         return records
-    stored = (spark.read.schema("kafka_offset bigint, kafka_partition int, block bigint, batch_id string")
-              .option("basePath", path).parquet(*folders)
-              .where(F.col("batch_id") != name)
-              .select("kafka_partition", "kafka_offset"))
-    return records.join(stored, ["kafka_partition", "kafka_offset"], "left_anti")
+    stored = (_read_bitmaps(spark, path, folders).groupBy(F.col("kafka_partition").alias("_partition"), F.col("number").alias("_number"))
+              .agg(F.bitmap_or_agg("bitmap").alias("_bitmap")))
+    same = (F.col("kafka_partition") == F.col("_partition")) & (_bitmap_number() == F.col("_number"))
+    place = F.pmod("kafka_offset", F.lit(BITMAP_BITS)).cast("int")
+    byte = F.conv(F.hex(F.substring("_bitmap", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_stored = F.coalesce(F.getbit(byte, place % 8) == 1, F.lit(False))
+    return records.join(stored, same, "left").where(~is_stored).select(*records.columns)
