@@ -16,7 +16,17 @@ from tidewater.schemas import METADATA_DOUBLE_KEYS, METADATA_INT_KEYS, METADATA_
 
 
 def plain_number(x: Column) -> Column:
-    """A double as plain decimal text: all its digits, no exponent, no trailing zeros."""
+    """A double as plain decimal text: all its digits, no exponent, no trailing zeros.
+
+    Doubles from 0.001 up to ten millions print like that but for a final .0;
+    only the others have an exponent to be written out.
+    """
+    text = x.cast("string")
+    short = F.when(text.endswith(".0"), F.substring(text, F.lit(1), F.length(text) - 2)).otherwise(text)
+    return F.when(x == 0, "0").when(F.contains(text, F.lit("E")), _without_exponent(x)).otherwise(short)
+
+
+def _without_exponent(x: Column) -> Column:
     text = F.abs(x).cast("string")  # like 12.5 or 1.25E-7
     mantissa = F.regexp_extract(text, r"^([0-9]+\.[0-9]+)", 1)
     exponent = F.coalesce(F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
@@ -25,8 +35,7 @@ def plain_number(x: Column) -> Column:
     whole = F.when(point <= 0, "0").otherwise(F.rpad(F.substring(digits, F.lit(1), point), point, F.lit("0")))
     rest = F.when(point <= 0, F.concat(F.repeat(F.lit("0"), -point), digits)).otherwise(F.substring(digits, point + 1, F.length(digits)))
     rest = F.regexp_replace(rest, "0+$", "")
-    plain = F.concat(F.when(x < 0, "-").otherwise(""), whole, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
-    return F.when(mantissa == "", x.cast("string")).otherwise(plain)
+    return F.concat(F.when(x < 0, "-").otherwise(""), whole, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
 
 
 def metadata_value(key: str, value: Column) -> Column:
