@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from tidewater.plans import activity, daily, equivalent_sql, events, ingest, inputs, maintenance, topics, users
+from tidewater.plans import activity, arrivals, daily, equivalent_sql, events, ingest, inputs, maintenance, topics, users
 
 TABLES = ("user_messages", "event_messages", "raw_messages", "event_documents", "user_rows")
 
@@ -51,6 +51,7 @@ CASES = [
     ("backfill_activity_range", daily.backfill_activity_range, equivalent_sql.BACKFILL_RANGE_ROWS_SQL),
     ("reconcile_day", daily.reconcile_day, equivalent_sql.RECONCILE_DAY_SQL),
     ("run_report", daily.run_report, equivalent_sql.RUN_REPORT_SQL),
+    ("refresh_gold_from_new_arrivals", arrivals.refresh_gold_from_new_arrivals, arrivals.REFRESH_GOLD_FROM_NEW_ARRIVALS_SQL),
     ("gold_activity_latest", daily.gold_activity_latest, equivalent_sql.GOLD_USER_ACTIVITY_SQL),
     ("expire_old_rows", maintenance.expire_old_rows, equivalent_sql.EXPIRE_OLD_ROWS_SQL),
     ("layer_counts", maintenance.layer_counts, equivalent_sql.LAYER_COUNTS_SQL),

@@ -121,6 +121,25 @@ def reconcile_day(silver: DataFrame, gold: DataFrame, day) -> DataFrame:
     )
 
 
+def reconcile_days(silver: DataFrame, gold: DataFrame, replaced: DataFrame, run_at) -> DataFrame:
+    """One audit row, like those of ``run_report``, for every day of the given events and gold rows.
+
+    ``replaced`` has target_date and rows_replaced for days that had gold before.
+    """
+    src = silver.groupBy(F.col("event_date").alias("target_date")).agg(
+        F.count("*").alias("source_events"), F.count_distinct("user_id").alias("source_users"))
+    dst = gold.groupBy(F.col("activity_date").alias("target_date")).agg(
+        F.count("*").alias("rows_inserted"), F.sum("event_count").cast("bigint").alias("gold_events"),
+        F.count_distinct("user_id").alias("gold_users"))
+    days = src.join(dst, "target_date", "full").join(replaced, "target_date", "left").na.fill(0)
+    match = (F.col("rows_inserted") == F.col("source_users")) & (F.col("gold_events") == F.col("source_events"))
+    return days.select(
+        "target_date", F.lit(str(run_at)).cast("timestamp").alias("run_at"), "source_events", "source_users",
+        (F.col("source_events") > 0).alias("has_data"), "rows_replaced", "rows_inserted", "gold_events", "gold_users",
+        ((F.col("source_users") > 0) == (F.col("rows_inserted") > 0)).alias("validation_passed"), match.alias("counts_match"),
+    )
+
+
 def run_report(profile: DataFrame, replaced: DataFrame, summary: DataFrame, verdict: DataFrame,
                run_at) -> DataFrame:
     """One audit row combining the figures of a daily run (all keyed by target_date)."""

@@ -29,3 +29,6 @@ RUN_DELAY_HOURS = 2
 # A raw ingest fails when one block of topic offsets has more rejects than both of these allow.
 MAX_REJECTS_PER_BLOCK = 100
 MAX_REJECTED_SHARE = 0.05
+# Arrival interval of one nightly refresh.
+ARRIVED_FROM = "2024-02-01 02:00:00"
+ARRIVED_UNTIL = "2024-02-02 02:00:00"

@@ -110,6 +110,10 @@ LAYERS: dict[str, Layer] = {
         _COUNT_COLUMNS, ", ".join(f"{c} {_GOLD_TYPES[c]}" for c in _COUNT_COLUMNS),
         ("activity_date", "batch_id"), ("user_id",),
     ),
+    "arrival_days": Layer(
+        ("arrived_from", "arrived_until", "event_date", "run"),
+        "arrived_from timestamp, arrived_until timestamp, event_date date, run string", ("run",),
+    ),
     "run_audit": Layer(
         ("target_date", "run_at", "source_events", "source_users", "has_data", "rows_replaced",
          "rows_inserted", "gold_events", "gold_users", "validation_passed", "counts_match"),
