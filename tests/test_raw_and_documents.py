@@ -221,3 +221,15 @@ def test_captures_and_streams_share_a_root(spark, data_dir, root):
     write_user_batch(user_messages(spark, folder).limit(10), root, 0)
     build_layers(spark, folder, root, events=False)
     assert count() == both  # all of it was stored before
+
+
+@pytest.mark.parametrize("rest", [" junk", '{"op": "c"}', ', {"op": "c"}', "]", "]} junk", "}"])
+def test_text_after_a_value_makes_a_dead_letter(spark, rest):
+    good, document = user_env("c", after=person(1)), event_env(doc())
+    users = [(USERS_TOPIC, 0, 1, None, "{}", good + rest), (USERS_TOPIC, 0, 2, None, "{}", f" {good}\n")]
+    events = [(EVENTS_TOPIC, 0, 1, None, "{}", document + rest), (EVENTS_TOPIC, 0, 2, None, "{}", event_env(doc() + rest)),
+              (EVENTS_TOPIC, 0, 3, None, "{}", document)]
+    users, events = rawsrc.unwrap_row_changes(raw_df(spark, users)), rawsrc.unwrap_document_changes(raw_df(spark, events))
+    assert [r.reason for r in users.orderBy("kafka_offset").collect()] == ["value is not a JSON object", None]
+    assert [r.reason for r in events.orderBy("kafka_offset").collect()] == [
+        "value is not a JSON object", "after is not a JSON object text", None]
