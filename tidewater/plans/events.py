@@ -7,14 +7,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.cdc import deleted_flag, event_id_or_fallback
 from tidewater.operators import behaviour, latest, listing, monitoring, quality
+from tidewater.operators.bronze import bronze_events
+from tidewater.operators.silver import silver_events
 from tidewater.plans import defaults
-from tidewater.plans.inputs import bronze_events_of, bronze_users_of, raw_messages, silver_of, users_all_of
+from tidewater.plans.inputs import bronze_events_of, bronze_users_of, event_messages, raw_messages, silver_of, users_all_of
 
 
 def events_latest_per_id(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest version of every event id (copies tie, so no separate deduplication)."""
-    return latest.events_latest_per_id(silver_of(spark, folder, dedup=False))
+    """The newest version of every event id (copies tie, so no separate deduplication).
+
+    The messages are ranked as they arrive, and only the winners become silver
+    rows with packed metadata.
+    """
+    event_id = event_id_or_fallback(*[F.col(c) for c in ("event_id", "_id", "kafka_partition", "kafka_offset")])
+    delivered = event_messages(spark, folder).where(
+        F.col("user_id").isNotNull() & (deleted_flag(F.col("__deleted"), F.col("__op")) == 0))
+    newest = latest.latest_by_key(delivered.withColumn("_event", event_id), ["_event"], ["__ts_ms", "kafka_offset"])
+    return silver_events(bronze_events(newest, defaults.NOW, dedup=False))
 
 
 def event_summary(spark: SparkSession, folder: str) -> DataFrame:
