@@ -21,6 +21,8 @@ MOST_LABELLED = 20_000
 # Parts in which the tasks' sums of word vectors are added up.
 CHUNKS = 64
 SCORED_AT_ONCE = 1 << 17
+# Characters whose words' neighbours a task adds up at once; their vectors take about 40 bytes a character.
+GATHERED_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -52,10 +54,10 @@ def _gather_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     index = index_vectors()
     total = np.zeros((BUCKETS, WIDTH), np.int32)
     for batch in batches:
-        for _, pieces in slices(batch["text"].tolist(), whole_words=True):
+        for _, pieces in slices(batch["text"].tolist(), GATHERED_AT_ONCE, whole_words=True):
             word, ending, counts = word_buckets(pieces)
             near = np.pad(index[ending], ((1, 1), (0, 0)))
-            inside = np.ones(len(word) + 1)
+            inside = np.ones(len(word) + 1, np.float32)
             inside[text_starts(counts)] = 0  # words of two texts are no neighbours
             context = near[:-2] * inside[:-1, None] + near[2:] * inside[1:, None]
             for k in range(WIDTH):
