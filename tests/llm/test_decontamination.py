@@ -57,3 +57,10 @@ def test_shingles_of_short_texts():
     hashes, counts = shingle_hashes(["a b", "", "A B", "a b c d e f", "b"])
     assert counts.tolist() == [1, 0, 1, 2, 1]
     assert hashes[0] == hashes[1] and len(set(hashes.tolist())) == 4
+
+
+def test_items_in_scripts_without_spaces_are_found():
+    item = "".join(chr(0x4E00 + 11 * k) for k in range(300))
+    items = decontamination.prepare_items([1], [item])
+    found = decontamination.contained_items(items, [f"own {item}。", item[:100], "some other text of several words"])
+    assert [[x["item_id"] for x in texts] for texts in found] == [[1], [], []]

@@ -67,3 +67,10 @@ def test_pairs_are_given_up_only_when_hopeless():
 
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_scripts_without_spaces_have_near_copies(spark):
+    text = "".join(chr(0x4E00 + 13 * k % 20_000) for k in range(3_000))
+    rows = [(1, text), (2, text[:1_500] + "。" + text[1_501:]), (3, text[::-1])]
+    found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found if r.representative) in ([1, 3], [2, 3])

@@ -16,6 +16,9 @@ from tidewater.session import fresh_root
 SLOTS = 1 << 20
 
 WHITE_SPACE = re.compile(r"[ \t-\r]")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese write words without spaces between them.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+UNSPACED_CHARACTER = re.compile(f"[{UNSPACED}]")
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 # One random value per byte, for hashing words.
 BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 64, 256, np.uint64, endpoint=False)
@@ -135,6 +138,11 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(endings), counts
 
 
+def spaced(text: str) -> str:
+    """The text with every character of scripts without spaces as a word of its own."""
+    return text if text.isascii() else UNSPACED_CHARACTER.sub(r" \g<0> ", text)
+
+
 def text_starts(counts: np.ndarray) -> np.ndarray:
     """Where each text's items start, given how many each text has, and the end."""
     return np.concatenate([[0], np.cumsum(counts)])
@@ -143,10 +151,11 @@ def text_starts(counts: np.ndarray) -> np.ndarray:
 def shingle_hashes(texts: list[str], width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of `width` words, in order, and the number of runs in each text.
 
-    Words are compared in lower case. A text of fewer words has one shingle,
-    of all its words; a text without words has none.
+    Words are compared in lower case; in scripts without spaces each character
+    is one. A text of fewer words has one shingle, of all its words; a text
+    without words has none.
     """
-    hashes, _, counts = word_hashes([text.lower() for text in texts])
+    hashes, _, counts = word_hashes([spaced(text.lower()) for text in texts])
     missing = np.where(counts > 0, np.maximum(width - counts, 0), 0)
     hashes = np.insert(hashes, np.repeat(text_starts(counts)[1:], missing), np.uint64(1))
     counts = counts + missing

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import limit_batches, min_hash_values, shingle_hashes, text_starts, whole_text
+from tidewater.llm.common import limit_batches, min_hash_values, shingle_hashes, spaced, text_starts, whole_text
 
 WORDS = 5
 LEAST_CONTAINED = 0.8
@@ -44,7 +44,7 @@ def orders(shingles: np.ndarray, multiplier: np.uint64) -> np.ndarray:
 
 def prepare_items(ids: list, texts: list[str]) -> Items:
     """Divide the items by size and hash them. Items of fewer than WORDS words are left out."""
-    long = [k for k, text in enumerate(texts) if len(text.split()) >= WORDS]
+    long = [k for k, text in enumerate(texts) if len(spaced(text).split()) >= WORDS]
     shingles = [np.unique(shingle_hashes([texts[k]], WORDS)[0]) for k in long]
     # Class c has the items of more than 2 ** c and at most 2 ** (c + 1) shingles.
     size = np.array([max(len(x) - 1, 1).bit_length() - 1 for x in shingles], int)
@@ -102,9 +102,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_CONTA
 
     `benchmark` has the columns item_id and text; `docs` needs text. An item
     counts as contained when the text has at least the share `least` of its
-    five-word shingles, in any place. Items of fewer than five words and null
-    items say too little to be told from ordinary text and are never found;
-    null and empty documents contain nothing. Repeated items are all reported.
+    five-word shingles, in any place; in scripts without spaces each character
+    counts as a word. Items of fewer than five words and null items say too
+    little to be told from ordinary text and are never found; null and empty
+    documents contain nothing. Repeated items are all reported.
     """
     limit_batches(docs.sparkSession, "4m")
     context = docs.sparkSession.sparkContext
