@@ -1,6 +1,11 @@
 from pyspark.sql import functions as F
 
-from tidewater.tables import batches, fs
+from builders import event_msg, events_df
+from tidewater.operators.bronze import bronze_events
+from tidewater.operators.silver import silver_events
+from tidewater.plans.ingest import write_event_batch
+from tidewater.tables import batches, fs, store
+from tidewater.tables.store import read_layer
 
 EDGES = [0, 7, 8, 32767, 32768, 65535, 1048575, 1048576, 2**40 + 5]
 
@@ -60,3 +65,20 @@ def test_bitmaps_of_many_batches_are_united(spark, root, monkeypatch):
     load(records(spark, [(0, k) for k in range(13)]), root, "7", kept)
     stored = [r.kafka_offset for rows in kept for r in rows if r.kafka_offset > 0]
     assert sorted(stored) == list(range(1, 13))
+
+
+def test_copies_are_dropped_in_the_shuffle_that_groups_rows_for_writing(spark, root, monkeypatch):
+    monkeypatch.setattr(store, "GROUP_ROWS", 3)
+    day = 86_400_000
+    rows = [event_msg(k, f"e{k}", k % 4, "click", 1_704_067_200_000 + (k % 3) * day) for k in range(40)]
+    messages = events_df(spark, rows + rows[::2] + rows[:5])
+    write_event_batch(messages, root, "a", "2024-05-01")
+    expected = silver_events(bronze_events(messages, "2024-05-01"))
+    for name, count in (("bronze_events", 40), ("silver_events", 40)):
+        assert read_layer(spark, root, name).count() == count
+    assert sorted(read_layer(spark, root, "silver_events").collect()) == sorted(expected.collect())
+    prepared = store._prepared(bronze_events(messages, dedup=False), "bronze_events", "a", position=["_kafka_partition", "_kafka_offset"])
+    plan = prepared._jdf.queryExecution().executedPlan().toString()
+    # One exchange counts the rows of each day, one moves the rows; they are sorted once.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Sort [") == 1
