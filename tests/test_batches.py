@@ -82,3 +82,15 @@ def test_copies_are_dropped_in_the_shuffle_that_groups_rows_for_writing(spark, r
     # One exchange counts the rows of each day, one moves the rows; they are sorted once.
     assert plan.count("Exchange hashpartitioning") == 2
     assert plan.count("Sort [") == 1
+
+
+def test_records_are_not_shuffled_to_a_small_index(spark, root):
+    load(records(spark, [(0, o) for o in EDGES]), root, "a", [])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = batches.drop_stored_positions(records(spark, [(0, 7), (0, 9)]), root, "topic", "b")
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+        assert [r[1] for r in left.collect()] == [9]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
