@@ -44,3 +44,14 @@ def test_columns(spark, transducer):
     assert [r.decoded for r in found] == [text or "" for _, text, _ in rows]
     assert pieces.encode(frame, transducer, decoded=True).collect() == found
     assert pieces.encode(frame.limit(0), transducer).collect() == []
+
+
+def test_frequent_parts_stay_known_when_the_memory_is_full(library, monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 8)
+    transducer = pieces.load(MODEL)
+    searched, search = [], transducer.shortest_path
+    monkeypatch.setattr(transducer, "shortest_path", lambda part: searched.append(part) or search(part))
+    for number in range(40):
+        text = f"the {chr(97 + number % 26)}{chr(97 + number // 26)}x"
+        assert transducer.encode(text).tolist() == library.encode(text)
+    assert searched.count("▁the") == 1

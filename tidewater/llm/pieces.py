@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable
-from itertools import chain
 from math import inf
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import limit_batches, whole_text
 
 SPACE = "▁"
-# Paths and arc weights that each worker remembers, before the memory starts anew; a path takes about 200 bytes.
+# Paths and arc weights that each worker remembers; a path takes about 200 bytes.
 REMEMBERED = 250_000
 # Longer parts are not remembered.
 LONGEST_REMEMBERED = 64
@@ -46,18 +45,39 @@ class Transducer:
         self.bytes = bytes_
         self.stands_for = {number: text.encode("utf-8", "surrogatepass") for text, number in self.number.items()}
         self.stands_for |= {number: bytes([byte]) for byte, number in bytes_.items()}
-        self.longest = max(map(len, self.number), default=1)
+        self.numbers = {text: array("i", [number]).tobytes() for text, number in self.number.items()}
         self.rank = {text: rank for rank, (_, text, _) in enumerate(ordered) if len(text) > 1}
         self.halves: dict[str, tuple[str, str]] = {}
         self.parts = PARTS if any(map(MIXED.search, self.number)) else FINE_PARTS
-        self.weights: dict[tuple[str, str], float] = {}
         self.paths: dict[str, bytes] = {}
+        self.older_paths: dict[str, bytes] = {}
         for text, rank in self.rank.items():
             for cut in range(1, len(text)):
                 left, right = text[:cut], text[cut:]
                 if self._reachable(left, rank) and self._reachable(right, rank) and self._stay_apart(left, right, rank):
                     self.halves[text] = left, right
                     break
+        # Weights of the arcs that lead to each merged piece, by the piece before.
+        self.arcs: dict[str, dict[str, float]] = {text: {} for text in self.halves}
+        self.known_weights = 0
+        # Automaton that reads a part and finds the merged pieces that end at each character. A state is the longest
+        # beginning of a piece that was just read; it has the pieces that end there, the longest first.
+        self.beginnings = ["", *sorted({text[:end] for text in self.halves for end in range(1, len(text) + 1)})]
+        self.states = {text: state for state, text in enumerate(self.beginnings)}
+        self.moves: list[dict[str, int]] = [{} for _ in self.beginnings]
+        self.endings = [
+            tuple((len(text) - cut, text[cut:], self.arcs[text[cut:]]) for cut in range(len(text)) if text[cut:] in self.arcs)
+            for text in self.beginnings
+        ]
+
+    def _move(self, state: int, character: str) -> int:
+        """The automaton's state after one more character."""
+        text = self.beginnings[state] + character
+        while text not in self.states:
+            text = text[1:]
+        if character in self.states:  # others may be any character, and are not worth remembering
+            self.moves[state][character] = self.states[text]
+        return self.states[text]
 
     def _reachable(self, text: str, before: int) -> bool:
         return len(text) == 1 or (text in self.halves and self.rank[text] < before)
@@ -81,39 +101,49 @@ class Transducer:
                 limit, right = b + 1, self.halves[right][0]
 
     def weight(self, left: str, right: str) -> float:
-        """Weight of the arc from one piece to the next."""
-        pair = left, right
-        if pair not in self.weights:
-            if len(self.weights) >= REMEMBERED:
-                self.weights.clear()
-            self.weights[pair] = 0.0 if self._stay_apart(left, right) else inf
-        return self.weights[pair]
+        """Weight of the arc from one piece, or from the start, to the merged piece that follows."""
+        if self.known_weights >= REMEMBERED:
+            for weights in self.arcs.values():
+                weights.clear()
+            self.known_weights = 0
+        self.known_weights += 1
+        weight = self.arcs[right][left] = 0.0 if not left or self._stay_apart(left, right) else inf
+        return weight
 
     def shortest_path(self, part: str) -> bytes:
         """Piece numbers along the path of least weight through `part`, as 32-bit integers."""
-        merged, weights, longest = self.halves, self.weights, self.longest
-        starts, last = [0], [""]
-        for end in range(1, len(part) + 1):
-            for start in range(max(0, end - longest), end):
-                piece = part[start:end]
-                if piece in merged or start == end - 1:
-                    before = last[start]
-                    weight = weights.get((before, piece)) if start else 0.0
-                    # Weights are 0 or infinite, so the first finite path is the shortest.
-                    if (self.weight(before, piece) if weight is None else weight) == 0:
-                        break
-            starts.append(start)
+        moves, endings, numbers = self.moves, self.endings, self.numbers
+        starts, last, state = [0], [""], 0
+        for end, character in enumerate(part, 1):
+            after = moves[state].get(character)
+            state = self._move(state, character) if after is None else after
+            for size, piece, weights in endings[state]:
+                weight = weights.get(last[end - size])
+                # Weights are 0 or infinite, so the first finite path is the shortest.
+                if (self.weight(last[end - size], piece) if weight is None else weight) == 0:
+                    break
+            else:
+                size, piece = 1, character
+            starts.append(end - size)
             last.append(piece)
-        numbers: list[list[int]] = []
+        path: list[bytes] = []
         end = len(part)
         while end:
-            start, piece = starts[end], last[end]
-            known = self.number.get(piece)
-            numbers.append([known] if known is not None else [self.bytes[x] for x in piece.encode("utf-8", "surrogatepass")])
-            end = start
-        path = array("i", chain.from_iterable(reversed(numbers))).tobytes()
+            path.append(numbers.get(last[end]) or self._bytes_of(last[end]))
+            end = starts[end]
+        path.reverse()
+        return b"".join(path)
+
+    def _bytes_of(self, character: str) -> bytes:
+        """Piece numbers of a character that is no piece, byte by byte."""
+        return array("i", [self.bytes[x] for x in character.encode("utf-8", "surrogatepass")]).tobytes()
+
+    def remembered_path(self, part: str) -> bytes:
+        """The shortest path through `part`; of a full memory, the half that was used last is kept."""
+        path = self.older_paths.get(part) or self.shortest_path(part)
         if len(part) <= LONGEST_REMEMBERED:
-            if len(self.paths) >= REMEMBERED:
+            if len(self.paths) >= REMEMBERED // 2:
+                self.older_paths = self.paths.copy()
                 self.paths.clear()
             self.paths[part] = path
         return path
@@ -121,8 +151,8 @@ class Transducer:
     def encode(self, text: str) -> np.ndarray:
         """Piece numbers of a whole text; an empty text has none."""
         parts = self.parts.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        known, shortest_path = self.paths, self.shortest_path
-        return np.frombuffer(b"".join([known.get(part) or shortest_path(part) for part in parts]), np.int32)
+        known, find = self.paths, self.remembered_path
+        return np.frombuffer(b"".join([known.get(part) or find(part) for part in parts]), np.int32)
 
     def decode(self, numbers: Iterable[int]) -> str:
         """The text of piece numbers.
