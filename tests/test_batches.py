@@ -84,6 +84,15 @@ def test_copies_are_dropped_in_the_shuffle_that_groups_rows_for_writing(spark, r
     assert plan.count("Sort [") == 1
 
 
+def test_larger_batches_are_written_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(store, "GROUP_ROWS", 20)
+    messages = events_df(spark, [event_msg(k, f"e{k}", k % 4, "click", 1_704_067_200_000) for k in range(1_000)])
+    prepared = store._prepared(bronze_events(messages, dedup=False), "bronze_events", "a", position=["_kafka_partition", "_kafka_offset"])
+    rows = [r["count"] for r in prepared.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) == 1_000
+    assert max(rows) < 100
+
+
 def test_records_are_not_shuffled_to_a_small_index(spark, root):
     load(records(spark, [(0, o) for o in EDGES]), root, "a", [])
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
