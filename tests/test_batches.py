@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from builders import event_msg, events_df
 from tidewater.operators.bronze import bronze_events
 from tidewater.operators.silver import silver_events
+from tidewater.plans import ingest
 from tidewater.plans.ingest import write_event_batch
 from tidewater.tables import batches, fs, store
 from tidewater.tables.store import read_layer
@@ -93,6 +94,24 @@ def test_larger_batches_are_written_by_more_tasks(spark, monkeypatch):
     assert max(rows) < 100
 
 
+def test_silver_is_sorted_in_small_parts(spark, root, monkeypatch):
+    tasks = {}
+
+    def write(df, root, name, *args, **options):
+        tasks[name] = df.rdd.getNumPartitions()
+        store.write_layer(df, root, name, *args, **options)
+
+    monkeypatch.setattr(ingest, "write_layer", write)
+    monkeypatch.setattr(ingest, "SORTED_BYTES", 100_000)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    day = 86_400_000
+    messages = events_df(spark, [event_msg(k, f"e{k}", k % 4, "click", 1_704_067_200_000 + k * day) for k in range(30)])
+    write_event_batch(messages, root, "a", "2024-05-01")
+    assert tasks["silver_events"] == 30
+    assert read_layer(spark, root, "silver_events").count() == 30
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
 def test_records_are_not_shuffled_to_a_small_index(spark, root):
     load(records(spark, [(0, o) for o in EDGES]), root, "a", [])
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

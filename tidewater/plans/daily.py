@@ -224,9 +224,8 @@ def gold_activity_latest(spark: SparkSession, folder: str, now=defaults.NOW) ->
     root = _layers(spark, folder, "latest", now)
     silver, users = stored_inputs(spark, root)
     earlier = (dt.datetime.fromisoformat(str(now)) - dt.timedelta(days=1)).isoformat(sep=" ")
-    base = table_path(root, "gold_user_activity")
-    gold.gold_user_activity(silver, users, earlier).write.mode("append").partitionBy("activity_date").parquet(base)
-    gold.gold_user_activity(silver, users, now).write.mode("append").partitionBy("activity_date").parquet(base)
+    for at in (earlier, now):
+        write_layer(gold.gold_user_activity(silver, users, at), root, "gold_user_activity", mode="append", rebalance=False)
     return latest.gold_activity_latest(read_layer(spark, root, "gold_user_activity"))
 
 
